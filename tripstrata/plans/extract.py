@@ -1,0 +1,51 @@
+"""Working from an extract: a folder with RAW and the lookups as ``<table>.parquet``, and no build.
+
+An extract may also hold ``trips_snapshot`` (an earlier copy of RAW), ``landing_files`` and
+``landing_trips`` (the listing and the records of a landing folder) and ``load_requests``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripstrata.dictionary import DEFAULT_SETTINGS, Settings
+from tripstrata.layers import bronze, silver
+from tripstrata.plans.warehouse import LAYERS, TABLES, Tables, Warehouse
+from tripstrata.schemas import LOOKUP_SCHEMAS, RAW_SCHEMA
+from tripstrata.sources import files
+
+DECLARED = {"trips_raw": RAW_SCHEMA, "trips_snapshot": RAW_SCHEMA, **LOOKUP_SCHEMAS}
+
+
+class Extract(Tables):
+    """Derives each layer as a lazy plan, so a question pays only for the columns that it uses."""
+
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS):
+        super().__init__(spark, settings)
+        self.folder = str(folder).rstrip("/")
+
+    def read(self, name: str) -> DataFrame:
+        path = f"{self.folder}/{name}.parquet"
+        if name in DECLARED:
+            return self.spark.read.schema(DECLARED[name]).parquet(path)
+        if name == "silver_audit":
+            return silver.audit_trips(self.read("bronze_trips"))
+        if name == "silver_trips":
+            return silver.valid_trips(self.leading_trips())
+        return self.derive(name) if name in TABLES else self.spark.read.parquet(path)
+
+    def judged_trips(self) -> DataFrame:
+        return silver.judge(bronze.with_plain_lineage(self.read("bronze_trips")))
+
+    def leading_trips(self) -> DataFrame:
+        return silver.leading_trips(self.read("bronze_trips"))
+
+    def lookups(self) -> dict[str, DataFrame]:
+        """The four lookups, as a build takes them."""
+        return {name: self.read(name) for name in LOOKUP_SCHEMAS}
+
+
+def open_tables(spark: SparkSession, folder: str) -> Tables:
+    """Open a folder as a warehouse if it has layers, else as an extract."""
+    is_warehouse = any(files.exists(spark, f"{folder}/{layer}") for layer in LAYERS)
+    return Warehouse(spark, str(folder)) if is_warehouse else Extract(spark, folder)

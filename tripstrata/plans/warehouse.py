@@ -1,0 +1,139 @@
+"""The sixteen tables: what each is made from and where it is stored."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripstrata.dictionary import DEFAULT_SETTINGS, Settings
+from tripstrata.layers import bronze, gold, silver
+from tripstrata.sources.table import Table
+
+
+@dataclass(frozen=True)
+class TableSpec:
+    """A table's layer, the one table it is derived from, if any, and its partition column."""
+
+    layer: str
+    parent: str | None = None
+    partition_by: str | None = None
+
+
+TABLES = {
+    "trips_raw": TableSpec("raw", partition_by="source_file"),
+    "bronze_trips": TableSpec("bronze", "trips_raw", "_source_file"),
+    "zone_lookup": TableSpec("bronze"),
+    "vendor_lookup": TableSpec("bronze"),
+    "rate_code_lookup": TableSpec("bronze"),
+    "payment_type_lookup": TableSpec("bronze"),
+    "silver_audit": TableSpec("silver", "bronze_trips"),
+    "silver_trips": TableSpec("silver", "silver_audit", "source_period"),
+    "silver_quality_summary": TableSpec("silver", "silver_audit"),
+    "fact_trips": TableSpec("gold", "silver_trips", "source_period"),
+    "dim_date": TableSpec("gold"),
+    "dim_time": TableSpec("gold"),
+    "dim_zone": TableSpec("gold", "zone_lookup"),
+    "dim_vendor": TableSpec("gold", "vendor_lookup"),
+    "dim_rate_code": TableSpec("gold", "rate_code_lookup"),
+    "dim_payment_type": TableSpec("gold", "payment_type_lookup"),
+}
+LAYERS = ("raw", "bronze", "silver", "gold")
+
+
+def select_tables(selection: Collection[str]) -> list[str]:
+    """The tables meant by a mix of layer and table names, parents first."""
+    if unknown := set(selection) - {*LAYERS, *TABLES}:
+        raise ValueError(f"no such layer or table: {', '.join(sorted(unknown))}")
+    return [name for name, spec in TABLES.items() if name in selection or spec.layer in selection]
+
+
+class Tables:
+    """The sixteen tables by name, whether they are stored or computed on demand."""
+
+    def __init__(self, spark: SparkSession, settings: Settings = DEFAULT_SETTINGS):
+        self.spark = spark
+        self.settings = settings
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of a table."""
+        raise NotImplementedError
+
+    def judged_trips(self) -> DataFrame:
+        """The audit for readers that need no ``duplicate_rank``."""
+        return self.read("silver_audit").drop("duplicate_rank")
+
+    def leading_trips(self) -> DataFrame:
+        """The audit rows that rank first among their copies, rejected ones included."""
+        return self.read("silver_audit").where("duplicate_rank = 1")
+
+    def derive(self, name: str, parent: DataFrame | None = None) -> DataFrame:
+        """Compute a table, arranged for storing, from the current or the given parent rows."""
+        if parent is None and TABLES[name].parent:
+            parent = self.read(TABLES[name].parent)
+        match name:
+            case "bronze_trips":
+                return bronze.to_bronze(parent)
+            case "silver_audit":
+                return silver.audit_trips(parent, clustered=True)
+            case "silver_trips":
+                return silver.valid_trips(parent)
+            case "silver_quality_summary":
+                return silver.quality_summary(parent)
+            case "fact_trips":
+                return gold.fact_trips(parent)
+            case "dim_date":
+                span = self.settings.calendar_start, self.settings.calendar_end
+                return gold.dim_date(self.spark, *span)
+            case "dim_time":
+                return gold.dim_time(self.spark)
+            case "dim_zone":
+                return gold.dim_zone(parent, self.settings.airport_names)
+            case "dim_vendor":
+                return gold.dim_vendor(parent)
+            case "dim_rate_code":
+                return gold.dim_rate_code(parent)
+            case "dim_payment_type":
+                return gold.dim_payment_type(parent)
+        raise ValueError(f"{name} is loaded, not derived")
+
+
+class Warehouse(Tables):
+    """The stored tables, at ``<root>/<layer>/<table>``.
+
+    Pass ``raw`` when RAW is kept by someone else; it is then read where it lies, never copied.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        settings: Settings = DEFAULT_SETTINGS,
+        raw: DataFrame | None = None,
+    ):
+        super().__init__(spark, settings)
+        self.root = root.rstrip("/")
+        self._external = {} if raw is None else {"trips_raw": raw}
+
+    def table(self, name: str) -> Table:
+        """The stored table, which need not exist yet."""
+        spec = TABLES[name]
+        return Table(self.spark, f"{self.root}/{spec.layer}/{name}", spec.partition_by)
+
+    def has(self, name: str) -> bool:
+        """Whether the table can be read."""
+        return name in self._external or self.table(name).exists()
+
+    def read(self, name: str) -> DataFrame:
+        return self._external[name] if name in self._external else self.table(name).read()
+
+    def register_views(self, selection: Collection[str] = ("gold",)) -> list[str]:
+        """Make the existing selected tables available to ``spark.sql``, and return their names.
+
+        A view shows the version that was current when it was registered.
+        """
+        names = [name for name in select_tables(selection) if self.has(name)]
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+        return names
