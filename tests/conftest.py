@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -11,6 +13,11 @@ from pyspark.sql import SparkSession
 
 from tests.odd_rows import write_odd_extract
 from tests.support import start_session
+from tripstrata.plans.build import build
+from tripstrata.plans.extract import Extract
+from tripstrata.plans.warehouse import Warehouse
+from tripstrata.session import scratch_folder
+from tripstrata.sources import files
 
 
 @pytest.fixture(scope="session")
@@ -35,9 +42,41 @@ def extract(request: pytest.FixtureRequest, data: Path, odd_extract: str) -> str
     return odd_extract if request.param == "odd" else str(data / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def ungated_warehouse(spark: SparkSession, extract: str) -> Warehouse:
+    """All sixteen tables, stored from the extract whatever their checks would say."""
+    source, warehouse = Extract(spark, extract), Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse.table("trips_raw").overwrite(source.read("trips_raw"))
+    build(warehouse, source.lookups(), checked=False)
+    return warehouse
+
+
 @pytest.fixture
 def daylight_saving_zone(spark: SparkSession) -> Iterator[None]:
     """A session time zone in which 2025-03-09 02:30 does not exist."""
     spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
     yield
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+@pytest.fixture
+def stop_publishing():
+    """Kill the job in a ``with`` block once it has published ``after`` table versions.
+
+    It dies at the worst moment: the files of its next version are written, but not yet listed.
+    """
+
+    @contextmanager
+    def stopping(after: int) -> Iterator[None]:
+        calls, write = count(), files.write_new_text
+
+        def write_or_die(*arguments) -> None:
+            if next(calls) >= after:
+                raise InterruptedError("stopped by the test")
+            write(*arguments)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(files, "write_new_text", write_or_die)
+            yield
+
+    return stopping

@@ -106,7 +106,7 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and types, and the same rows in any order. Doubles may differ by rounding."""
     left, right = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
-    assert _types(left) == _types(right)
+    assert _types(left) == _types(right), set(_types(left)) ^ set(_types(right))
     assert left.num_rows == right.num_rows
     for found, wanted in zip(_sorted_rows(left), _sorted_rows(right), strict=True):
         assert found == wanted or all(map(_close, found, wanted)), f"{found} != {wanted}"

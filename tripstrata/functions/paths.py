@@ -18,7 +18,7 @@ def period_of_path(path: str) -> Column:
     """
     month = f"regexp_extract({path}, '{PERIOD_PATTERN}', 0)"
     impossible = f"raise_error(concat('impossible month in ', {path}))"
-    return F.expr(f"coalesce(try_cast({month} AS date), if({month} = '', NULL, {impossible}))")
+    return F.expr(f"coalesce(try_cast({month} AS date), if({month} != '', {impossible}, NULL))")
 
 
 def month_text_of_path(path: str) -> Column:

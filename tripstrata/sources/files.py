@@ -37,12 +37,12 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(located).getLen()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The contents of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str, limit: int = 2**30) -> bytes:
+    """The contents of a small file, or the first ``limit`` bytes of any."""
     file_system, located = _resolve(spark, path)
     stream = file_system.open(located)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readNBytes(limit))
     finally:
         stream.close()
 

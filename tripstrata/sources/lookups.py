@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripstrata.schemas import LOOKUP_SCHEMAS
+from tripstrata.sources import files
+
+LONGEST_HEADER = 65_536
 
 # RFC 4180 with a header line. By default Spark also reads a quoted empty text as null; naming a
 # null marker that no text holds leaves only the unquoted empty field as null.
@@ -25,7 +28,10 @@ def read_lookup(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
     Text survives as written, ``N/A`` included. A malformed line fails the job.
     """
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    # Unless it is told how lines end, Spark rewrites the line breaks inside quotes.
+    header = files.read_bytes(spark, path, LONGEST_HEADER).partition(b"\n")[0]
+    line_end = "\r\n" if header.endswith(b"\r") else "\n"
+    return spark.read.schema(schema).options(**CSV_OPTIONS, lineSep=line_end).csv(path)
 
 
 def read_lookups(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

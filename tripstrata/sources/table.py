@@ -25,8 +25,14 @@ from pyspark.sql.types import StructType
 
 from tripstrata.sources import files
 from tripstrata.sources.literals import local_frame
-
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from tripstrata.sources.partitions import (
+    SPARE_COLUMN,
+    is_hashed,
+    label_of_folder,
+    label_of_value,
+    with_labels,
+    with_values,
+)
 
 
 @dataclass(frozen=True)
@@ -56,20 +62,23 @@ class Table:
         return self._current().schema
 
     def partitions(self) -> set[str | None]:
-        """The partition values that have rows, as text. No data is read."""
-        return {_partition_of(folder) for folder in self._current().folders}
+        """The partition values that have rows, as text. They come from the folder names if they can."""
+        version = self._current()
+        values = {label_of_folder(folder) for folder in version.folders if not is_hashed(folder)}
+        if hashed := list(filter(is_hashed, version.folders)):
+            texts = self._scan(version.schema, hashed).select(self.partition_by).distinct()
+            values.update(text for (text,) in texts.collect())
+        return values
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows, of all partitions or the given ones. Columns added later read as null."""
         version = self._current()
         if not version.number:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        folders = version.folders if partitions is None else _within(version.folders, partitions)
-        if not folders:
-            return local_frame(self.spark, [], version.schema)
-        data = f"{self.path}/data"
-        reader = self.spark.read.schema(version.schema).option("basePath", data)
-        return reader.parquet(*(f"{data}/{folder}" for folder in folders)).to(version.schema)
+        if partitions is None:
+            return self._scan(version.schema, version.folders)
+        labels = set(map(label_of_value, partitions))
+        return self._scan(version.schema, [f for f in version.folders if label_of_folder(f) in labels])
 
     def declare(self, schema: StructType) -> None:
         """Create the table without rows, or add the columns that it lacks. No row is rewritten."""
@@ -92,14 +101,16 @@ class Table:
         base = self._current()
         if token is None or token != base.token:
             schema = _widened(base.schema, rows.schema)
-            self._change(base, schema, self._write(rows), dropping, token)
+            folders = _without(base.folders, map(label_of_value, dropping)) + self._write(rows)
+            self._publish(Version(base.number + 1, schema, folders, token))
 
     def replace_partitions(self, rows: DataFrame, dropping: Collection = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and empty the others in ``dropping``."""
         base = self._current()
         schema = _widened(base.schema, rows.schema)
         written = self._write(rows)
-        self._change(base, schema, written, [*dropping, *map(_partition_of, written)])
+        replaced = [*map(label_of_value, dropping), *map(label_of_folder, written)]
+        self._publish(Version(base.number + 1, schema, _without(base.folders, replaced) + written))
 
     def retired_folders(self) -> list[str]:
         """Folders of replaced rows and stopped jobs. Ask while no job is writing the table."""
@@ -112,11 +123,23 @@ class Table:
         names = files.list_names(self.spark, f"{self.path}/_versions")
         if not names:
             return Version(0, StructType(), [])
-        stored = json.loads(files.read_text(self.spark, f"{self.path}/_versions/{names[-1]}"))
+        stored = json.loads(files.read_bytes(self.spark, f"{self.path}/_versions/{names[-1]}"))
         return Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
 
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+        if not folders:
+            return local_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(StructType([*schema]).add(SPARE_COLUMN, "string"))
+        data = f"{self.path}/data"
+        rows = reader.option("basePath", data).parquet(*(f"{data}/{folder}" for folder in folders))
+        if any(map(is_hashed, folders)):
+            rows = with_values(rows, self.partition_by)
+        return rows.to(schema)
+
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write=w{uuid.uuid4().hex}"
+        if self.partition_by:
+            rows = with_labels(rows, self.partition_by)
         rows.write.parquet(f"{self.path}/data/{write}", partitionBy=self.partition_by)
         return self._folders_of(write)
 
@@ -126,31 +149,14 @@ class Table:
         names = files.list_names(self.spark, f"{self.path}/data/{write}")
         return [f"{write}/{name}" for name in names]
 
-    def _change(
-        self,
-        base: Version,
-        schema: StructType,
-        written: list[str],
-        dropping: Collection,
-        token: str | None = None,
-    ) -> None:
-        dropped = set(_within(base.folders, dropping))
-        kept = [folder for folder in base.folders if folder not in dropped]
-        self._publish(Version(base.number + 1, schema, kept + written, token))
-
     def _publish(self, version: Version) -> None:
         text = json.dumps({**vars(version), "schema": version.schema.jsonValue()}, indent=1)
         files.write_new_text(self.spark, f"{self.path}/_versions/{version.number:08d}.json", text)
 
 
-def _partition_of(folder: str) -> str | None:
-    value = folder.rpartition("=")[2]
-    return None if value == NULL_PARTITION else unquote(value)
-
-
-def _within(folders: Iterable[str], partitions: Collection) -> list[str]:
-    wanted = {None if value is None else str(value) for value in partitions}
-    return [folder for folder in folders if _partition_of(folder) in wanted]
+def _without(folders: list[str], labels: Iterable[str | None]) -> list[str]:
+    dropped = set(labels)
+    return [folder for folder in folders if label_of_folder(folder) not in dropped]
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

@@ -16,7 +16,9 @@ DESTINATIONS = {"accepted": "rejection_reason IS NULL", "quarantine": "rejection
 
 def judge_by_file(records: DataFrame, file_column: str = "source_file") -> DataFrame:
     """Standardize and judge raw records against the month in the name of their file."""
-    return judge(records.withColumn("source_period", period_of_path(file_column)))
+    columns = records.columns
+    columns.insert(columns.index(file_column) + 1, period_of_path(file_column).alias("source_period"))
+    return judge(records.select(columns))
 
 
 def validate_and_quarantine(
