@@ -48,16 +48,6 @@ def rows(request) -> list[tuple]:
     return make_rows(500, 0.1) if request.param == "calm" else make_rows(4 * MIN_CROWD, 2 / 3)
 
 
-@pytest.fixture
-def fixed_partitions(spark):
-    """Keep adaptive execution from merging the partitions or broadcasting a small test input."""
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def largest_share(frame, hot: str) -> float:
     """The largest share of the hot rows that one final task holds."""
     placed = frame.select("*", F.spark_partition_id().alias("task"), F.expr(hot).alias("hot"))
@@ -97,14 +87,12 @@ def test_first_copies_drops_repeats_before_the_shuffle(spark):
     assert "Partial" in plan.split("Exchange")[1]
 
 
-@pytest.mark.usefixtures("fixed_partitions")
 @pytest.mark.parametrize("operator", [rank_copies, count_copies])
 def test_a_crowd_is_spread_over_the_tasks(spark, operator):
     crowded = local_frame(spark, make_rows(4 * MIN_CROWD, 2 / 3), SCHEMA)
     assert largest_share(operator(crowded, SAME), "note = 'stuck'") < 0.25
 
 
-@pytest.mark.usefixtures("fixed_partitions")
 def test_a_salted_lookup_equals_a_join_and_spreads_a_hot_key(spark):
     many = spark.range(9_000).selectExpr("id", "if(id < 3000, 0, nullif(id, 5000)) AS key")
     one = spark.range(0, 9_000, 2).selectExpr("id AS key", "-id AS value")

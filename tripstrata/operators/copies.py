@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.keys import fingerprint
+from tripstrata.operators.salting import spread
+from tripstrata.session import shuffle_partitions
 
 FINGERPRINT = ("fingerprint_1", "fingerprint_2")
 _SLICE = (*FINGERPRINT, "_age", "_block")
@@ -76,10 +78,8 @@ def rank_copies(rows: DataFrame, identity: Identity, *, clustered: bool = False)
     written from the result has few, large files that each cover a narrow range.
     """
     calm, sliced = _split_off_crowds(rows, identity)
-    key = (identity.anchor, *FINGERPRINT)
-    if clustered:
-        calm = calm.repartitionByRange(*key)
-    ranked = calm.withColumn("duplicate_rank", _rank_within(*key))
+    calm = with_fingerprint(calm.repartitionByRange(identity.anchor) if clustered else calm, identity)
+    ranked = calm.withColumn("duplicate_rank", _rank_within(identity.anchor, *FINGERPRINT))
     if sliced is not None:
         in_order = Window.partitionBy(*FINGERPRINT).orderBy("_age", "_block")
         ahead = F.sum("count").over(in_order) - F.col("count")
@@ -93,7 +93,7 @@ def count_copies(rows: DataFrame, identity: Identity) -> DataFrame:
     """Add ``copies``, the number of rows that hold the same record, this one included."""
     calm, sliced = _split_off_crowds(rows, identity)
     group = Window.partitionBy(identity.anchor, *FINGERPRINT)
-    counted = calm.withColumn("copies", F.count("*").over(group))
+    counted = with_fingerprint(calm, identity).withColumn("copies", F.count("*").over(group))
     if sliced is not None:
         copies = F.sum("count").over(Window.partitionBy(*FINGERPRINT)).alias("copies")
         counted = counted.union(_with_slice_value(sliced, copies).select(counted.columns))
@@ -107,16 +107,14 @@ def _rank_within(*key: str) -> Column:
 
 def _split_off_crowds(rows: DataFrame, identity: Identity) -> tuple[DataFrame, DataFrame | None]:
     """Return the rows that are safe in a plain window, and the others, if any, in slices."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = min(max(partitions, MIN_SHARES), MAX_SHARES)
+    shares = min(max(shuffle_partitions(rows.sparkSession), MIN_SHARES), MAX_SHARES)
     bucket = F.expr(f"pmod(xxhash64({identity.anchor}), {shares * BUCKETS_PER_SHARE})")
     census = dict(rows.groupBy(bucket).count().collect())
     total = sum(census.values())
     crowds = [number for number, size in census.items() if size > max(total / shares, MIN_CROWD)]
-
-    marked = with_fingerprint(rows, identity)
     if not crowds:
-        return marked, None
+        return rows, None
+
     # Blocks of sqrt(total) positions keep both a slice and the list of slices near that size.
     last = 2**63 - 1
     slices = {
@@ -124,10 +122,10 @@ def _split_off_crowds(rows: DataFrame, identity: Identity) -> tuple[DataFrame, D
         "_block": F.expr(f"coalesce(source_row_number DIV {math.isqrt(total)}, {last})"),
     }
     crowded = bucket.isin(crowds)
-    return marked.where(~crowded), marked.where(crowded).withColumns(slices)
+    return rows.where(~crowded), with_fingerprint(rows.where(crowded), identity).withColumns(slices)
 
 
 def _with_slice_value(sliced: DataFrame, value: Column) -> DataFrame:
     """Give every row a value that is computed from the ``count`` of its record's slices."""
     per_slice = sliced.groupBy(*_SLICE).count().select(*_SLICE, value)
-    return sliced.join(per_slice, list(_SLICE))
+    return spread(sliced, _SLICE).join(per_slice, list(_SLICE))

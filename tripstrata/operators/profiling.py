@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.predicates import Domain, listed
 from tripstrata.operators.reshape import side_by_side, tally
+from tripstrata.session import shuffle_partitions
 
 # A percentile is off by at most one part in this many of the rows.
 TAIL_ACCURACY = 10_000
@@ -88,5 +89,4 @@ def count_and_distinct(rows: DataFrame, **distinct: str) -> DataFrame:
 def _one_task_per_core(rows: DataFrame) -> DataFrame:
     """Merge input splits without a shuffle, so that the sketches do not multiply with the data."""
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.coalesce(max(spark.sparkContext.defaultParallelism, partitions))
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))

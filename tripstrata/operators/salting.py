@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when one key holds much of the many side."""
+"""Keeping tasks balanced when one key holds much of a table."""
 
 from __future__ import annotations
 
@@ -7,6 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.session import shuffle_partitions
+
+
+def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Shuffle into a fixed number of partitions.
+
+    Adaptive execution sizes partitions by their compressed bytes. The rows of a hot key are alike and
+    compress to almost nothing, so it would put the pieces of a split key back into one task.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
+
 
 def salted_lookup(
     rows: DataFrame, values: DataFrame, key: Sequence[str], row_id: Sequence[str]
@@ -16,7 +27,8 @@ def salted_lookup(
     Rows are salted by their id, which gives the same salt when a task is retried. A value is copied
     only to the salts that its key has rows in, so an ordinary key is not multiplied.
     """
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = 4 * shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*row_id), F.lit(salts)))
-    spread = salted.select(*key, "_salt").distinct().join(values, list(key))
-    return salted.join(spread, [*key, "_salt"]).drop("_salt")
+    salted_key = [*key, "_salt"]
+    copied = salted.select(*salted_key).distinct().join(values, list(key))
+    return spread(salted, salted_key).join(copied, salted_key).drop("_salt")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.measures import exact_sum
 from tripstrata.operators.checks import CheckResult
-from tripstrata.operators.reshape import stack_labelled
+from tripstrata.operators.reshape import stack
 from tripstrata.plans.refresh import refresh_bronze
 from tripstrata.plans.warehouse import LAYERS, TABLES, Warehouse, select_tables
 from tripstrata.quality.suite import check_warehouse
@@ -25,14 +25,16 @@ log = logging.getLogger(__name__)
 
 OK, FAILED, SKIPPED, NOT_SELECTED = "ok", "failed", "skipped", "not_selected"
 
-# The tables of a step are written side by side and then checked together.
-STEPS = (
+# The tables of a step are written side by side and then checked together. The two branches do not
+# depend on each other; the fact table comes last, because its checks need both.
+TRIP_STEPS = (
     ["trips_raw"],
-    select_tables(["bronze"]),
+    ["bronze_trips"],
     ["silver_audit"],
     ["silver_trips", "silver_quality_summary"],
-    select_tables(["gold"]),
 )
+DIMENSION_STEPS = (list(LOOKUP_SCHEMAS), [name for name in TABLES if name.startswith("dim_")])
+
 TABLES_WITH_TOTALS = ("silver_audit", "silver_trips", "fact_trips")
 
 
@@ -58,12 +60,17 @@ class BuildReport:
         failed = {result.check.table: 0 for result in self.results}
         for failure in self.failures:
             failed[failure.check.table] += 1
+        stored = [name for name in TABLES if self.warehouse.has(name)]
         outcomes = local_frame(
             self.warehouse.spark,
-            [(name, status, failed.get(name)) for name, status in self.statuses.items()],
-            "table_name string, status string, failed_checks int",
+            [(name, status, failed.get(name), name in stored) for name, status in self.statuses.items()],
+            "table_name string, status string, failed_checks int, is_stored boolean",
+        )
+        return (
+            outcomes.join(_contents(self.warehouse, stored), "table_name", "left")
+            .withColumn("row_count", F.expr("if(is_stored, coalesce(row_count, 0), NULL)"))
+            .drop("is_stored")
         )
-        return outcomes.join(table_contents(self.warehouse), "table_name", "left")
 
 
 def build(
@@ -97,12 +104,18 @@ def build(
 
     statuses = {name: SKIPPED if name in selected else NOT_SELECTED for name in TABLES}
     results: list[CheckResult] = []
-    for step in STEPS:
-        due = [name for name in step if name in selected and not _is_blocked(name, statuses)]
-        run_together(warehouse.spark, [partial(write, name) for name in due])
-        results += check_warehouse(warehouse, due) if checked else []
-        failing = {result.check.table for result in results if not result.passed}
-        statuses.update({name: FAILED if name in failing else OK for name in due})
+
+    def take(*steps: Sequence[str]) -> None:
+        for step in steps:
+            due = [name for name in step if name in selected and not _is_blocked(name, statuses)]
+            run_together(warehouse.spark, [partial(write, name) for name in due])
+            found = check_warehouse(warehouse, due) if checked else []
+            failing = {result.check.table for result in found if not result.passed}
+            statuses.update({name: FAILED if name in failing else OK for name in due})
+            results.extend(found)
+
+    run_together(warehouse.spark, [partial(take, *TRIP_STEPS), partial(take, *DIMENSION_STEPS)])
+    take(["fact_trips"])
 
     report = BuildReport(warehouse, started_at, statuses, results)
     if not report.succeeded:
@@ -111,15 +124,13 @@ def build(
     return report
 
 
-def table_contents(warehouse: Warehouse) -> DataFrame:
-    """The ``row_count`` of every existing table, and the ``total_sum`` of the cleaned trip tables."""
-
-    def contents(name: str) -> DataFrame:
-        total = F.col("total_amount") if name in TABLES_WITH_TOTALS else F.lit(None)
-        measures = F.count("*").alias("row_count"), exact_sum(total).alias("total_sum")
-        return warehouse.read(name).agg(*measures)
+def _contents(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
+    def totals(name: str) -> DataFrame:
+        total = "total_amount" if name in TABLES_WITH_TOTALS else "NULL"
+        return warehouse.read(name).selectExpr(f"'{name}' AS table_name", f"{total} AS total")
 
-    return stack_labelled("table_name", {n: contents(n) for n in TABLES if warehouse.has(n)})
+    tables = stack(map(totals, names)).groupBy("table_name")
+    return tables.agg(F.count("*").alias("row_count"), exact_sum("total").alias("total_sum"))
 
 
 def _is_blocked(name: str, statuses: Mapping[str, str]) -> bool:
