@@ -13,11 +13,11 @@ from pyspark.sql import SparkSession
 
 from tests.odd_rows import write_odd_extract
 from tests.support import start_session
+from tripstrata.extract import Extract
 from tripstrata.plans.build import build
-from tripstrata.plans.extract import Extract
-from tripstrata.plans.warehouse import Warehouse
 from tripstrata.session import scratch_folder
 from tripstrata.sources import files
+from tripstrata.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")

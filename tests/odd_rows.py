@@ -47,6 +47,8 @@ JULY = [
     {**REVERSED, "total_amount": -10.0},
     trip("2025-06-30 23:59:59"),
     trip("2002-01-01 00:00", seconds=800_000_000),
+    trip("0001-01-01 00:00", seconds=315_000_000_000),
+    trip(seconds=250_000_000_000),
     trip("1969-12-31 23:59:59.5", seconds=0.75),
     trip(seconds=0, total_amount=-5.0),
     trip(seconds=86_400),

@@ -11,10 +11,12 @@ from tests.odd_rows import LOOKUPS, write_lookup_files
 from tests.support import assert_same, publish, trip
 from tripstrata.cli import main
 from tripstrata.plans.build import build
+from tripstrata.plans.correction import correct_month
 from tripstrata.plans.fact_merge import merge_fact
 from tripstrata.plans.ingest import ingest_months
 from tripstrata.plans.monthly import run_monthly
-from tripstrata.plans.warehouse import TABLES, Warehouse, select_tables
+from tripstrata.sources.lookups import read_lookups
+from tripstrata.warehouse import TABLES, Warehouse, select_tables
 
 MONTHS = ["2025-05", "2025-06", "2025-07", "2025-08"]
 TRIP_TABLES = ["bronze_trips", "silver", "fact_trips"]
@@ -76,6 +78,17 @@ def test_a_botched_month_stops_at_silver_and_leaves_the_fact_table_as_it_was(run
     assert_same(warehouse.read("fact_trips"), published)
 
 
+def test_a_correction_rewrites_one_file_but_can_change_other_months(spark, run, warehouse, landing):
+    run()
+    publish(landing, "2025-07", [trip(), trip("2025-06-01 10:00")])
+    lookups = read_lookups(spark, str(landing.parent))
+    changes = correct_month(warehouse, str(landing), lookups, "2025-07").to_frame().collect()
+    assert {row.source_period.month: row[1:] for row in changes} == {
+        6: (1, 0, 1, 0, 20, 0),
+        7: (2, 2, 2, 1, 40, 20),
+    }
+
+
 def test_a_broken_lookup_blocks_its_dimension_and_shows_in_the_fact_checks(run, warehouse):
     report = run(vendor_lookup=LOOKUPS["vendor_lookup"] * 2)
     assert not_ok(report) == {"vendor_lookup": "failed", "dim_vendor": "skipped", "fact_trips": "failed"}
@@ -150,5 +163,6 @@ def test_the_command_line_runs_checks_and_answers(spark, warehouse, landing, tmp
     assert command("ingest", "--landing", str(landing), "--months", "2025-08") == 0
     assert command("check") == 1
     assert command("build", "--select", *TRIP_TABLES) == 0
+    assert command("correct", *sources, "--month", "2025-07") == 0
     assert command("retired") == 0
     assert f"{warehouse.root}/gold/fact_trips/data/" in capsys.readouterr().out

@@ -44,7 +44,7 @@ def test_each_kind_counts_its_own_violations(spark):
     }
 
     def miscounted(read):
-        return count_mismatches(read("child"), read("parent"), "code", ("children", "parents"))
+        return count_mismatches("code", children=read("child"), parents=read("parent"))
 
     expected = {
         NotNull("child", "code"): 4,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tests.odd_rows import write_odd_extract
 from tests.support import assert_same, run_sql
 from tripstrata.catalog import REPORTS, queries_of
 from tripstrata.definitions import definition, has_definition
@@ -31,3 +32,45 @@ def test_only_estimates_and_models_lack_a_definition():
         "zone_demand_clusters",
         "zone_flow_rank",
     }
+
+
+@pytest.mark.parametrize(
+    ("name", "order"),
+    [
+        ("load_summary", lambda row: row.load_month),
+        ("null_profile_by_payment", lambda row: -row.row_count),
+        ("quality_totals", lambda row: -row.row_count),
+        ("revenue_by_month_payment", lambda row: (row.year_month, -row.trips)),
+        ("demand_by_day_part", lambda row: (row.day_part, row.is_weekend)),
+    ],
+)
+def test_a_sorted_report_comes_in_order(spark, odd_extract, name, order):
+    rows = QUERIES[name](spark, odd_extract).collect()
+    assert rows == sorted(rows, key=order)
+
+
+# Without trips, these still have a row per column, rule, key, file, request, day or table.
+ROWS_WITHOUT_TRIPS = {
+    "calendar_activity": 730,
+    "clipped_outlier_limits": 3,
+    "daily_demand_trend": 730,
+    "domain_profile": 6,
+    "hour_of_day_activity": 24,
+    "layer_counts": 5,
+    "null_profile": 21,
+    "orphan_counts": 9,
+    "plan_loads": 36,
+    "reconcile_raw_bronze": 4,
+    "reconcile_source_counts": 5,
+    "republished_file_diff": 5,
+    "rule_overlap": 6,
+    "tail_profile": 1,
+}
+
+
+@pytest.mark.parametrize(
+    "name", sorted(REPORTS.keys() - {"check_not_null", "check_unique", "schema_drift_report"})
+)
+def test_a_query_of_raw_copes_with_an_empty_one(spark, tmp_path, name):
+    rows = REPORTS[name](spark, write_odd_extract(tmp_path, raw=[])).collect()
+    assert len(rows) == ROWS_WITHOUT_TRIPS.get(name, 0)

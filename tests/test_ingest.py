@@ -12,10 +12,10 @@ from tests.support import LOAD_TIME, assert_same, in_file, path_of, publish, raw
 from tripstrata.layers.bronze import to_bronze
 from tripstrata.plans.ingest import append_new_files, ingest_months
 from tripstrata.plans.refresh import refresh_bronze
-from tripstrata.plans.warehouse import Warehouse
 from tripstrata.quality.deliveries import plan_loads
 from tripstrata.sources.landing import published_files
 from tripstrata.sources.literals import local_frame
+from tripstrata.warehouse import Warehouse
 
 MONTHS = ["2025-06", "2025-07", "2025-08"]
 LATER = LOAD_TIME + timedelta(days=1)

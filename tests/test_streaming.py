@@ -14,8 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tests.odd_rows import RAW
 from tests.support import LOAD_TIME, arrow, assert_same, in_file, publish, run_sql, trip
 from tripstrata.definitions import definition
-from tripstrata.plans.extract import Extract
-from tripstrata.plans.warehouse import Warehouse
+from tripstrata.extract import Extract
 from tripstrata.schemas import LINEAGE_COLUMNS, RAW_SCHEMA
 from tripstrata.sources.landing import scan_landing
 from tripstrata.streaming.demand import track_hourly_demand
@@ -25,6 +24,7 @@ from tripstrata.streaming.reversals import track_reversal_matches
 from tripstrata.streaming.runs import read_stream
 from tripstrata.streaming.silver import maintain_silver
 from tripstrata.streaming.validation import validate_and_quarantine
+from tripstrata.warehouse import Warehouse
 
 
 class Inbox:

@@ -15,14 +15,15 @@ from tripstrata.catalog import REPORTS
 from tripstrata.dictionary import DEFAULT_SETTINGS, Settings
 from tripstrata.operators.checks import results_frame
 from tripstrata.plans.build import BuildReport, build
+from tripstrata.plans.correction import correct_month
 from tripstrata.plans.ingest import append_new_files, ingest_months
 from tripstrata.plans.monthly import run_monthly
-from tripstrata.plans.warehouse import LAYERS, TABLES, Warehouse
 from tripstrata.quality.suite import check_warehouse
 from tripstrata.session import create_session
 from tripstrata.sources.landing import months_between
 from tripstrata.sources.lookups import read_lookups
 from tripstrata.streaming.ingest import ingest_new_files
+from tripstrata.warehouse import LAYERS, TABLES, Warehouse
 
 ROWS_ON_SCREEN = 100
 
@@ -47,6 +48,14 @@ def _ingest(warehouse: Warehouse, args: Namespace) -> int:
     return _show(ingest_months(raw, args.landing, args.months, force=args.force).to_frame())
 
 
+def _correct(warehouse: Warehouse, args: Namespace) -> int:
+    """reload one republished month, rebuild, and show what changed"""
+    lookups = read_lookups(warehouse.spark, args.lookups)
+    correction = correct_month(warehouse, args.landing, lookups, args.month)
+    _show(correction.to_frame().orderBy("source_period"))
+    return _outcome(correction.build)
+
+
 def _append(warehouse: Warehouse, args: Namespace) -> int:
     """declare new source columns and load every file that RAW lacks"""
     columns = StructType.fromDDL(args.declare) if args.declare else None
@@ -121,6 +130,7 @@ _OPTIONS = {
     "--landing": {"help": "folder of the monthly Parquet files"},
     "--lookups": {"help": "folder of the four lookup CSV files"},
     "--months": {"type": _months, "help": "such as 2025-01,2025-06..2025-09; 2026-01.. ends today"},
+    "--month": {"metavar": "YYYY-MM"},
     "--force": {"action": "store_true", "help": "reload months that RAW already holds"},
     "--declare": {"metavar": "DDL", "help": "new columns, such as 'ride_pass_credit double'"},
     "--select": {"nargs": "+", "default": LAYERS, "choices": [*LAYERS, *TABLES], "metavar": "NAME"},
@@ -153,6 +163,7 @@ def _parser() -> ArgumentParser:
 
     add("run", _run, "--landing --lookups --months", "--force --calendar --airports")
     add("ingest", _ingest, "--landing --months", "--force")
+    add("correct", _correct, "--landing --lookups --month", "--calendar --airports")
     add("append", _append, "--landing", "--declare")
     add("stream", _stream, "--landing")
     add("build", _build, "", "--lookups --select --full-refresh --calendar --airports")

@@ -43,6 +43,9 @@ REJECTION_REASONS = (
     EXTREME_DISTANCE,
 )
 
+# What an ingest does with a month.
+LOADED, SKIPPED, UNPUBLISHED = "loaded", "skipped", "unpublished"
+
 # Labels of the dimensions as published, in Spanish without accents.
 UNKNOWN_VENDOR_NAME = "Desconocido (codigo no documentado)"
 MONTH_NAMES = (

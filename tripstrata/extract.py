@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.dictionary import DEFAULT_SETTINGS, Settings
 from tripstrata.layers import bronze, silver
-from tripstrata.plans.warehouse import LAYERS, TABLES, Tables, Warehouse
 from tripstrata.schemas import LOOKUP_SCHEMAS, RAW_SCHEMA
 from tripstrata.sources import files
+from tripstrata.warehouse import CLEANED_TABLES, LAYERS, TABLES, Tables, Warehouse
 
 DECLARED = {"trips_raw": RAW_SCHEMA, "trips_snapshot": RAW_SCHEMA, **LOOKUP_SCHEMAS}
 
@@ -34,6 +34,12 @@ class Extract(Tables):
             return silver.valid_trips(self.leading_trips())
         return self.derive(name) if name in TABLES else self.spark.read.parquet(path)
 
+    def for_storing(self, name: str) -> DataFrame:
+        """Like ``read``, but cleaned trips come clustered by pickup time, as a build stores them."""
+        if name in CLEANED_TABLES:
+            return self.derive(name, self.for_storing(TABLES[name].parent))
+        return self.read(name)
+
     def judged_trips(self) -> DataFrame:
         return silver.judge(bronze.with_plain_lineage(self.read("bronze_trips")))
 

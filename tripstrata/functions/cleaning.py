@@ -10,12 +10,16 @@ from tripstrata.functions.predicates import Domain, listed
 
 def conform_code(column: str, domain: Domain, unknown: int) -> Column:
     """Send null and unlisted codes to the unknown member, so that foreign keys always resolve."""
-    return F.expr(f"int(if({listed(column, domain)}, {column}, {unknown}))")
+    return F.expr(f"coalesce({_if_listed(column, domain)}, {unknown})")
 
 
 def null_outside(column: str, domain: Domain) -> Column:
     """Keep a count only if it is possible."""
-    return F.expr(f"int(if({listed(column, domain)}, {column}, NULL))")
+    return F.expr(_if_listed(column, domain))
+
+
+def _if_listed(column: str, domain: Domain) -> str:
+    return f"int(if({listed(column, domain)}, {column}, NULL))"
 
 
 def to_fixed(column: str, precision: int, scale: int = 2, *, fill_zero: bool = False) -> Column:

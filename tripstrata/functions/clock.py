@@ -35,7 +35,10 @@ def duration_minutes(start: str, end: str, precision: int = 10) -> Column:
 def date_key(time: str) -> Column:
     """The date as the integer YYYYMMDD."""
     day = f"date({time})"
-    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
+    key = f"year({day}) * 10000 + month({day}) * 100 + day({day})"
+    # A join adds a not-null filter on its key. In this form Spark reduces that to a test of the time
+    # instead of computing the key twice.
+    return F.expr(f"if({time} IS NULL, NULL, coalesce({key}, 0))")
 
 
 def month_start(time: str) -> Column:

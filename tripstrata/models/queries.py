@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstrata.extract import open_tables
 from tripstrata.models.duration import fit_duration
 from tripstrata.models.flow_rank import rank_zones
 from tripstrata.models.forecast import forecast_month
 from tripstrata.models.tariff import fit_tariffs
 from tripstrata.models.zone_clusters import cluster_zones
-from tripstrata.plans.extract import open_tables
 
 
 def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.functions.paths import ends_with_any, matching_names
+from tripstrata.operators.reshape import side_by_side
+
 
 def row_count(rows: DataFrame, name: str = "row_count") -> DataFrame:
     """The number of rows, as a frame of one row."""
@@ -18,15 +21,15 @@ def count_by(rows: DataFrame, key: str, name: str = "row_count") -> DataFrame:
     return rows.groupBy(key).agg(F.count("*").alias(name))
 
 
-def count_mismatches(
-    left: DataFrame, right: DataFrame, key: str, names: tuple[str, str]
-) -> DataFrame:
-    """The keys whose row counts differ. A count is null on a side that lacks the key."""
-    counts = count_by(left, key, names[0]).unionByName(
-        count_by(right, key, names[1]), allowMissingColumns=True
-    )
-    paired = counts.groupBy(key).agg(*(F.max(name).alias(name) for name in names))
-    return paired.where(f"NOT {names[0]} <=> {names[1]}")
+def counts_by(key: str, **tables: DataFrame) -> DataFrame:
+    """Per value of ``key``, the rows of each table under its given name; null where it has none."""
+    return side_by_side(*(count_by(rows, key, name) for name, rows in tables.items()), by=[key])
+
+
+def count_mismatches(key: str, **tables: DataFrame) -> DataFrame:
+    """The rows of ``counts_by`` on which the tables disagree."""
+    first, *others = tables
+    return counts_by(key, **tables).where(" OR ".join(f"NOT {first} <=> {name}" for name in others))
 
 
 def file_loads(rows: DataFrame) -> DataFrame:
@@ -36,6 +39,15 @@ def file_loads(rows: DataFrame) -> DataFrame:
     )
 
 
+def rows_by_file_name(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The ``row_count`` and ``last_loaded_at`` of the rows whose path ends with each name."""
+    loads = file_loads(rows.where(ends_with_any("source_file", names)))
+    named = loads.withColumn("file_name", F.explode(matching_names("source_file", names)))
+    return named.groupBy("file_name").agg(
+        F.sum("row_count").alias("row_count"), F.max("last_loaded_at").alias("last_loaded_at")
+    )
+
+
 def changed_files(source: DataFrame, target: DataFrame) -> DataFrame:
     """The files that ``target`` lacks or holds from an earlier load than ``source``.
 

@@ -80,10 +80,14 @@ def tail_profile(rows: DataFrame, percentiles: Mapping[str, float]) -> DataFrame
 def count_and_distinct(rows: DataFrame, **distinct: str) -> DataFrame:
     """One row with the ``row_count`` and, under each given name, a column's exact distinct count.
 
-    Each column is counted on its own: together, Spark would shuffle every row once per column.
+    Rows are counted per value before the shuffle, so a hot value travels once per task.
     """
-    counts = (rows.agg(F.count_distinct(column).alias(name)) for name, column in distinct.items())
-    return side_by_side(rows.agg(F.count("*").alias("row_count")), *counts)
+
+    def counts(name: str, column: str) -> DataFrame:
+        values = rows.groupBy(column).count()
+        return values.selectExpr("coalesce(sum(count), 0) AS row_count", f"count({column}) AS {name}")
+
+    return side_by_side(*(counts(name, column) for name, column in distinct.items()))
 
 
 def _one_task_per_core(rows: DataFrame) -> DataFrame:

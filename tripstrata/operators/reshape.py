@@ -21,10 +21,14 @@ def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
-def side_by_side(*totals: DataFrame) -> DataFrame:
-    """Combine one-row frames with different columns into a single row, without a join."""
+def side_by_side(*totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Combine frames that have one row per value of ``by``, or one row in all, without a join.
+
+    Null is a value like any other, and a frame that lacks a value leaves nulls in its columns.
+    """
     stacked = stack(totals)
-    return stacked.agg(*(F.max(column).alias(column) for column in stacked.columns))
+    measures = (F.expr(f"max({name}) AS {name}") for name in stacked.columns if name not in by)
+    return stacked.groupBy(*by).agg(*measures)
 
 
 def tally(

@@ -31,4 +31,4 @@ def salted_lookup(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*row_id), F.lit(salts)))
     salted_key = [*key, "_salt"]
     copied = salted.select(*salted_key).distinct().join(values, list(key))
-    return spread(salted, salted_key).join(copied, salted_key).drop("_salt")
+    return spread(salted, salted_key).join(copied.hint("merge"), salted_key).drop("_salt")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.operators.reshape import stack_labelled
+from tripstrata.operators.reshape import stack
 
 # Foreign key column -> a one-column frame of the keys that it may hold.
 ParentKeys = Mapping[str, DataFrame]
@@ -45,9 +45,8 @@ def with_unknown_member(dimension: DataFrame, **member: int | str) -> DataFrame:
 
 def unmatched_rows(rows: DataFrame, row_id: Sequence[str], parents: ParentKeys) -> DataFrame:
     """One row per record and foreign key whose non-null value has no parent."""
-    keys = rows.unpivot(list(row_id), list(parents), "column_name", "missing_key")
-    unmatched = _without_parent(keys.where("missing_key IS NOT NULL"), parents)
-    return unmatched.select(*row_id, "column_name", "missing_key")
+    keys = rows.select(*row_id, _numbered_keys(parents)).where("missing_key IS NOT NULL")
+    return _without_parent(keys, parents).select(*row_id, "column_name", "missing_key")
 
 
 def unmatched_keys(rows: DataFrame, parents: ParentKeys) -> DataFrame:
@@ -56,12 +55,21 @@ def unmatched_keys(rows: DataFrame, parents: ParentKeys) -> DataFrame:
     All foreign keys share one scan, and rows are counted per value before the join, so a hot key
     reaches it as one row.
     """
-    keys = rows.unpivot([], list(parents), "column_name", "missing_key")
-    counted = keys.groupBy("column_name", "missing_key").agg(F.count("*").alias("row_count"))
-    return _without_parent(counted, parents)
+    keys = rows.select(_numbered_keys(parents))
+    counted = keys.groupBy("position", "missing_key").agg(F.count("*").alias("row_count"))
+    return _without_parent(counted, parents).select("column_name", "missing_key", "row_count")
+
+
+def _numbered_keys(parents: ParentKeys) -> Column:
+    """A row per foreign key. It goes by its position, which is much cheaper to hash than its name."""
+    return F.expr(f"posexplode(array({', '.join(parents)})) AS (position, missing_key)")
 
 
 def _without_parent(keys: DataFrame, parents: ParentKeys) -> DataFrame:
-    known = {column: parent.toDF("missing_key") for column, parent in parents.items()}
-    on = ["column_name", "missing_key"]
-    return keys.join(stack_labelled("column_name", known), on, "left_anti")
+    known = stack(
+        parent.toDF("missing_key").selectExpr(f"{position} AS position", "*", "true AS is_known")
+        for position, parent in enumerate(parents.values())
+    )
+    # Not an anti join, because Spark would move that below the counting.
+    unmatched = keys.join(known, ["position", "missing_key"], "left").where("is_known IS NULL")
+    return unmatched.withColumn("column_name", F.lit(list(parents))[F.col("position")])

@@ -9,17 +9,16 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tripstrata.functions.measures import exact_sum
+from tripstrata.functions.measures import SUM_TYPE
 from tripstrata.operators.checks import CheckResult
 from tripstrata.operators.reshape import stack
 from tripstrata.plans.refresh import refresh_bronze
-from tripstrata.plans.warehouse import LAYERS, TABLES, Warehouse, select_tables
 from tripstrata.quality.suite import check_warehouse
 from tripstrata.schemas import LOOKUP_SCHEMAS
 from tripstrata.session import run_together
 from tripstrata.sources.literals import local_frame
+from tripstrata.warehouse import CLEANED_TABLES, LAYERS, TABLES, Warehouse, select_tables
 
 log = logging.getLogger(__name__)
 
@@ -35,8 +34,6 @@ TRIP_STEPS = (
 )
 DIMENSION_STEPS = (list(LOOKUP_SCHEMAS), [name for name in TABLES if name.startswith("dim_")])
 
-TABLES_WITH_TOTALS = ("silver_audit", "silver_trips", "fact_trips")
-
 
 @dataclass(frozen=True)
 class BuildReport:
@@ -60,16 +57,20 @@ class BuildReport:
         failed = {result.check.table: 0 for result in self.results}
         for failure in self.failures:
             failed[failure.check.table] += 1
-        stored = [name for name in TABLES if self.warehouse.has(name)]
         outcomes = local_frame(
             self.warehouse.spark,
-            [(name, status, failed.get(name), name in stored) for name, status in self.statuses.items()],
-            "table_name string, status string, failed_checks int, is_stored boolean",
+            [(name, status, failed.get(name)) for name, status in self.statuses.items()],
+            "table_name string, status string, failed_checks int",
         )
-        return (
-            outcomes.join(_contents(self.warehouse, stored), "table_name", "left")
-            .withColumn("row_count", F.expr("if(is_stored, coalesce(row_count, 0), NULL)"))
-            .drop("is_stored")
+        contents = stack(self._contents(name) for name in TABLES if self.warehouse.has(name))
+        return outcomes.join(contents, "table_name", "left")
+
+    def _contents(self, name: str) -> DataFrame:
+        total = "sum(total_amount)" if name in CLEANED_TABLES else "NULL"
+        return self.warehouse.read(name).selectExpr(
+            f"'{name}' AS table_name",
+            "count(*) AS row_count",
+            f"CAST({total} AS {SUM_TYPE}) AS total_sum",
         )
 
 
@@ -124,15 +125,6 @@ def build(
     return report
 
 
-def _contents(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
-    def totals(name: str) -> DataFrame:
-        total = "total_amount" if name in TABLES_WITH_TOTALS else "NULL"
-        return warehouse.read(name).selectExpr(f"'{name}' AS table_name", f"{total} AS total")
-
-    tables = stack(map(totals, names)).groupBy("table_name")
-    return tables.agg(F.count("*").alias("row_count"), exact_sum("total").alias("total_sum"))
-
-
 def _is_blocked(name: str, statuses: Mapping[str, str]) -> bool:
     parent = TABLES[name].parent
     return parent is not None and (statuses[parent] == FAILED or _is_blocked(parent, statuses))

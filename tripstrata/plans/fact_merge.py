@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.functions.measures import sum_or_zero
+from tripstrata.functions.measures import exact_sum
 from tripstrata.layers import bronze, gold, silver
 from tripstrata.operators.merge import distinct_values, is_one_of, merge_rows
-from tripstrata.operators.reshape import stack
+from tripstrata.operators.reshape import side_by_side
 from tripstrata.session import cached
 from tripstrata.sources.literals import local_frame
 from tripstrata.sources.table import Table
@@ -59,17 +59,8 @@ def _differences(stored: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _report(moves: DataFrame, fact: DataFrame) -> DataFrame:
     after = fact.groupBy("source_period").agg(
-        F.count("*").alias("rows_after"), F.sum("total_amount").alias("revenue")
-    )
-    return (
-        stack([moves, after])
-        .fillna(0, ["inserted", "deleted", "rows_after"])
-        .groupBy("source_period")
-        .agg(
-            F.expr("sum(inserted) AS inserted"),
-            F.expr("sum(deleted) AS deleted"),
-            F.expr("sum(rows_after - inserted) AS kept"),
-            F.expr("sum(rows_after) AS rows_after"),
-            sum_or_zero("revenue").alias("revenue_after"),
-        )
+        F.count("*").alias("rows_after"), exact_sum("total_amount").alias("revenue_after")
     )
+    periods = side_by_side(moves, after, by=["source_period"]).fillna(0)
+    kept = "rows_after - inserted AS kept"
+    return periods.selectExpr(*moves.columns, kept, "rows_after", "revenue_after")

@@ -8,11 +8,10 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripstrata.functions.paths import ends_with_any, matching_names
-from tripstrata.operators.compare import file_loads
+from tripstrata.dictionary import LOADED, SKIPPED, UNPUBLISHED
+from tripstrata.operators.compare import rows_by_file_name
 from tripstrata.schemas import LINEAGE_COLUMNS, RAW_SCHEMA
 from tripstrata.sources.landing import SOURCE_PREFIX, file_name_of, published_files, scan_landing
 from tripstrata.sources.literals import local_frame
@@ -20,21 +19,19 @@ from tripstrata.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-LOADED, SKIPPED, UNPUBLISHED = "loaded", "skipped", "unpublished"
-
 
 @dataclass(frozen=True)
 class IngestReport:
-    """What an ingest did with each month, RAW as it left it, and the rows that it replaced."""
+    """What an ingest did with each month, RAW as it left it, and the rows that went and came."""
 
     statuses: Mapping[str, str]
     raw: DataFrame
-    replaced: DataFrame
+    removed: DataFrame
+    added: DataFrame
 
     def touched_rows(self) -> DataFrame:
-        """The rows that went and came: the old and the new edition of every loaded month."""
-        names = [file_name_of(month) for month, status in self.statuses.items() if status == LOADED]
-        return self.replaced.union(self.raw.where(ends_with_any("source_file", names)))
+        """The old and the new edition of every loaded month."""
+        return self.removed.union(self.added)
 
     def to_frame(self) -> DataFrame:
         """One row per month: its status, its rows in RAW and when they were loaded."""
@@ -77,11 +74,13 @@ def ingest_months(
             statuses[month] = LOADED
             due.append(name)
             outdated += paths
-    replaced = raw.read(outdated)
+    removed = raw.read(outdated)
     if due:
         raw.replace_partitions(_scan_for(raw, landing, due, loaded_at), dropping=outdated)
-        log.info("loaded %s", ", ".join(due))
-    return IngestReport(statuses, raw.read(), replaced)
+    added = raw.read([SOURCE_PREFIX + name for name in due])
+    if log.isEnabledFor(logging.INFO):
+        log.info("loaded %d rows from %d files", added.count(), len(due))
+    return IngestReport(statuses, raw.read(), removed, added)
 
 
 def append_new_files(
@@ -110,15 +109,6 @@ def declared_columns(raw: Table) -> StructType:
     return StructType([field for field in raw.schema() if field.name not in LINEAGE_COLUMNS])
 
 
-def rows_by_file_name(raw: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The ``row_count`` and ``last_loaded_at`` of the RAW rows whose path ends with each name."""
-    loads = file_loads(raw.where(ends_with_any("source_file", names)))
-    named = loads.withColumn("file_name", F.explode(matching_names("source_file", names)))
-    return named.groupBy("file_name").agg(
-        F.sum("row_count").alias("row_count"), F.max("last_loaded_at").alias("last_loaded_at")
-    )
-
-
 def _scan_for(raw: Table, landing: str, names: list[str], loaded_at: datetime | None) -> DataFrame:
     stamp = loaded_at or datetime.now(UTC)
     return scan_landing(raw.spark, landing, stamp, names, declared_columns(raw))

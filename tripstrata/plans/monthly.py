@@ -7,8 +7,8 @@ from datetime import datetime
 
 from tripstrata.plans.build import BuildReport, build
 from tripstrata.plans.ingest import ingest_months
-from tripstrata.plans.warehouse import Warehouse
 from tripstrata.sources.lookups import read_lookups
+from tripstrata.warehouse import Warehouse
 
 
 def run_monthly(

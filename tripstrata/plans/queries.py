@@ -5,12 +5,14 @@ Each writes under ``root``, by default a new scratch folder, and returns what it
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tripstrata.extract import Extract
 from tripstrata.plans.build import build
-from tripstrata.plans.extract import DECLARED, Extract
-from tripstrata.plans.warehouse import TABLES, Warehouse, select_tables
 from tripstrata.session import run_together, scratch_folder
+from tripstrata.warehouse import Warehouse, select_tables
 
 # An example for ``adhoc_star_sql`` that uses all seven Gold tables.
 AIRPORT_TIPPING_SQL = """
@@ -95,10 +97,8 @@ def _store(spark: SparkSession, folder: str, root: str | None, *names: str) -> W
     extract = Extract(spark, folder)
     warehouse = Warehouse(spark, root or scratch_folder(spark, "warehouse"))
 
-    def rows_of(name: str) -> DataFrame:
-        if name in DECLARED or TABLES[name].parent is None or name == "silver_quality_summary":
-            return extract.read(name)
-        return extract.derive(name, rows_of(TABLES[name].parent))
+    def store(name: str) -> None:
+        warehouse.table(name).overwrite(extract.for_storing(name))
 
-    run_together(spark, [lambda n=name: warehouse.table(n).overwrite(rows_of(n)) for name in names])
+    run_together(spark, [partial(store, name) for name in names])
     return warehouse

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.dictionary import SKIPPED, UNPUBLISHED
 from tripstrata.functions.paths import ends_with_any, matching_names, month_text_of_path
-from tripstrata.operators.compare import count_by, file_loads, record_changes
+from tripstrata.operators.compare import count_by, file_loads, record_changes, rows_by_file_name
 from tripstrata.operators.reshape import tally
-from tripstrata.plans.ingest import SKIPPED, UNPUBLISHED, rows_by_file_name
 from tripstrata.schemas import TRIP_COLUMNS
 from tripstrata.sources.landing import FILE_NAME, MONTH_PATTERN
 

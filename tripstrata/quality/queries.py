@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata import dictionary as d
+from tripstrata.extract import Extract, open_tables
 from tripstrata.functions import keys
 from tripstrata.functions.clock import minutes_between, seconds_between
 from tripstrata.layers import bronze, silver
 from tripstrata.operators import clipping, compare, copies, profiling, rules, violations
-from tripstrata.plans.extract import Extract, open_tables
 from tripstrata.quality import deliveries, orphans, reconcile, reversals, verdicts
 from tripstrata.schemas import ROW_ID, TRIP_COLUMNS
 
@@ -111,7 +111,7 @@ def reconcile_raw_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, distinct files and distinct trips in each layer."""
-    return reconcile.layer_counts(open_tables(spark, folder).read)
+    return reconcile.layer_counts(open_tables(spark, folder))
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:

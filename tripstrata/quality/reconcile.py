@@ -2,20 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.dictionary import VALID
-from tripstrata.operators.checks import TableReader
+from tripstrata.functions.paths import matching_names
+from tripstrata.layers.bronze import with_plain_lineage
 from tripstrata.operators.compare import count_mismatches, row_count
 from tripstrata.operators.profiling import count_and_distinct
 from tripstrata.operators.reshape import side_by_side, stack_labelled
+from tripstrata.sources.landing import file_name_of
+from tripstrata.sources.literals import local_frame
+from tripstrata.warehouse import Tables
 
 
 def raw_against_bronze(raw: DataFrame, bronze: DataFrame) -> DataFrame:
     """The files whose row counts differ, including those on one side only."""
-    bronze_files = bronze.selectExpr("_source_file AS source_file")
-    return count_mismatches(raw, bronze_files, "source_file", ("raw_rows", "bronze_rows"))
+    return count_mismatches("source_file", raw_rows=raw, bronze_rows=with_plain_lineage(bronze))
+
+
+def file_integrity(rows: DataFrame, by: str = "source_file") -> DataFrame:
+    """Per file, the figures that show a half-done load: more rows than positions means doubled rows."""
+    return rows.groupBy(by).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("source_row_number").alias("distinct_row_numbers"),
+        F.max("loaded_at").alias("last_loaded_at"),
+        F.sum("total_amount").alias("total_sum"),
+    )
+
+
+def month_integrity(raw: DataFrame, months: Sequence[str]) -> DataFrame:
+    """``file_integrity`` for each ``load_month`` asked for, with counts of 0 where RAW lacks it."""
+    names = {month: file_name_of(month) for month in months}
+    named = raw.withColumn("file_name", F.explode(matching_names("source_file", names.values())))
+    asked = local_frame(raw.sparkSession, names.items(), "load_month string, file_name string")
+    found = asked.join(file_integrity(named, "file_name"), "file_name", "left")
+    return found.drop("file_name").fillna(0, ["row_count", "distinct_row_numbers"])
 
 
 def verdicts_against_layers(bronze: DataFrame, summary: DataFrame, silver: DataFrame) -> DataFrame:
@@ -38,14 +62,14 @@ def silver_against_fact(silver: DataFrame, fact: DataFrame) -> DataFrame:
     return counts.withColumn("passed", F.expr("silver_rows = fact_rows"))
 
 
-def layer_counts(read: TableReader) -> DataFrame:
+def layer_counts(tables: Tables) -> DataFrame:
     """The rows, distinct files and distinct trips of each trip table; null where it has no such key."""
-    keys = {
-        "trips_raw": {"distinct_files": "source_file"},
-        "bronze_trips": {"distinct_files": "_source_file"},
-        "silver_audit": {"distinct_files": "source_file", "distinct_trips": "trip_id"},
-        "silver_trips": {"distinct_files": "source_file", "distinct_trips": "trip_id"},
-        "fact_trips": {"distinct_trips": "trip_key"},
+    both = {"distinct_files": "source_file", "distinct_trips": "trip_id"}
+    counts = {
+        "trips_raw": count_and_distinct(tables.read("trips_raw"), distinct_files="source_file"),
+        "bronze_trips": count_and_distinct(tables.read("bronze_trips"), distinct_files="_source_file"),
+        "silver_audit": count_and_distinct(tables.judged_trips(), **both),
+        "silver_trips": count_and_distinct(tables.read("silver_trips"), **both),
+        "fact_trips": count_and_distinct(tables.read("fact_trips"), distinct_trips="trip_key"),
     }
-    counts = {name: count_and_distinct(read(name), **columns) for name, columns in keys.items()}
     return stack_labelled("table_name", counts)

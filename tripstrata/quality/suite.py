@@ -24,10 +24,10 @@ from tripstrata.operators.checks import (
     Unique,
     run_checks,
 )
-from tripstrata.plans.warehouse import LAYERS, Warehouse, select_tables
 from tripstrata.quality import reconcile
 from tripstrata.schemas import LINEAGE_COLUMNS, LOOKUP_SCHEMAS
 from tripstrata.sources.literals import local_frame
+from tripstrata.warehouse import LAYERS, Warehouse, select_tables
 
 log = logging.getLogger(__name__)
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripstrata.extract import open_tables
 from tripstrata.layers.gold import PICKUP_DATE, PICKUP_TIME
 from tripstrata.operators.reshape import stack_labelled
-from tripstrata.plans.extract import open_tables
 from tripstrata.reports import demand, revenue, wide, zones
 
 

@@ -21,6 +21,7 @@ TUNING = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
     # Unlike the default type, this one has statistics, so checks on load times skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task holds rows of few partitions, so it can write them without sorting first.
@@ -40,7 +41,8 @@ def create_session(master: str | None = None, conf: Mapping[str, str] | None = N
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle: the measure of scale that the cluster chose."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

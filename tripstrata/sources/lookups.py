@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tripstrata.operators.reshape import stack_labelled
 from tripstrata.schemas import LOOKUP_SCHEMAS
 from tripstrata.sources import files
 
@@ -40,3 +43,14 @@ def read_lookups(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         name: read_lookup(spark, f"{folder}/{name}.csv", schema)
         for name, schema in LOOKUP_SCHEMAS.items()
     }
+
+
+def lookup_entries(lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """All lookups in one list of ``code`` and ``label``, followed by the columns that only some have."""
+
+    def entries(lookup: DataFrame) -> DataFrame:
+        code, *others = lookup.columns
+        label = next(name for name in others if name.endswith(("_name", "_description")))
+        return lookup.selectExpr(f"{code} AS code", f"{label} AS label", "*").drop(code, label)
+
+    return stack_labelled("lookup_name", {name: entries(rows) for name, rows in lookups.items()})

@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -43,6 +43,10 @@ class Version:
     folders: list[str]
     token: str | None = None
 
+    def next(self, **changes) -> Version:
+        """The version that follows this one."""
+        return replace(self, number=self.number + 1, **changes)
+
 
 class Table:
     """A stored table, optionally partitioned by one text or date column."""
@@ -84,12 +88,12 @@ class Table:
         base = self._current()
         widened = _widened(base.schema, schema)
         if widened != base.schema:
-            self._publish(Version(base.number + 1, widened, base.folders, base.token))
+            self._publish(base.next(schema=widened))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows and the schema."""
-        number = self._current().number + 1
-        self._publish(Version(number, rows.schema.toNullable(), self._write(rows)))
+        base = self._current()
+        self._publish(base.next(schema=rows.schema.toNullable(), folders=self._write(rows)))
 
     def append(self, rows: DataFrame, dropping: Collection = (), token: str | None = None) -> None:
         """Add rows, and in the same step drop the old rows of the partitions in ``dropping``.
@@ -101,7 +105,7 @@ class Table:
         if token is None or token != base.token:
             schema = _widened(base.schema, rows.schema)
             folders = _without(base.folders, map(label_of_value, dropping)) + self._write(rows)
-            self._publish(Version(base.number + 1, schema, folders, token))
+            self._publish(base.next(schema=schema, folders=folders, token=token or base.token))
 
     def replace_partitions(self, rows: DataFrame, dropping: Collection = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and empty the others in ``dropping``."""
@@ -109,7 +113,7 @@ class Table:
         schema = _widened(base.schema, rows.schema)
         written = self._write(rows)
         replaced = [*map(label_of_value, dropping), *map(label_of_folder, written)]
-        self._publish(Version(base.number + 1, schema, _without(base.folders, replaced) + written))
+        self._publish(base.next(schema=schema, folders=_without(base.folders, replaced) + written))
 
     def retired_folders(self) -> list[str]:
         """Folders of replaced rows and stopped jobs. Ask while no job is writing the table."""

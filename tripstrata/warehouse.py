@@ -40,6 +40,8 @@ TABLES = {
     "dim_payment_type": TableSpec("gold", "payment_type_lookup"),
 }
 LAYERS = ("raw", "bronze", "silver", "gold")
+# The tables that hold standardized trips.
+CLEANED_TABLES = ("silver_audit", "silver_trips", "fact_trips")
 
 
 def select_tables(selection: Collection[str]) -> list[str]:
