@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_rows import write_odd_extract
-from tests.support import start_session
+from tests.support import configured, start_session
 from tripstrata.extract import Extract
 from tripstrata.plans.build import build
 from tripstrata.session import scratch_folder
@@ -54,9 +54,8 @@ def ungated_warehouse(spark: SparkSession, extract: str) -> Warehouse:
 @pytest.fixture
 def daylight_saving_zone(spark: SparkSession) -> Iterator[None]:
     """A session time zone in which 2025-03-09 02:30 does not exist."""
-    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
-    yield
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    with configured(spark, "spark.sql.session.timeZone", "America/Chicago"):
+        yield
 
 
 @pytest.fixture
@@ -75,7 +74,7 @@ def stop_publishing():
                 raise InterruptedError("stopped by the test")
             write(*arguments)
 
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
             patch.setattr(files, "write_new_text", write_or_die)
             yield
 

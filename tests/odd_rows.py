@@ -123,7 +123,8 @@ def write_lookup_files(folder: Path, **replaced: list[tuple]) -> str:
 
 def write_odd_extract(folder: Path, raw: list[dict] = RAW) -> str:
     tables = {name: lookup_table(name) for name in LOOKUPS}
-    tables["zone_lookup"] = lookup_table("zone_lookup", [*LOOKUPS["zone_lookup"], (40, None, "Isle", "")])
+    without_borough = (40, None, "Isle", "")
+    tables["zone_lookup"] = lookup_table("zone_lookup", [*LOOKUPS["zone_lookup"], without_borough])
     tables["trips_raw"] = arrow(raw, RAW_SCHEMA)
     tables["trips_snapshot"] = arrow(SNAPSHOT, RAW_SCHEMA).drop_columns("request_source")
     tables["landing_files"], tables["landing_trips"] = _landing_tables()

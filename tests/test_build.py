@@ -52,7 +52,8 @@ def test_a_run_from_empty_builds_all_tables_and_a_rerun_changes_nothing(run, war
     contents = first.to_frame().toArrow()
     counts = {row["table_name"]: row["row_count"] for row in contents.to_pylist()}
     assert counts.keys() == TABLES.keys()
-    assert [counts[name] for name in ("trips_raw", "silver_audit", "fact_trips", "dim_date")] == [5, 5, 3, 730]
+    expected = {"trips_raw": 5, "silver_audit": 5, "fact_trips": 3, "dim_date": 730}
+    assert counts.items() >= expected.items()
 
     bronze_files = set(warehouse.read("bronze_trips").inputFiles())
     assert_same(run().to_frame(), contents)
@@ -155,7 +156,10 @@ def test_the_command_line_runs_checks_and_answers(spark, warehouse, landing, tmp
     sources = ("--landing", str(landing), "--lookups", write_lookup_files(tmp_path))
     assert command("run", *sources, "--months", "2025-05..2025-07", "--airports", "Mill Lane") == 0
     assert command("report", "airport_traffic", "--output", str(tmp_path / "traffic")) == 0
-    assert {row.zone_name for row in spark.read.parquet(str(tmp_path / "traffic")).collect()} == {"Mill Lane"}
+    traffic = spark.read.parquet(str(tmp_path / "traffic")).collect()
+    assert {row.zone_name for row in traffic} == {"Mill Lane"}
+    assert command("report", "payment_growth", "--set", "base_month=2025-07", "later_month=2025-06") == 0
+    assert "-50.0" in capsys.readouterr().out.rpartition("growth_pct")[2]
     assert command("sql", "SELECT sum(total_amount) FROM fact_trips") == 0
     assert "60.00" in capsys.readouterr().out.rpartition("sum(total_amount)")[2]
 

@@ -27,7 +27,8 @@ def make_rows(size: int, stuck_share: float) -> list[tuple]:
             if chance.random() < stuck_share:
                 record = chance.choice([(7, "stuck"), (None, None)])
             else:
-                record = chance.choice([None, 7, *[chance.randrange(size)] * 20]), chance.choice(["", None])
+                moment = chance.choice([None, 7, *[chance.randrange(size)] * 20])
+                record = moment, chance.choice(["", None])
             rows.append((*record, file, position, LOAD_TIME + timedelta(hours=hours)))
     return rows + rows[:50]
 

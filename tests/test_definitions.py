@@ -25,7 +25,6 @@ def test_only_estimates_and_models_lack_a_definition():
         "approx_cardinality_profile",
         "clipped_outlier_limits",
         "demand_forecast",
-        "route_duration_percentiles",
         "tail_profile",
         "tariff_regression",
         "trip_duration_model",

@@ -33,7 +33,8 @@ def decimals(*texts):
 
 
 def test_unlisted_null_and_oversized_codes_become_the_unknown_member(over):
-    assert over(cleaning.conform_code("x", (1, 7), -1), "long", [7, 3, None, 2**32 + 1]) == [7, -1, -1, -1]
+    codes = over(cleaning.conform_code("x", (1, 7), -1), "long", [7, 3, None, 2**32 + 1])
+    assert codes == [7, -1, -1, -1]
 
 
 def test_impossible_counts_become_null(over):

@@ -76,7 +76,8 @@ def test_a_malformed_month_is_refused_before_any_write(raw, landing):
 
 def test_a_forced_reload_removes_the_month_under_every_path(spark, raw, landing):
     moved = in_file("2025-07", [trip()] * 5, path="elsewhere/yellow_tripdata_2025-07.parquet")
-    raw.overwrite(raw_frame(spark, moved + in_file("2025-07", [trip()] * 5) + in_file("2025-01", [trip()])))
+    usual = in_file("2025-07", [trip()] * 5) + in_file("2025-01", [trip()])
+    raw.overwrite(raw_frame(spark, moved + usual))
     report = ingest_months(raw, str(landing), ["2025-07"], force=True)
     assert raw.partitions() == {path_of("2025-01"), path_of("2025-07")}
     assert rows_per_month(raw) == {"2025-01": 1, "2025-07": 3}

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from tests.odd_rows import write_odd_extract
-from tests.support import assert_same, in_file, run_sql, trip
+from tests.support import assert_same, configured, in_file, run_sql, trip
 from tripstrata.definitions import definition, expand
 from tripstrata.models import queries as models
 from tripstrata.models.forecast import seasonal_level
@@ -42,8 +42,8 @@ def assert_is_percentile(estimate: float, values, share: float, error: float) ->
 
 def test_tail_percentiles_are_within_their_rank_error(spark, folder):
     sql = """SELECT trip_distance AS distance, total_amount AS total,
-             floor(epoch(tpep_dropoff_datetime) / 60) - floor(epoch(tpep_pickup_datetime) / 60) AS minutes
-             FROM trips_raw"""
+             floor(epoch(tpep_dropoff_datetime) / 60) - floor(epoch(tpep_pickup_datetime) / 60)
+             AS minutes FROM trips_raw"""
     measures, profile = run_sql(sql, folder).to_pandas(), quality.tail_profile(spark, folder).first()
     for name, digits, share in (("distance", 99, 0.99), ("total", 999, 0.999), ("minutes", 99, 0.99)):
         assert_is_percentile(profile[f"{name}_p{digits}"], measures[name].dropna(), share, 0.0002)
@@ -85,7 +85,8 @@ def test_clipping_equals_clipping_every_value_by_hand(spark, folder):
         while (outside := np.abs(logs - logs.mean()) > 4 * logs.std() + 1e-12).any():
             logs, passes = logs[~outside], passes + 1
         limits = np.exp(logs.mean() + np.array([-4, 4]) * logs.std())
-        assert row[1:] == pytest.approx((passes, len(logs), len(everything) - len(logs), *limits), rel=1e-9)
+        expected = passes, len(logs), len(everything) - len(logs), *limits
+        assert row[1:] == pytest.approx(expected, rel=1e-9)
 
 
 def test_clipping_copes_with_equal_values_and_with_none(spark):
@@ -110,8 +111,9 @@ def test_no_zone_is_closer_to_another_cluster(spark, folder, fact):
     zones = models.zone_demand_clusters(spark, folder).toPandas().set_index("location_id")
     counts = pd.crosstab(fact.pickup_location_id, fact.pickup_time_key)
     assert zones.trips.to_dict() == counts.sum(axis=1).to_dict()
+    counts = counts.loc[zones.index]
     pooled = counts.groupby(zones.cluster_id).sum()
-    profiles, centres = (t.div(t.sum(axis=1), axis=0).to_numpy() for t in (counts.loc[zones.index], pooled))
+    profiles, centres = (t.div(t.sum(axis=1), axis=0).to_numpy() for t in (counts, pooled))
     assert list(pooled.index) == list(range(min(4, len(np.unique(profiles, axis=0)))))
     distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
     own = distances[np.arange(len(zones)), zones.cluster_id]
@@ -142,7 +144,8 @@ def test_tariffs_equal_a_least_squares_fit_of_the_trips(spark, folder, fact):
 
 def test_trips_at_one_speed_do_not_determine_a_tariff(spark, tmp_path):
     steady = [trip(seconds=180 * n, trip_distance=0.7 * n, fare_amount=3.0 + n) for n in range(1, 9)]
-    (month,) = models.tariff_regression(spark, write_odd_extract(tmp_path, in_file("2025-07", steady))).collect()
+    folder = write_odd_extract(tmp_path, in_file("2025-07", steady))
+    (month,) = models.tariff_regression(spark, folder).collect()
     assert month[1:] == (8, None, None, None, None)
 
 
@@ -156,17 +159,15 @@ def test_duration_predictions_beat_the_median_on_later_trips_and_repeat_exactly(
     median_error = (truth - fact.trip_duration_minutes[is_past].astype(float).median()).abs().mean()
     assert (truth - scored.predicted_minutes).abs().mean() < 0.5 * median_error
 
-    spark.conf.set("spark.sql.shuffle.partitions", "3")
-    try:
+    with configured(spark, "spark.sql.shuffle.partitions", "3"):
         again = models.trip_duration_model(spark, folder).toPandas().set_index("trip_key").sort_index()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert again.predicted_minutes.equals(scored.predicted_minutes)
 
 
 def test_durations_are_predicted_for_unseen_zones_and_odd_distances(spark, tmp_path_factory):
     distances = (None, 0.0, -1.0, 0.01, 500.0)
-    later = in_file("2026-07", [trip("2026-07-01 03:00", trip_distance=x, pulocationid=265) for x in distances])
+    unseen = [trip("2026-07-01 03:00", trip_distance=x, pulocationid=265) for x in distances]
+    later = in_file("2026-07", unseen)
     past = in_file("2025-07", [trip(), trip("2025-07-10 12:00:00.1", seconds=0.8)])
 
     def predictions(raw):
@@ -183,12 +184,14 @@ def test_the_forecast_covers_every_hour_beside_the_true_counts(spark, folder):
             SELECT borough, pickup_datetime AS t FROM $fact_trips f
             JOIN zone_lookup ON locationid = pickup_location_id WHERE borough IS NOT NULL
         ), history AS (FROM trips WHERE t < '2026-07-01'), hours AS (
-            SELECT borough, count(*) / 24 / (SELECT count(DISTINCT t::DATE) FROM history) AS baseline_trips,
-                   unnest(range(TIMESTAMP '2026-07-01', TIMESTAMP '2026-08-01', INTERVAL 1 HOUR)) AS pickup_hour
+            SELECT borough,
+                   count(*) / 24 / (SELECT count(DISTINCT t::DATE) FROM history) AS baseline_trips,
+                   unnest(range(DATE '2026-07-01', DATE '2026-08-01', INTERVAL 1 HOUR)) AS pickup_hour
             FROM history GROUP BY borough
         )
         SELECT borough, pickup_hour, count(t) AS actual_trips, baseline_trips
-        FROM hours LEFT JOIN (SELECT *, date_trunc('hour', t) AS pickup_hour FROM trips) USING (borough, pickup_hour)
+        FROM hours LEFT JOIN (SELECT *, date_trunc('hour', t) AS pickup_hour FROM trips)
+            USING (borough, pickup_hour)
         GROUP BY ALL""")
     forecast = models.demand_forecast(spark, folder).toArrow()
     assert_same(forecast.drop_columns("forecast_trips"), run_sql(sql, folder))
@@ -197,19 +200,19 @@ def test_the_forecast_covers_every_hour_beside_the_true_counts(spark, folder):
 
 def test_the_forecast_beats_the_flat_baseline_on_the_held_out_month(spark, data):
     hours = models.demand_forecast(spark, str(data / "sf0.1")).toPandas()
-    forecast, baseline = (((hours.actual_trips - hours[c]) ** 2).sum() for c in ("forecast_trips", "baseline_trips"))
-    assert forecast < 0.25 * baseline
+    errors = (hours[["forecast_trips", "baseline_trips"]].sub(hours.actual_trips, axis=0) ** 2).sum()
+    assert errors.forecast_trips < 0.25 * errors.baseline_trips
 
 
 def test_the_forecast_does_not_see_the_month_itself(spark, tmp_path_factory):
     history = in_file("2026-06", [trip("2026-06-02 08:10"), trip("2026-06-06 23:10", pulocationid=12)])
     july = in_file("2026-07", [trip("2026-07-07 08:20"), trip("2026-07-08 09:00", pulocationid=265)])
-    folders = (write_odd_extract(tmp_path_factory.mktemp("trips"), raw) for raw in (history, history + july))
+    folders = [write_odd_extract(tmp_path_factory.mktemp("trips"), history + new) for new in ([], july)]
     assert_same(*(models.demand_forecast(spark, folder).drop("actual_trips") for folder in folders))
 
 
 def test_the_seasonal_level_follows_last_year_and_ignores_a_surge():
-    days = (datetime(2025, 1, 1).date() + timedelta(days=n) for n in range(546))
+    days = (date(2025, 1, 1) + timedelta(days=n) for n in range(546))
     daily = {day: 80 if day.month == 7 else 100 for day in days} | {date(2025, 7, 4): 9_000}
     assert seasonal_level(daily, date(2026, 7, 1)) == pytest.approx(0.8)
     assert seasonal_level(daily, date(2025, 7, 1)) == 1.0

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tests.support import assert_same, plan_of
+from tests.support import assert_same, configured, plan_of
 from tripstrata.catalog import REPORTS, queries_of
 from tripstrata.extract import Extract
 from tripstrata.operators.violations import offences
@@ -48,12 +48,10 @@ def test_the_wide_table_broadcasts_its_nine_dimensions(spark, sample):
 
 @pytest.mark.parametrize("name", ["silver_audit", "silver_trips", "fact_trips", "star_wide_trips"])
 def test_the_widest_projections_can_be_compiled(spark, sample, name):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        rows = REPORTS[name](spark, sample) if name in REPORTS else Extract(spark, sample).for_storing(name)
+    with configured(spark, "spark.sql.adaptive.enabled", "false"):
+        is_report = name in REPORTS
+        rows = REPORTS[name](spark, sample) if is_report else Extract(spark, sample).for_storing(name)
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
 
 
@@ -72,7 +70,13 @@ def test_a_report_on_a_warehouse_reads_only_its_columns_of_the_stored_facts(spar
 
 @pytest.mark.parametrize(
     "name",
-    ["star_wide_trips", "layer_counts", "duplicate_groups", "rule_overlap", "net_revenue_after_reversals"],
+    [
+        "duplicate_groups",
+        "layer_counts",
+        "net_revenue_after_reversals",
+        "rule_overlap",
+        "star_wide_trips",
+    ],
 )
 def test_a_warehouse_and_its_extract_give_the_same_answer(spark, extract, ungated_warehouse, name):
     assert_same(REPORTS[name](spark, ungated_warehouse.root), REPORTS[name](spark, extract))

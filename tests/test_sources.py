@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_rows import lookup_table, write_lookup_files
-from tests.support import LOAD_TIME, assert_same, path_of, publish
+from tests.support import LOAD_TIME, assert_same, configured, path_of, publish
 from tripstrata.schemas import LOOKUP_SCHEMAS, RAW_SCHEMA
 from tripstrata.sources.landing import file_name_of, months_between, scan_landing
 from tripstrata.sources.lookups import read_lookup, read_lookups
@@ -52,13 +52,16 @@ def test_columns_bind_by_name_whatever_their_case_order_and_width(spark, tmp_pat
 def test_row_numbers_are_positions_even_when_a_file_is_split(spark, tmp_path):
     positions = pa.table({"vendorid": range(1, 20_001)})
     pq.write_table(positions, tmp_path / file_name_of("2025-01"), row_group_size=1_000)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
-    try:
+    with configured(spark, "spark.sql.files.maxPartitionBytes", "20000"):
         rows = scan_landing(spark, str(tmp_path), LOAD_TIME)
         assert rows.selectExpr("spark_partition_id()").distinct().count() > 3
         assert rows.where("vendorid = source_row_number").count() == 20_000
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_case_sensitive_session_is_refused(spark, tmp_path):
+    publish(tmp_path, "2025-03", pa.table({"VendorID": [2]}))
+    with configured(spark, "spark.sql.caseSensitive", "true"), pytest.raises(ValueError, match="case"):
+        scan_landing(spark, str(tmp_path), LOAD_TIME)
 
 
 def test_an_empty_landing_folder_gives_no_rows_but_a_missing_one_is_an_error(spark, tmp_path):

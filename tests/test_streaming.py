@@ -37,7 +37,8 @@ class Inbox:
 
     def deliver(self, *batches: list[dict]) -> None:
         for rows in batches:
-            pq.write_table(arrow(rows, RAW_SCHEMA), self.folder / f"{len(os.listdir(self.folder))}.parquet")
+            path = self.folder / f"{len(os.listdir(self.folder))}.parquet"
+            pq.write_table(arrow(rows, RAW_SCHEMA), path)
 
 
 @pytest.fixture
@@ -97,7 +98,7 @@ def test_the_final_table_matches_its_definition(inbox, jobs, odd_extract, name):
     ("name", "writes"),
     [("distinct_trips", 1), ("hourly_demand", 1), ("reversal_matches", 3), ("silver_trips", 2)],
 )
-def test_a_replayed_batch_loses_and_doubles_nothing(inbox, jobs, odd_extract, stop_publishing, name, writes):
+def test_a_replay_loses_and_doubles_nothing(inbox, jobs, odd_extract, stop_publishing, name, writes):
     first, second, third = shuffled_batches(seed=2)
     inbox.deliver(first)
     jobs[name](inbox.stream, inbox.output)
@@ -138,5 +139,6 @@ def test_files_are_loaded_once_as_they_arrive(spark, tmp_path):
     with dying_after_its_writes():
         run()
     assert run() > first
-    assert_same(raw.read().drop("loaded_at"), scan_landing(spark, str(landing), LOAD_TIME).drop("loaded_at"))
+    in_one_batch = scan_landing(spark, str(landing), LOAD_TIME)
+    assert_same(raw.read().drop("loaded_at"), in_one_batch.drop("loaded_at"))
     assert raw.read().select("source_file", "loaded_at").dropna().distinct().count() == 2

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -85,7 +86,13 @@ def _check(warehouse: Warehouse, args: Namespace) -> int:
 
 def _report(warehouse: Warehouse, args: Namespace) -> int:
     """run a named report, profile or model on a warehouse or an extract"""
-    return _show(REPORTS[args.name](warehouse.spark, args.root), args.output)
+    report = REPORTS[args.name]
+    defaults = {name: found.default for name, found in inspect.signature(report).parameters.items()}
+    parameters = {
+        name: date.fromisoformat(value) if isinstance(defaults.get(name), date) else value
+        for name, _, value in (setting.partition("=") for setting in args.set)
+    }
+    return _show(report(warehouse.spark, args.root, **parameters), args.output)
 
 
 def _sql(warehouse: Warehouse, args: Namespace) -> int:
@@ -137,6 +144,7 @@ _OPTIONS = {
     "--full-refresh": {"action": "store_true", "help": "rebuild Bronze from nothing"},
     "--calendar": {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST_DAY", "LAST_DAY")},
     "--airports": {"nargs": "+", "metavar": "ZONE_NAME"},
+    "--set": {"nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "such as month=2026-09-01"},
     "--output": {"help": "write all rows to this new Parquet folder instead of showing some"},
     "name": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "one of: %(choices)s"},
     "query": {},
@@ -168,7 +176,7 @@ def _parser() -> ArgumentParser:
     add("stream", _stream, "--landing")
     add("build", _build, "", "--lookups --select --full-refresh --calendar --airports")
     add("check", _check, "", "--select")
-    add("report", _report, "name", "--output")
+    add("report", _report, "name", "--set --output")
     add("sql", _sql, "query", "--output")
     add("retired", _retired)
     return parser

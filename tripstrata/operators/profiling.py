@@ -15,6 +15,8 @@ from tripstrata.session import shuffle_partitions
 TAIL_ACCURACY = 10_000
 # 2**14 registers give a distinct count a standard error of 0.8 percent.
 SKETCH_BITS = 14
+# Every task sends its sketches to be merged, so there are no more than this, or one per core.
+SKETCH_TASKS = 4_096
 
 
 def null_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -60,7 +62,7 @@ def cardinality_profile(rows: DataFrame, by: str, columns: Sequence[str]) -> Dat
         column: {"filled_rows": f"count({column})", "approx_distinct": estimate(column)}
         for column in columns
     }
-    return tally(_one_task_per_core(rows), "column_name", lines, by=[by])
+    return tally(_in_few_tasks(rows), "column_name", lines, by=[by])
 
 
 def tail_profile(rows: DataFrame, percentiles: Mapping[str, float]) -> DataFrame:
@@ -74,7 +76,7 @@ def tail_profile(rows: DataFrame, percentiles: Mapping[str, float]) -> DataFrame
         percentile = f"double(percentile_approx({value}, {share}, {TAIL_ACCURACY}))"
         digits = f"{100 * share:g}".replace(".", "")
         aggregates += [f"{percentile} AS {column}_p{digits}", f"max({value}) AS {column}_max"]
-    return _one_task_per_core(rows).selectExpr(*aggregates)
+    return _in_few_tasks(rows).selectExpr(*aggregates)
 
 
 def count_and_distinct(rows: DataFrame, **distinct: str) -> DataFrame:
@@ -90,7 +92,8 @@ def count_and_distinct(rows: DataFrame, **distinct: str) -> DataFrame:
     return side_by_side(*(counts(name, column) for name, column in distinct.items()))
 
 
-def _one_task_per_core(rows: DataFrame) -> DataFrame:
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
     """Merge input splits without a shuffle, so that the sketches do not multiply with the data."""
     spark = rows.sparkSession
-    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+    tasks = min(shuffle_partitions(spark), SKETCH_TASKS)
+    return rows.coalesce(max(tasks, spark.sparkContext.defaultParallelism))

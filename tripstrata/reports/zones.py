@@ -13,8 +13,7 @@ from tripstrata.functions.measures import exact_sum, mean, mean_parts, percent,
 from tripstrata.layers.gold import DROPOFF_ZONE, PICKUP_TIME, PICKUP_ZONE
 from tripstrata.operators.star import join_role
 
-# A route's percentile is off by at most one part in this many of its trips.
-ROUTE_ACCURACY = 400
+ROUTE = ("pickup_location_id", "dropoff_location_id")
 
 
 def top_pickup_zones(fact: DataFrame, dim_zone: DataFrame, by: Sequence[str], k: int) -> DataFrame:
@@ -42,7 +41,7 @@ def top_pickup_zones(fact: DataFrame, dim_zone: DataFrame, by: Sequence[str], k:
 
 def borough_flows(fact: DataFrame, dim_zone: DataFrame) -> DataFrame:
     """The origin-destination matrix between boroughs, with each flow's share of its origin."""
-    routes = fact.groupBy("pickup_location_id", "dropoff_location_id").agg(
+    routes = fact.groupBy(*ROUTE).agg(
         F.count("*").alias("trips"),
         F.sum("total_amount").alias("revenue"),
         *mean_parts("trip_distance_miles"),
@@ -61,7 +60,7 @@ def borough_flows(fact: DataFrame, dim_zone: DataFrame) -> DataFrame:
 def airport_traffic(fact: DataFrame, dim_zone: DataFrame) -> DataFrame:
     """Monthly trips from and to each airport. A trip between two airports counts at both ends."""
     month = month_start("pickup_datetime").alias("month")
-    routes = fact.groupBy("pickup_location_id", "dropoff_location_id", month).agg(
+    routes = fact.groupBy(*ROUTE, month).agg(
         F.count("*").alias("trips"),
         F.count_if(F.col("rate_code_id").isin(*AIRPORT_RATE_CODES)).alias("airport_rate_trips"),
         F.sum("airport_fee_amount").alias("airport_fees"),
@@ -107,14 +106,20 @@ def rush_hour_speed(fact: DataFrame, dim_zone: DataFrame, dim_time: DataFrame) -
 
 
 def route_durations(fact: DataFrame) -> DataFrame:
-    """The typical and the slow travel time of every route, from sketches of bounded size."""
-    minutes = F.col("trip_duration_minutes").cast("double")
-    return (
-        fact.where(minutes.isNotNull())
-        .groupBy("pickup_location_id", "dropoff_location_id")
-        .agg(
-            F.count("*").alias("trips"),
-            F.percentile_approx(minutes, [0.5, 0.9], ROUTE_ACCURACY).alias("minutes"),
-        )
-        .selectExpr("* EXCEPT (minutes)", "minutes[0] AS minutes_p50", "minutes[1] AS minutes_p90")
+    """The typical and the slow travel time of every route, as exact percentiles.
+
+    Trips are first counted per duration. A valid trip lasts a whole number of seconds up to a day,
+    so even the busiest route has at most 86,401 rows in the window.
+    """
+    timed = fact.where("pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL")
+    durations = timed.groupBy(*ROUTE, F.col("trip_duration_minutes").alias("minutes")).count()
+    route = Window.partitionBy(*ROUTE).orderBy("minutes")
+    running = {
+        name: F.sum("count").over(route.rowsBetween(Window.unboundedPreceding, last_row))
+        for name, last_row in (("so_far", Window.currentRow), ("trips", Window.unboundedFollowing))
+    }
+    percentiles = (
+        F.expr(f"double(min(minutes) FILTER (WHERE 100 * so_far >= {p} * trips)) AS minutes_p{p}")
+        for p in (50, 90)
     )
+    return durations.withColumns(running).groupBy(*ROUTE, "trips").agg(*percentiles)

@@ -47,8 +47,13 @@ def published_files(spark: SparkSession, landing: str) -> list[str]:
     return [name for name in files.list_names(spark, landing) if name.endswith(".parquet")]
 
 
-def refuse_blank_files(spark: SparkSession, landing: str, names: Sequence[str]) -> None:
-    """Fail on a file of zero bytes. It is a broken upload, but Spark would pass over it."""
+def require_readable(spark: SparkSession, landing: str, names: Sequence[str]) -> None:
+    """Fail in the two cases in which Spark would lose data without an error.
+
+    It passes over a file of zero bytes, and in a case-sensitive session it reads ``VendorID`` as null.
+    """
+    if spark.conf.get("spark.sql.caseSensitive").lower() == "true":
+        raise ValueError("landing files spell columns in any case; turn spark.sql.caseSensitive off")
     for name in names:
         if not files.size_of(spark, f"{landing}/{name}"):
             raise OSError(f"{landing}/{name} has no bytes and is not a Parquet file")
@@ -81,7 +86,7 @@ def scan_landing(
     names = published_files(spark, landing) if names is None else names
     if not names:
         return local_frame(spark, [], StructType([*schema, *LINEAGE_SCHEMA]))
-    refuse_blank_files(spark, landing, names)
+    require_readable(spark, landing, names)
     reader = spark.read.schema(schema).options(**STRICT_READ)
     records = reader.parquet(*(f"{landing}/{name}" for name in names))
     return with_source(records).withColumn("loaded_at", F.lit(loaded_at))

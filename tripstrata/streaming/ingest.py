@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.plans.ingest import declared_columns
 from tripstrata.schemas import RAW_SCHEMA
-from tripstrata.sources.landing import published_files, refuse_blank_files, with_source
+from tripstrata.sources.landing import published_files, require_readable, with_source
 from tripstrata.sources.table import Table
 from tripstrata.streaming.runs import drain, read_stream
 
@@ -20,7 +20,7 @@ def ingest_new_files(raw: Table, landing: str, checkpoint: str) -> None:
     A batch replaces the partitions of its files, so replaying it after a stop doubles nothing. A
     file that is rewritten under the same name is not new; reload it with a forced ``ingest_months``.
     """
-    refuse_blank_files(raw.spark, landing, published_files(raw.spark, landing))
+    require_readable(raw.spark, landing, published_files(raw.spark, landing))
     raw.declare(RAW_SCHEMA)
     arrivals = read_stream(raw.spark, landing, declared_columns(raw), pathGlobFilter="*.parquet")
 
