@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_rows import write_odd_extract
-from tests.support import configured, start_session
+from tests.support import DAYLIGHT_SAVING_ZONE, configured, start_session
 from tripstrata.extract import Extract
 from tripstrata.plans.build import build
 from tripstrata.session import scratch_folder
@@ -53,8 +53,7 @@ def ungated_warehouse(spark: SparkSession, extract: str) -> Warehouse:
 
 @pytest.fixture
 def daylight_saving_zone(spark: SparkSession) -> Iterator[None]:
-    """A session time zone in which 2025-03-09 02:30 does not exist."""
-    with configured(spark, "spark.sql.session.timeZone", "America/Chicago"):
+    with configured(spark, *DAYLIGHT_SAVING_ZONE):
         yield
 
 

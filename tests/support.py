@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -19,6 +20,8 @@ from tripstrata.schemas import RAW_SCHEMA, TRIP_SCHEMA
 from tripstrata.session import create_session
 
 LOAD_TIME = datetime(2025, 9, 5, 6, tzinfo=UTC)
+# A session time zone in which 2025-03-09 02:30 does not exist.
+DAYLIGHT_SAVING_ZONE = "spark.sql.session.timeZone", "America/Chicago"
 
 
 def start_session(scratch: Path) -> SparkSession:
@@ -27,8 +30,6 @@ def start_session(scratch: Path) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # The inputs are too small for the JVM's optimizing compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -49,6 +50,15 @@ def configured(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+def sweep(names: Iterable[str], work: Callable[[str], object]) -> dict[str, Future]:
+    """Do the work for all names, several at a time, since one tiny query leaves most cores idle.
+
+    A future's ``result()`` raises its own error, so each name still passes or fails alone.
+    """
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(work, name) for name in names}
+
+
 def trip(start: str | None = "2025-07-10 12:00", seconds: float | None = 600, **changes) -> dict:
     """A sound record, unless ``changes`` to its raw columns make it otherwise."""
     pickup = datetime.fromisoformat(start) if start else None

@@ -5,19 +5,34 @@ from __future__ import annotations
 import pytest
 
 from tests.odd_rows import write_odd_extract
-from tests.support import assert_same, run_sql
+from tests.support import DAYLIGHT_SAVING_ZONE, assert_same, configured, run_sql, sweep
 from tripstrata.catalog import REPORTS, queries_of
 from tripstrata.definitions import definition, has_definition
 from tripstrata.plans import queries as jobs
 
 QUERIES = {**REPORTS, **queries_of(jobs)}
+DEFINED = [name for name in QUERIES if has_definition(name)]
+READING_RAW = sorted(REPORTS.keys() - {"check_not_null", "check_unique", "schema_drift_report"})
 
 
-@pytest.mark.usefixtures("daylight_saving_zone")
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
-def test_query_matches_its_definition(spark, extract, name):
-    result = QUERIES[name](spark, extract).drop("_bronze_processed_at")
-    assert_same(result, run_sql(definition(name), extract))
+@pytest.fixture(scope="module")
+def results(spark, extract):
+    def run(name: str):
+        return QUERIES[name](spark, extract).drop("_bronze_processed_at").toArrow()
+
+    with configured(spark, *DAYLIGHT_SAVING_ZONE):
+        return sweep(DEFINED, run)
+
+
+@pytest.fixture(scope="module")
+def results_without_trips(spark, tmp_path_factory):
+    folder = write_odd_extract(tmp_path_factory.mktemp("empty"), raw=[])
+    return sweep(READING_RAW, lambda name: REPORTS[name](spark, folder).collect())
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_matches_its_definition(results, extract, name):
+    assert_same(results[name].result(), run_sql(definition(name), extract))
 
 
 def test_only_estimates_and_models_lack_a_definition():
@@ -67,9 +82,6 @@ ROWS_WITHOUT_TRIPS = {
 }
 
 
-@pytest.mark.parametrize(
-    "name", sorted(REPORTS.keys() - {"check_not_null", "check_unique", "schema_drift_report"})
-)
-def test_a_query_of_raw_copes_with_an_empty_one(spark, tmp_path, name):
-    rows = REPORTS[name](spark, write_odd_extract(tmp_path, raw=[])).collect()
-    assert len(rows) == ROWS_WITHOUT_TRIPS.get(name, 0)
+@pytest.mark.parametrize("name", READING_RAW)
+def test_a_query_of_raw_copes_with_an_empty_one(results_without_trips, name):
+    assert len(results_without_trips[name].result()) == ROWS_WITHOUT_TRIPS.get(name, 0)

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tests.support import assert_same, configured, plan_of
+from tests.support import assert_same, configured, plan_of, sweep
 from tripstrata.catalog import REPORTS, queries_of
 from tripstrata.extract import Extract
 from tripstrata.operators.violations import offences
@@ -21,20 +21,25 @@ def sample(data) -> str:
     return str(data / "sf0.001")
 
 
-def final_plan(frame) -> str:
-    frame.collect()
-    return plan_of(frame).partition("== Initial Plan ==")[0]
+@pytest.fixture(scope="module")
+def executed_plans(spark, sample):
+    def run(name: str) -> str:
+        result = REPORTS[name](spark, sample)
+        result.collect()
+        return plan_of(result).partition("== Initial Plan ==")[0]
+
+    return sweep(REPORTS, run)
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_query_joins_all_pairs_or_runs_python(spark, sample, name):
-    plan = plan_of(REPORTS[name](spark, sample))
+def test_no_query_joins_all_pairs_or_runs_python(executed_plans, name):
+    plan = executed_plans[name].result()
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|ExistingRDD", plan)
 
 
 @pytest.mark.parametrize("name", queries_of(reports))
-def test_a_report_scans_and_ranks_the_trips_once(spark, sample, name):
-    assert len(re.findall(r"WindowGroupLimit .* Partial", final_plan(REPORTS[name](spark, sample)))) == 1
+def test_a_report_scans_and_ranks_the_trips_once(executed_plans, name):
+    assert len(re.findall(r"WindowGroupLimit .* Partial", executed_plans[name].result())) == 1
 
 
 def test_a_report_neither_keys_trips_nor_cleans_columns_that_it_does_not_show(spark, sample):
