@@ -12,10 +12,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_rows import write_odd_extract
-from tests.support import DAYLIGHT_SAVING_ZONE, configured, start_session
+from tests.support import DAYLIGHT_SAVING_ZONE, start_session
 from tripstrata.extract import Extract
 from tripstrata.plans.build import build
-from tripstrata.session import scratch_folder
+from tripstrata.session import configured, scratch_folder
 from tripstrata.sources import files
 from tripstrata.warehouse import Warehouse
 

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -39,17 +38,6 @@ def start_session(scratch: Path) -> SparkSession:
     return spark
 
 
-@contextmanager
-def configured(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a session setting for one block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def sweep(names: Iterable[str], work: Callable[[str], object]) -> dict[str, Future]:
     """Do the work for all names, several at a time, since one tiny query leaves most cores idle.
 

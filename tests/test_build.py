@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tests.odd_rows import LOOKUPS, write_lookup_files
@@ -170,3 +171,18 @@ def test_the_command_line_runs_checks_and_answers(spark, warehouse, landing, tmp
     assert command("correct", *sources, "--month", "2025-07") == 0
     assert command("retired") == 0
     assert f"{warehouse.root}/gold/fact_trips/data/" in capsys.readouterr().out
+
+
+def test_the_command_line_loads_without_a_list_of_months(spark, warehouse, landing):
+    places = ["--root", warehouse.root, "--landing", str(landing)]
+    assert main(["stream", *places], spark) == 0
+    publish(landing, "2025-08", pa.table({"Credit": [1.5]}))
+    assert main(["append", *places, "--declare", "credit double"], spark) == 0
+    assert tuple(warehouse.read("trips_raw").selectExpr("count(*)", "sum(credit)").first()) == (6, 1.5)
+
+
+def test_the_command_line_refuses_a_malformed_month(spark, warehouse, landing, capsys):
+    places = ["--root", warehouse.root, "--landing", str(landing)]
+    with pytest.raises(SystemExit):
+        main(["ingest", *places, "--months", "2025-13"], spark)
+    assert "YYYY-MM" in capsys.readouterr().err

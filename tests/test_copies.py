@@ -74,6 +74,12 @@ def test_every_row_learns_the_size_of_its_group(spark, rows):
     assert rows_of(count_copies(local_frame(spark, rows, SCHEMA), SAME)) == expected
 
 
+def test_ranks_widen_when_a_crowd_outgrows_an_int(spark, monkeypatch):
+    monkeypatch.setattr("tripstrata.operators.copies.MAX_INT", MIN_CROWD)
+    ranked = rank_copies(local_frame(spark, make_rows(4 * MIN_CROWD, 2 / 3), SCHEMA), SAME)
+    assert dict(ranked.dtypes)["duplicate_rank"] == "bigint"
+
+
 def test_no_rows_give_no_ranks(spark):
     assert rank_copies(local_frame(spark, [], SCHEMA), SAME, clustered=True).isEmpty()
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from tests.odd_rows import write_odd_extract
-from tests.support import DAYLIGHT_SAVING_ZONE, assert_same, configured, run_sql, sweep
+from tests.support import DAYLIGHT_SAVING_ZONE, assert_same, run_sql, sweep
 from tripstrata.catalog import REPORTS, queries_of
 from tripstrata.definitions import definition, has_definition
 from tripstrata.plans import queries as jobs
+from tripstrata.session import configured
 
 QUERIES = {**REPORTS, **queries_of(jobs)}
 DEFINED = [name for name in QUERIES if has_definition(name)]

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from tests.odd_rows import write_odd_extract
-from tests.support import assert_same, configured, in_file, run_sql, trip
+from tests.support import assert_same, in_file, run_sql, trip
 from tripstrata.definitions import definition, expand
 from tripstrata.models import queries as models
 from tripstrata.models.forecast import seasonal_level
@@ -19,6 +19,7 @@ from tripstrata.operators.clipping import clipped_limits
 from tripstrata.quality import queries as quality
 from tripstrata.reports.queries import route_duration_percentiles
 from tripstrata.schemas import TRIP_COLUMNS
+from tripstrata.session import configured
 from tripstrata.sources.literals import local_frame
 
 

@@ -6,11 +6,12 @@ import re
 
 import pytest
 
-from tests.support import assert_same, configured, plan_of, sweep
+from tests.support import assert_same, plan_of, sweep
 from tripstrata.catalog import REPORTS, queries_of
 from tripstrata.extract import Extract
 from tripstrata.operators.violations import offences
 from tripstrata.reports import queries as reports
+from tripstrata.session import configured
 
 # The JVM never compiles a longer method, and interpreting it is several times slower.
 LONGEST_COMPILED_METHOD = 8_000

@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_rows import lookup_table, write_lookup_files
-from tests.support import LOAD_TIME, assert_same, configured, path_of, publish
+from tests.support import LOAD_TIME, assert_same, path_of, publish
 from tripstrata.schemas import LOOKUP_SCHEMAS, RAW_SCHEMA
+from tripstrata.session import configured
 from tripstrata.sources.landing import file_name_of, months_between, scan_landing
 from tripstrata.sources.lookups import read_lookup, read_lookups
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.session import cached
+from tripstrata.session import materialized
 
 _HAS_DISTANCE = "int(trip_distance_miles > 0 IS TRUE)"
 
@@ -50,24 +50,24 @@ class DurationModel:
 def fit_duration(fact: DataFrame) -> DurationModel:
     """Learn from all given trips that have a duration."""
     log_minutes = f"bigint(rint({UNITS} * ln(greatest(trip_duration_minutes, {SHORTEST_MINUTES}))))"
-    cells = (
+    per_combination = (
         fact.where("trip_duration_minutes IS NOT NULL")
         .withColumns({factor: F.expr(level) for factor, level in FACTORS.items()})
         .groupBy(*FACTORS)
         .agg(F.count("*").alias("trips"), F.expr(f"sum({log_minutes}) AS logs"))
     )
+    cells = materialized(per_combination, "duration-cells")
     effects: dict[str, list[int]] = {}
-    with cached(cells):
-        for factor in FACTORS:
-            explained = _summed(effects, {name: name for name in FACTORS})
-            left_over = F.expr(f"sum(logs - trips * ({explained}))")
-            levels = cells.groupBy(factor).agg(F.sum("trips"), left_over).collect()
-            if not levels:
-                break
-            prior = PRIOR_TRIPS if effects else 0
-            effects[factor] = [0] * (max(level for level, _, _ in levels) + 1)
-            for level, trips, residual in levels:
-                effects[factor][level] = round(residual / (trips + prior))
+    for factor in FACTORS:
+        explained = _summed(effects, {name: name for name in FACTORS})
+        left_over = F.expr(f"sum(logs - trips * ({explained}))")
+        levels = cells.groupBy(factor).agg(F.sum("trips"), left_over).collect()
+        if not levels:
+            break
+        prior = PRIOR_TRIPS if effects else 0
+        effects[factor] = [0] * (max(level for level, _, _ in levels) + 1)
+        for level, trips, residual in levels:
+            effects[factor][level] = round(residual / (trips + prior))
     return DurationModel(effects)
 
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tripstrata.session import cached
+from tripstrata.session import materialized
 from tripstrata.sources.literals import local_frame
 
 LIMITS_SCHEMA = (
@@ -61,19 +61,18 @@ def clipped_limits(rows: DataFrame, measures: Sequence[str], sigmas: float = 4.0
         raise ValueError("clipping at one deviation or less can remove every value")
     values = rows.select(*(F.col(name).cast("double") for name in measures))
     positive = values.unpivot([], list(measures), "measure", "value").where("value > 0")
-    counts = positive.groupBy("measure", "value").count().withColumn("log", F.log("value"))
-
-    progress = {name: _Clipping() for name in measures}
-    with cached(counts):
-        means = counts.groupBy("measure").agg(F.expr("sum(count * log) / sum(count)")).collect()
-        unfinished = {name: _Clipping(mean=mean) for name, mean in means}
-        progress.update(unfinished)
-        while unfinished:
-            unfinished = {
-                moments.measure: unfinished[moments.measure]
-                for moments in _moments(counts, unfinished)
-                if unfinished[moments.measure].advance(moments, sigmas)
-            }
+    counts = materialized(positive.groupBy("measure", "value").count(), "value-counts")
+    counts = counts.withColumn("log", F.log("value"))
+
+    means = counts.groupBy("measure").agg(F.expr("sum(count * log) / sum(count)")).collect()
+    unfinished = {name: _Clipping(mean=mean) for name, mean in means}
+    progress = {name: unfinished.get(name, _Clipping()) for name in measures}
+    while unfinished:
+        unfinished = {
+            moments.measure: unfinished[moments.measure]
+            for moments in _moments(counts, unfinished)
+            if unfinished[moments.measure].advance(moments, sigmas)
+        }
     outcomes = [(name, *clipping.outcome()) for name, clipping in progress.items()]
     return local_frame(rows.sparkSession, outcomes, LIMITS_SCHEMA)
 

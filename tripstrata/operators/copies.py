@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ MIN_CROWD = 5_000
 MIN_SHARES, MAX_SHARES = 32, 16_384
 BUCKETS_PER_SHARE = 16
 
+MAX_INT, MAX_LONG = 2**31 - 1, 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Identity:
@@ -74,24 +77,25 @@ def first_copies(rows: DataFrame, identity: Identity) -> DataFrame:
 def rank_copies(rows: DataFrame, identity: Identity, *, clustered: bool = False) -> DataFrame:
     """Add ``duplicate_rank``, which numbers the copies of every record from 1.
 
-    With ``clustered``, the shuffle is by ranges of the anchor. That costs one more scan, but a table
-    written from the result has few, large files that each cover a narrow range.
+    The rank is an int, or a bigint if there may be too many copies for that. With ``clustered``, the
+    shuffle is by ranges of the anchor. That costs one more scan, but a table written from the result
+    has few, large files that each cover a narrow range.
     """
-    calm, sliced = _split_off_crowds(rows, identity)
+    calm, sliced, most_copies = _split_off_crowds(rows, identity)
     calm = with_fingerprint(calm.repartitionByRange(identity.anchor) if clustered else calm, identity)
     ranked = calm.withColumn("duplicate_rank", _rank_within(identity.anchor, *FINGERPRINT))
     if sliced is not None:
         in_order = Window.partitionBy(*FINGERPRINT).orderBy("_age", "_block")
-        ahead = F.sum("count").over(in_order) - F.col("count")
-        rank = (F.col("duplicate_rank") + _rank_within(*_SLICE)).cast("int")
-        offset = _with_slice_value(sliced, ahead.alias("duplicate_rank"))
-        ranked = ranked.union(offset.withColumn("duplicate_rank", rank).select(ranked.columns))
+        ahead = (F.sum("count").over(in_order) - F.col("count")).alias("_ahead")
+        rank = (F.col("_ahead") + _rank_within(*_SLICE)).cast("long" if most_copies > MAX_INT else "int")
+        crowds = _with_slice_value(sliced, ahead).withColumn("duplicate_rank", rank)
+        ranked = ranked.union(crowds.select(ranked.columns))
     return ranked.drop(*FINGERPRINT)
 
 
 def count_copies(rows: DataFrame, identity: Identity) -> DataFrame:
     """Add ``copies``, the number of rows that hold the same record, this one included."""
-    calm, sliced = _split_off_crowds(rows, identity)
+    calm, sliced, _ = _split_off_crowds(rows, identity)
     group = Window.partitionBy(identity.anchor, *FINGERPRINT)
     counted = with_fingerprint(calm, identity).withColumn("copies", F.count("*").over(group))
     if sliced is not None:
@@ -105,24 +109,31 @@ def _rank_within(*key: str) -> Column:
     return F.row_number().over(Window.partitionBy(*key).orderBy(*order))
 
 
-def _split_off_crowds(rows: DataFrame, identity: Identity) -> tuple[DataFrame, DataFrame | None]:
-    """Return the rows that are safe in a plain window, and the others, if any, in slices."""
+class _Routes(NamedTuple):
+    """Rows that are safe in a plain window, the others in slices, and a bound on any group's size."""
+
+    calm: DataFrame
+    sliced: DataFrame | None
+    most_copies: int
+
+
+def _split_off_crowds(rows: DataFrame, identity: Identity) -> _Routes:
     shares = min(max(shuffle_partitions(rows.sparkSession), MIN_SHARES), MAX_SHARES)
     bucket = F.expr(f"pmod(xxhash64({identity.anchor}), {shares * BUCKETS_PER_SHARE})")
     census = dict(rows.groupBy(bucket).count().collect())
-    total = sum(census.values())
+    total, largest = sum(census.values()), max(census.values(), default=0)
     crowds = [number for number, size in census.items() if size > max(total / shares, MIN_CROWD)]
     if not crowds:
-        return rows, None
+        return _Routes(rows, None, largest)
 
     # Blocks of sqrt(total) positions keep both a slice and the list of slices near that size.
-    last = 2**63 - 1
     slices = {
-        "_age": F.expr(f"coalesce(-unix_micros(loaded_at), {last})"),
-        "_block": F.expr(f"coalesce(source_row_number DIV {math.isqrt(total)}, {last})"),
+        "_age": F.expr(f"coalesce(-unix_micros(loaded_at), {MAX_LONG})"),
+        "_block": F.expr(f"coalesce(source_row_number DIV {math.isqrt(total)}, {MAX_LONG})"),
     }
     crowded = bucket.isin(crowds)
-    return rows.where(~crowded), with_fingerprint(rows.where(crowded), identity).withColumns(slices)
+    sliced = with_fingerprint(rows.where(crowded), identity).withColumns(slices)
+    return _Routes(rows.where(~crowded), sliced, largest)
 
 
 def _with_slice_value(sliced: DataFrame, value: Column) -> DataFrame:

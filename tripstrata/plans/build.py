@@ -91,7 +91,7 @@ def build(
     """
     lookups = lookups or {}
     selected = {"trips_raw", *select_tables(select)}
-    if missing := selected & LOOKUP_SCHEMAS.keys() - lookups.keys():
+    if missing := selected & (LOOKUP_SCHEMAS.keys() - lookups.keys()):
         raise ValueError(f"this build needs the lookups {', '.join(sorted(missing))}")
     started_at = datetime.now(UTC)
 

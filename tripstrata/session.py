@@ -70,10 +70,24 @@ def run_together(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T
     return [future.result() for future in futures]
 
 
+@contextmanager
+def configured(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for one block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for one block. It keeps its lineage, so lost partitions are recomputed."""
-    frame.persist()
+    # Without this, a small cached frame would keep one partition per shuffle partition.
+    may_coalesce = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with configured(frame.sparkSession, may_coalesce, "true"):
+        frame.persist()
     try:
         yield frame
     finally:

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from tripstrata.functions.clock import hour_start
 from tripstrata.functions.measures import exact_sum
 from tripstrata.operators.merge import distinct_values, merge_rows
-from tripstrata.session import cached
-from tripstrata.streaming.runs import MONTH, drain, monthly_table, with_month
+from tripstrata.session import cached, configured
+from tripstrata.streaming.runs import MONTH, monthly_table, until_drained, with_month
 from tripstrata.streaming.validation import judge_by_file
 
 KEY = ("pickup_hour", "borough")
+# A query opens a state store per shuffle partition, and keeps the number it first started with.
+# Tasks send only their totals per key, so a few are enough at any scale.
+STATE_PARTITIONS = 8
 
 
 def track_hourly_demand(raw_rows: DataFrame, zone_lookup: DataFrame, folder: str) -> DataFrame:
@@ -37,5 +40,8 @@ def track_hourly_demand(raw_rows: DataFrame, zone_lookup: DataFrame, folder: str
             if months := distinct_values(changed, MONTH):
                 merge_rows(demand, KEY, months, delete=changed, insert=changed)
 
-    drain(dated, f"{folder}/checkpoint", upsert, mode="update")
+    writer = until_drained(dated, f"{folder}/checkpoint").outputMode("update").foreachBatch(upsert)
+    with configured(raw_rows.sparkSession, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+        query = writer.start()
+    query.awaitTermination()
     return demand.read().drop(MONTH)

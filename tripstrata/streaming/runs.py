@@ -32,11 +32,9 @@ def until_drained(stream: DataFrame, checkpoint: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
 
 
-def drain(
-    stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, int], None], mode: str = "append"
-) -> None:
+def drain(stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, int], None]) -> None:
     """Pass every pending batch and its id to ``store``, which must tolerate a replay of the last."""
-    until_drained(stream, checkpoint).outputMode(mode).foreachBatch(store).start().awaitTermination()
+    until_drained(stream, checkpoint).foreachBatch(store).start().awaitTermination()
 
 
 def with_month(rows: DataFrame, time: str) -> DataFrame:
