@@ -40,8 +40,8 @@ class Extract(Tables):
             return self.derive(name, self.for_storing(TABLES[name].parent))
         return self.read(name)
 
-    def judged_trips(self) -> DataFrame:
-        return silver.judge(bronze.with_plain_lineage(self.read("bronze_trips")))
+    def assessed_trips(self) -> DataFrame:
+        return silver.assess(bronze.with_plain_lineage(self.read("bronze_trips")))
 
     def leading_trips(self) -> DataFrame:
         return silver.leading_trips(self.read("bronze_trips"))

@@ -104,30 +104,30 @@ def validity_rules() -> Rules:
     }
 
 
-def judge(records: DataFrame) -> DataFrame:
+def assess(records: DataFrame) -> DataFrame:
     """Key and standardize raw trips that have a ``source_period``, and add ``rejection_reason``.
 
-    Each row is judged alone, so this also works on a stream.
+    Each row is assessed alone, so this also works on a stream.
     """
     reason = first_broken_rule(validity_rules())
     return standardize(records, trip_id()).withColumn("rejection_reason", reason)
 
 
 def audit_trips(bronze: DataFrame, *, clustered: bool = False) -> DataFrame:
-    """Every Bronze row, judged and ranked among its exact repeats.
+    """Every Bronze row, assessed and ranked among its exact repeats.
 
     Ranks span all files and include rejected rows, so a copy in the wrong month's file can outrank
     the sound one. Ranking comes first because raw values are narrower to shuffle. ``clustered``
     arranges the result by pickup time, for storing.
     """
-    judged = judge(rank_copies(with_plain_lineage(bronze), SAME_TRIP, clustered=clustered))
-    return judged.selectExpr("* EXCEPT (duplicate_rank)", "duplicate_rank")
+    assessed = assess(rank_copies(with_plain_lineage(bronze), SAME_TRIP, clustered=clustered))
+    return assessed.selectExpr("* EXCEPT (duplicate_rank)", "duplicate_rank")
 
 
 def leading_trips(bronze: DataFrame) -> DataFrame:
     """The audit rows of rank 1, found without numbering the other copies."""
     leaders = first_copies(with_plain_lineage(bronze), SAME_TRIP)
-    return judge(leaders).withColumn("duplicate_rank", F.lit(1))
+    return assess(leaders).withColumn("duplicate_rank", F.lit(1))
 
 
 def valid_trips(audit: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def load_summary(raw: DataFrame) -> DataFrame:
 
 
 def plan_loads(requests: DataFrame, raw: DataFrame, listing: DataFrame) -> DataFrame:
-    """Judge each request alone: would its month be refused, skipped, unpublished or loaded?"""
+    """Assess each request alone: would its month be refused, skipped, unpublished or loaded?"""
     well_formed = F.col("load_month").rlike(rf"\A{MONTH_PATTERN}\z")
     wanted = F.when(well_formed, F.format_string(FILE_NAME, "load_month"))
     name_length = len(FILE_NAME % "YYYY-MM")

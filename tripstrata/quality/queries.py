@@ -138,7 +138,7 @@ def check_relationship(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_business_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that would break the fact table's limits if Silver let them through."""
-    return verdicts.implausible_trips(open_tables(spark, folder).judged_trips())
+    return verdicts.implausible_trips(open_tables(spark, folder).assessed_trips())
 
 
 def orphan_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,7 +179,7 @@ def tail_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def clipped_outlier_limits(spark: SparkSession, folder: str) -> DataFrame:
     """Outlier limits as the data suggests them, to compare with the fixed validity limits."""
-    audit = open_tables(spark, folder).judged_trips()
+    audit = open_tables(spark, folder).assessed_trips()
     measures = audit.select(
         F.col("trip_distance_miles").alias("miles"),
         F.col("total_amount").alias("total"),
@@ -190,7 +190,7 @@ def clipped_outlier_limits(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that each validity rule catches in all, first and alone."""
-    return rules.rule_overlap(open_tables(spark, folder).judged_trips(), silver.validity_rules())
+    return rules.rule_overlap(open_tables(spark, folder).assessed_trips(), silver.validity_rules())
 
 
 def quality_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,7 +200,7 @@ def quality_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejection_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Each rule's rejected rows by payment type."""
-    return verdicts.rejection_breakdown(open_tables(spark, folder).judged_trips())
+    return verdicts.rejection_breakdown(open_tables(spark, folder).assessed_trips())
 
 
 def anomaly_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,7 +221,7 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_reversals(spark: SparkSession, folder: str) -> DataFrame:
     """How many of the rows with a negative total mirror a positive trip."""
-    return reversals.match_reversals(open_tables(spark, folder).judged_trips())
+    return reversals.match_reversals(open_tables(spark, folder).assessed_trips())
 
 
 def net_revenue_after_reversals(spark: SparkSession, folder: str) -> DataFrame:

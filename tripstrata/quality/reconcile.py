@@ -68,7 +68,7 @@ def layer_counts(tables: Tables) -> DataFrame:
     counts = {
         "trips_raw": count_and_distinct(tables.read("trips_raw"), distinct_files="source_file"),
         "bronze_trips": count_and_distinct(tables.read("bronze_trips"), distinct_files="_source_file"),
-        "silver_audit": count_and_distinct(tables.judged_trips(), **both),
+        "silver_audit": count_and_distinct(tables.assessed_trips(), **both),
         "silver_trips": count_and_distinct(tables.read("silver_trips"), **both),
         "fact_trips": count_and_distinct(tables.read("fact_trips"), distinct_trips="trip_key"),
     }

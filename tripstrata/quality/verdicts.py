@@ -9,7 +9,7 @@ from tripstrata import dictionary as d
 from tripstrata.functions.clock import duration_minutes, month_start
 from tripstrata.functions.measures import percent
 from tripstrata.layers.bronze import with_plain_lineage
-from tripstrata.layers.silver import CHARGE_COLUMNS, SAME_TRIP, judge, verdict
+from tripstrata.layers.silver import CHARGE_COLUMNS, SAME_TRIP, assess, verdict
 from tripstrata.operators.copies import count_copies, precedence
 from tripstrata.quality.suite import IMPLAUSIBLE_TRIP
 from tripstrata.schemas import ROW_ID
@@ -65,9 +65,9 @@ def duplicate_groups(bronze: DataFrame) -> DataFrame:
     """One row per group of exact repeats, named after its first-ranked copy.
 
     ``is_lost`` marks a sound trip that is missing from Silver because a rejected copy outranks it.
-    Only rows that have a copy are keyed and judged.
+    Only rows that have a copy are keyed and assessed.
     """
-    repeats = judge(count_copies(with_plain_lineage(bronze), SAME_TRIP).where("copies > 1"))
+    repeats = assess(count_copies(with_plain_lineage(bronze), SAME_TRIP).where("copies > 1"))
     groups = repeats.groupBy("trip_id").agg(
         F.max_by(F.struct(*ROW_ID, "rejection_reason"), precedence()).alias("first"),
         F.count("*").alias("copies"),

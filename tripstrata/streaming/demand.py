@@ -10,7 +10,7 @@ from tripstrata.functions.measures import exact_sum
 from tripstrata.operators.merge import distinct_values, merge_rows
 from tripstrata.session import cached, configured
 from tripstrata.streaming.runs import MONTH, monthly_table, until_drained, with_month
-from tripstrata.streaming.validation import judge_by_file
+from tripstrata.streaming.validation import assess_by_file
 
 KEY = ("pickup_hour", "borough")
 # A query opens a state store per shuffle partition, and keeps the number it first started with.
@@ -26,7 +26,7 @@ def track_hourly_demand(raw_rows: DataFrame, zone_lookup: DataFrame, folder: str
     """
     boroughs = zone_lookup.selectExpr("locationid AS pickup_location_id", "borough")
     totals = (
-        judge_by_file(raw_rows)
+        assess_by_file(raw_rows)
         .where("rejection_reason IS NULL AND pickup_datetime IS NOT NULL")
         .join(boroughs, "pickup_location_id", "left")
         .groupBy(hour_start("pickup_datetime").alias("pickup_hour"), "borough")

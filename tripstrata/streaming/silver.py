@@ -12,7 +12,7 @@ from tripstrata.schemas import LINEAGE_COLUMNS
 from tripstrata.session import cached
 from tripstrata.sources.table import Table
 from tripstrata.streaming.runs import MONTH, drain, monthly_table, with_month
-from tripstrata.streaming.validation import judge_by_file
+from tripstrata.streaming.validation import assess_by_file
 
 LEADER_COLUMNS = (MONTH, "trip_id", *LINEAGE_COLUMNS)
 
@@ -24,9 +24,9 @@ def maintain_silver(raw_rows: DataFrame, folder: str) -> DataFrame:
     that has led its trip, rejected ones too, since they keep a sound but lower copy out.
     """
     dated = with_month(raw_rows, SAME_TRIP.anchor)
-    judged = judge_by_file(dated)
-    silver = monthly_table(_sound(judged), f"{folder}/silver_trips")
-    leaders = monthly_table(judged.select(*LEADER_COLUMNS), f"{folder}/leaders")
+    assessed = assess_by_file(dated)
+    silver = monthly_table(_sound(assessed), f"{folder}/silver_trips")
+    leaders = monthly_table(assessed.select(*LEADER_COLUMNS), f"{folder}/leaders")
     drain(dated, f"{folder}/checkpoint", lambda batch, _: _apply(silver, leaders, batch))
     return silver.read().drop(MONTH)
 
@@ -34,7 +34,7 @@ def maintain_silver(raw_rows: DataFrame, folder: str) -> DataFrame:
 def _apply(silver: Table, leaders: Table, batch: DataFrame) -> None:
     """Silver is written first: until the leaders follow, a replay finds the same winners again."""
     months = distinct_values(batch, MONTH)
-    challengers = judge_by_file(first_copies(batch, SAME_TRIP)).alias("new")
+    challengers = assess_by_file(first_copies(batch, SAME_TRIP)).alias("new")
     holds_its_lead = F.expr("new.trip_id = old.trip_id") & (precedence("old.") >= precedence("new."))
     winners = challengers.join(leaders.read(months).alias("old"), holds_its_lead, "left_anti")
     with cached(winners):
@@ -42,5 +42,5 @@ def _apply(silver: Table, leaders: Table, batch: DataFrame) -> None:
         leaders.append(winners.select(*LEADER_COLUMNS).hint("rebalance", MONTH))
 
 
-def _sound(judged: DataFrame) -> DataFrame:
-    return judged.where("rejection_reason IS NULL").drop("rejection_reason", "source_row_number")
+def _sound(assessed: DataFrame) -> DataFrame:
+    return assessed.where("rejection_reason IS NULL").drop("rejection_reason", "source_row_number")

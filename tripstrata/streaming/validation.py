@@ -7,18 +7,18 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 
 from tripstrata.functions.paths import period_of_path
-from tripstrata.layers.silver import judge
+from tripstrata.layers.silver import assess
 from tripstrata.operators.reshape import stack_labelled
 from tripstrata.streaming.runs import until_drained
 
 DESTINATIONS = {"accepted": "rejection_reason IS NULL", "quarantine": "rejection_reason IS NOT NULL"}
 
 
-def judge_by_file(records: DataFrame, file_column: str = "source_file") -> DataFrame:
-    """Standardize and judge raw records against the month in the name of their file."""
+def assess_by_file(records: DataFrame, file_column: str = "source_file") -> DataFrame:
+    """Standardize and assess raw records against the month in the name of their file."""
     columns = records.columns
     columns.insert(columns.index(file_column) + 1, period_of_path(file_column).alias("source_period"))
-    return judge(records.select(columns))
+    return assess(records.select(columns))
 
 
 def validate_and_quarantine(
@@ -26,20 +26,20 @@ def validate_and_quarantine(
 ) -> DataFrame:
     """Append sound records to ``<folder>/accepted`` and the others to ``<folder>/quarantine``.
 
-    Records are judged one by one, without a shuffle, so repeats stay. Both tables are file sinks,
+    Records are assessed one by one, without a shuffle, so repeats stay. Both tables are file sinks,
     which Spark writes exactly once. Returns all their rows, each with its ``destination``.
     """
-    judged = judge_by_file(records, file_column).drop("trip_id")
+    assessed = assess_by_file(records, file_column).drop("trip_id")
     with ExitStack() as running:
         queries = []
         for name, condition in DESTINATIONS.items():
-            writer = until_drained(judged.where(condition), f"{folder}/checkpoints/{name}")
+            writer = until_drained(assessed.where(condition), f"{folder}/checkpoints/{name}")
             queries.append(writer.start(f"{folder}/{name}", format="parquet"))
             running.callback(queries[-1].stop)
         for query in queries:
             query.awaitTermination()
     stored = {
-        name: records.sparkSession.read.schema(judged.schema).parquet(f"{folder}/{name}")
+        name: records.sparkSession.read.schema(assessed.schema).parquet(f"{folder}/{name}")
         for name in DESTINATIONS
     }
     return stack_labelled("destination", stored)

@@ -62,7 +62,7 @@ class Tables:
         """The rows of a table."""
         raise NotImplementedError
 
-    def judged_trips(self) -> DataFrame:
+    def assessed_trips(self) -> DataFrame:
         """The audit for readers that need no ``duplicate_rank``."""
         return self.read("silver_audit").drop("duplicate_rank")
 
