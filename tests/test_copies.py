@@ -44,9 +44,21 @@ def rows_of(frame) -> Counter:
     return Counter(tuple(row.values()) for row in frame.toArrow().to_pylist())
 
 
-@pytest.fixture(scope="module", params=["calm", "crowded"])
+# The lineage of a crowd: as usual, and in two ways that defeat slicing by load and position.
+LINEAGES = {
+    "usual": lambda file, position, load: (file, position, load),
+    "one row repeated": lambda file, position, load: ("a", 1, LOAD_TIME),
+    "scattered": lambda file, position, load: (file, position * 10**9 + ord(file) * 10**4, load),
+}
+
+
+def crowded_rows(lineage: str) -> list[tuple]:
+    return [(*row[:2], *LINEAGES[lineage](*row[2:])) for row in make_rows(4 * MIN_CROWD, 2 / 3)]
+
+
+@pytest.fixture(scope="module", params=["calm", *LINEAGES])
 def rows(request) -> list[tuple]:
-    return make_rows(500, 0.1) if request.param == "calm" else make_rows(4 * MIN_CROWD, 2 / 3)
+    return make_rows(500, 0.1) if request.param == "calm" else crowded_rows(request.param)
 
 
 def largest_share(frame, hot: str) -> float:
@@ -76,7 +88,7 @@ def test_every_row_learns_the_size_of_its_group(spark, rows):
 
 def test_ranks_widen_when_a_crowd_outgrows_an_int(spark, monkeypatch):
     monkeypatch.setattr("tripstrata.operators.copies.MAX_INT", MIN_CROWD)
-    ranked = rank_copies(local_frame(spark, make_rows(4 * MIN_CROWD, 2 / 3), SCHEMA), SAME)
+    ranked = rank_copies(local_frame(spark, crowded_rows("usual"), SCHEMA), SAME)
     assert dict(ranked.dtypes)["duplicate_rank"] == "bigint"
 
 
@@ -96,8 +108,16 @@ def test_first_copies_drops_repeats_before_the_shuffle(spark):
 
 @pytest.mark.parametrize("operator", [rank_copies, count_copies])
 def test_a_crowd_is_spread_over_the_tasks(spark, operator):
-    crowded = local_frame(spark, make_rows(4 * MIN_CROWD, 2 / 3), SCHEMA)
-    assert largest_share(operator(crowded, SAME), "note = 'stuck'") < 0.25
+    crowded = operator(local_frame(spark, crowded_rows("usual"), SCHEMA), SAME)
+    assert largest_share(crowded, "note = 'stuck'") < 0.25
+    assert not crowded.inputFiles(), "nothing had to be written out"
+
+
+@pytest.mark.parametrize("lineage", ["one row repeated", "scattered"])
+def test_a_crowd_with_unhelpful_lineage_is_spread_by_sorting(spark, lineage):
+    crowded = rank_copies(local_frame(spark, crowded_rows(lineage), SCHEMA).repartition(16), SAME)
+    assert largest_share(crowded, "note = 'stuck'") < 0.4
+    assert crowded.inputFiles()
 
 
 def test_a_salted_lookup_equals_a_join_and_spreads_a_hot_key(spark):

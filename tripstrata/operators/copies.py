@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.keys import fingerprint
 from tripstrata.operators.salting import spread
-from tripstrata.session import shuffle_partitions
+from tripstrata.session import materialized, shuffle_partitions
 
 FINGERPRINT = ("fingerprint_1", "fingerprint_2")
 _SLICE = (*FINGERPRINT, "_age", "_block")
@@ -104,9 +104,12 @@ def count_copies(rows: DataFrame, identity: Identity) -> DataFrame:
     return counted.drop(*FINGERPRINT)
 
 
+def _rank_order() -> list[Column]:
+    return [F.desc("loaded_at"), F.asc_nulls_last("source_row_number"), F.desc("source_file")]
+
+
 def _rank_within(*key: str) -> Column:
-    order = (F.desc("loaded_at"), F.asc_nulls_last("source_row_number"), F.desc("source_file"))
-    return F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return F.row_number().over(Window.partitionBy(*key).orderBy(_rank_order()))
 
 
 class _Routes(NamedTuple):
@@ -122,18 +125,40 @@ def _split_off_crowds(rows: DataFrame, identity: Identity) -> _Routes:
     bucket = F.expr(f"pmod(xxhash64({identity.anchor}), {shares * BUCKETS_PER_SHARE})")
     census = dict(rows.groupBy(bucket).count().collect())
     total, largest = sum(census.values()), max(census.values(), default=0)
-    crowds = [number for number, size in census.items() if size > max(total / shares, MIN_CROWD)]
-    if not crowds:
+    task_limit = max(total // shares, MIN_CROWD)
+    if largest <= task_limit:
         return _Routes(rows, None, largest)
 
-    # Blocks of sqrt(total) positions keep both a slice and the list of slices near that size.
+    is_crowded = bucket.isin([number for number, size in census.items() if size > task_limit])
+    crowds = with_fingerprint(rows.where(is_crowded), identity)
+    sliced = _slice_by_lineage(crowds, total)
+    sizes = sliced.groupBy("_age", "_block").count()
+    most_rows, slices = sizes.agg(F.max("count"), F.count("*")).first()
+    if max(most_rows, slices) > task_limit:
+        sliced = _slice_by_sorting(crowds)
+    return _Routes(rows.where(~is_crowded), sliced, largest)
+
+
+def _slice_by_lineage(crowds: DataFrame, total: int) -> DataFrame:
+    """A slice per load and block of sqrt(total) positions, so slices are neither large nor many."""
     slices = {
         "_age": F.expr(f"coalesce(-unix_micros(loaded_at), {MAX_LONG})"),
         "_block": F.expr(f"coalesce(source_row_number DIV {math.isqrt(total)}, {MAX_LONG})"),
     }
-    crowded = bucket.isin(crowds)
-    sliced = with_fingerprint(rows.where(crowded), identity).withColumns(slices)
-    return _Routes(rows.where(~crowded), sliced, largest)
+    return crowds.withColumns(slices)
+
+
+def _slice_by_sorting(crowds: DataFrame) -> DataFrame:
+    """Even slices whatever the lineage is like, as when one stored row was written over and over.
+
+    Rows that tie are told apart by their input split. Spark may draw other range boundaries each
+    time it runs the plan, so the slices are written out before they are counted and ranked.
+    """
+    ranges = crowds.withColumn("_split", F.spark_partition_id()).repartitionByRange(
+        4 * shuffle_partitions(crowds.sparkSession), *FINGERPRINT, *_rank_order(), "_split"
+    )
+    sliced = ranges.withColumns({"_age": F.lit(0), "_block": F.spark_partition_id()})
+    return materialized(sliced.drop("_split"), "crowds")
 
 
 def _with_slice_value(sliced: DataFrame, value: Column) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.functions.clock import date_key
 from tripstrata.functions.measures import exact_sum
 from tripstrata.layers import bronze, gold, silver
 from tripstrata.operators.merge import distinct_values, is_one_of, merge_rows
@@ -24,10 +25,10 @@ def merge_fact(fact: Table, raw: DataFrame, touched: DataFrame | None = None) ->
     """
     stored = fact.read()
     if touched is not None:
-        raw_day = F.expr("unix_date(date(tpep_pickup_datetime))")
+        raw_day = date_key("tpep_pickup_datetime")
         days = distinct_values(touched, raw_day)
         raw = raw.where(is_one_of(raw_day, days))
-        stored = stored.where(is_one_of(F.expr("unix_date(date(pickup_datetime))"), days))
+        stored = stored.where(is_one_of(F.col("pickup_date_key"), days))
     wanted = gold.fact_trips(silver.valid_trips(silver.leading_trips(bronze.to_bronze(raw))))
 
     with cached(_differences(stored, wanted)) as changes:
