@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripstrata.functions.predicates import listed
+
 # A month inside a path.
 PERIOD_PATTERN = "[0-9]{4}-[0-9]{2}"
 
@@ -28,17 +31,18 @@ def month_text_of_path(path: str) -> Column:
 
 def ends_with_any(path: str, names: Collection[str]) -> Column:
     """Whether the path ends with one of ``names``. On a partition column this prunes folders."""
-    found = F.lit(False)
-    for ending in _endings(path, names):
-        found |= ending.isin(*names)
-    return found
+    return F.expr(" OR ".join(_ending_tests(path, names).values()) or "false")
 
 
 def matching_names(path: str, names: Collection[str]) -> Column:
     """The array of those ``names`` that the path ends with; it turns that match into an equality."""
-    endings = F.array(*_endings(path, names)).cast("array<string>")
-    return F.array_distinct(F.filter(endings, lambda ending: ending.isin(*names)))
+    none = "CAST(array() AS array<string>)"
+    matches = [f"if({test}, array({end}), {none})" for end, test in _ending_tests(path, names).items()]
+    return F.expr(" || ".join(matches) or none)
 
 
-def _endings(path: str, names: Collection[str]) -> list[Column]:
-    return [F.expr(f"right({path}, {size})") for size in sorted({len(name) for name in names})]
+def _ending_tests(path: str, names: Collection[str]) -> dict[str, str]:
+    """For each length of name, the path's ending of that length and whether it is such a name."""
+    by_length = groupby(sorted(names, key=len), len)
+    endings = {f"right({path}, {length})": list(group) for length, group in by_length}
+    return {ending: listed(ending, group) for ending, group in endings.items()}

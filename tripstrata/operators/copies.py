@@ -149,10 +149,11 @@ def _slice_by_lineage(crowds: DataFrame, total: int) -> DataFrame:
 
 
 def _slice_by_sorting(crowds: DataFrame) -> DataFrame:
-    """Even slices whatever the lineage is like, as when one stored row was written over and over.
+    """Slices for any lineage, as when one stored row was written over and over.
 
-    Rows that tie are told apart by their input split. Spark may draw other range boundaries each
-    time it runs the plan, so the slices are written out before they are counted and ranked.
+    Rows that tie are told apart by their input split. Unlike a row id, that is the same when a task
+    is retried, and it keeps a slice within what one scan task handles. Spark may draw other range
+    boundaries each time it runs the plan, so the slices are written out before they are used twice.
     """
     ranges = crowds.withColumn("_split", F.spark_partition_id()).repartitionByRange(
         4 * shuffle_partitions(crowds.sparkSession), *FINGERPRINT, *_rank_order(), "_split"

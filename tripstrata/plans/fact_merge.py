@@ -1,4 +1,8 @@
-"""Merging a change of RAW into the stored fact table, as a cheaper way than rebuilding it."""
+"""Merging a change of RAW into the stored fact table, as a cheaper way than rebuilding it.
+
+A merge passes no gates and leaves Bronze and Silver alone, so the layers reconcile again only after
+the next build.
+"""
 
 from __future__ import annotations
 

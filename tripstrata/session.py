@@ -73,12 +73,15 @@ def run_together(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T
 @contextmanager
 def configured(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a session setting for one block."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 @contextmanager
