@@ -1,5 +1,5 @@
 """Business reports over the star schema.
 
 A report aggregates the fact table by its foreign keys first and joins the dimensions to those few
-groups afterwards. No trip passes through a join, and a hot zone is one row by the time it does.
+groups afterwards, so a hot zone is a handful of rows by then. Only the wide table joins every trip.
 """
