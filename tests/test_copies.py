@@ -86,6 +86,14 @@ def test_every_row_learns_the_size_of_its_group(spark, rows):
     assert rows_of(count_copies(local_frame(spark, rows, SCHEMA), SAME)) == expected
 
 
+def test_ranks_are_the_same_after_shuffle_output_is_lost(spark, rows):
+    ranked = rank_copies(local_frame(spark, rows, SCHEMA), SAME, clustered=True)
+    first = Counter(ranked.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert Counter(ranked.collect()) == first
+
+
 def test_ranks_widen_when_a_crowd_outgrows_an_int(spark, monkeypatch):
     monkeypatch.setattr("tripstrata.operators.copies.MAX_INT", MIN_CROWD)
     ranked = rank_copies(local_frame(spark, crowded_rows("usual"), SCHEMA), SAME)
