@@ -108,7 +108,7 @@ class Page:
         self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
-        """End the innermost open ``tag`` and all that is open inside it. A stray end tag does nothing."""
+        """End the innermost open ``tag`` and all inside it. A stray end tag does nothing."""
         closed = None
         while closed != tag and self._open_tags[tag]:
             closed = self.elements[self._open.pop()].tag

@@ -95,8 +95,8 @@ def _findings(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrap) ->
     added = added.groupBy("key").agg(F.collect_list(span(kind, F.struct("start", "end"))).alias("added"))
     by_rule = scanned.where(F.size("rule_spans") > 0).select("key", "rule_spans")
     both = F.concat(*(F.coalesce(name, F.array()) for name in ("rule_spans", "added")))
-    findings = by_rule.join(added, "key", "full")
-    return materialized(findings.select("key", "rule_spans", in_text_order(both).alias("spans")), "spans")
+    findings = by_rule.join(added, "key", "full").withColumn("spans", in_text_order(both))
+    return materialized(findings.drop("added"), "spans")
 
 
 def bootstrap(graph: DataFrame, seeds: DataFrame, settings: Bootstrap) -> DataFrame:
@@ -176,7 +176,7 @@ def _pattern_graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) ->
     edges = materialized(fills.groupBy("pattern", "value").count(), "pattern-edges")
     patterns = edges.groupBy("pattern").agg(F.count("*").alias("values"), F.sum("count").alias("fills"))
     best_confidence = F.col("values") / (F.col("values") + 1)
-    hopeful = materialized(patterns.where(best_confidence >= settings.min_confidence), "hopeful-patterns")
+    hopeful = materialized(patterns.where(best_confidence >= settings.min_confidence), "patterns")
 
     def words_and_pairs(words: Column) -> Column:
         pairs = F.transform(words, lambda word, i: F.when(i > 0, F.xxhash64(words[i - 1], word)))

@@ -59,10 +59,10 @@ class HashedNgrams:
 class Ftrl:
     """The update rule. Its state has two rows: adjusted gradient sums and squared gradient sums."""
 
-    alpha: float = 2.0
-    beta: float = 0.1
-    l1: float = 0.05
-    l2: float = 0.01
+    alpha: float = 10.0
+    beta: float = 1.0
+    l1: float = 0.1
+    l2: float = 0.001
 
     def weights(self, state: np.ndarray) -> np.ndarray:
         """The weights that minimise all past losses plus the regulariser."""

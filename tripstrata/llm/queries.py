@@ -42,7 +42,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in 16 shards of equal row counts, clustered by source, language and size."""
+    """Every document's place in 16 shards of equal row counts, by source, language and size."""
     content = F.coalesce("text", F.lit("")).cast("binary")
     metadata = read_table(spark, folder, "documents").select(
         "doc_id",
@@ -51,9 +51,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         (F.octet_length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
     )
-    placed = hilbert_shards(
-        materialized(metadata, "metadata"), ["source", "lang", "size"], tie_break=["text_crc32", "doc_id"]
-    )
+    stored = materialized(metadata, "metadata")
+    placed = hilbert_shards(stored, ["source", "lang", "size"], tie_break=["text_crc32", "doc_id"])
     return placed.select(
         "doc_id",
         "size",

@@ -75,7 +75,8 @@ def extract_main_text(
 
     def pruned(host: str | None, html: str | None, nodes: Mapping[int, tuple]) -> str:
         page = Page(html)
-        return main_text(page, [Importance(*nodes.get(key, ())) for key in node_keys(page, host)], pruning)
+        importance = [Importance(*nodes.get(key, ())) for key in node_keys(page, host)]
+        return main_text(page, importance, pruning)
 
     if tree.count() <= broadcast_nodes:
         shared = pages.sparkSession.sparkContext.broadcast({row[0]: row[1:] for row in tree.collect()})

@@ -44,7 +44,7 @@ from tripstrata.session import cached, materialized, run_together
 # Stems of these lengths let the forms of a word share their evidence, in any language.
 _STEM_LETTERS = (4, 5, 6, 7)
 # In longer texts a match counts less, because stray matches grow with the length.
-_USUAL_WORDS = 300
+_USUAL_WORDS = 100
 # A sentence, or up to 50 words of one that runs on.
 _SENTENCE = r"(?:[^\s.!?]++[^\S\n]*+){1,50}"
 _SPARSE_ROW = "array<struct<column: long, value: double>>"
@@ -70,7 +70,7 @@ def fit_toxicity(
     pairing: float = 1.0,
     max_examples: int = 20_000,
     max_features: int = 2_000,
-    l1: float = 0.2,
+    l1: float = 0.01,
 ) -> ToxicityModel:
     """Train on the whole texts of at most ``max_examples`` documents that ``labels`` marks 0 or 1.
 
