@@ -178,11 +178,11 @@ def _pattern_graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) ->
     best_confidence = F.col("values") / (F.col("values") + 1)
     hopeful = materialized(patterns.where(best_confidence >= settings.min_confidence), "patterns")
 
-    def words_and_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, i: F.when(i > 0, F.xxhash64(words[i - 1], word)))
-        return F.concat(F.transform(words, lambda word: F.xxhash64(word)), pairs)
-
-    phrases = docs.select(F.explode(bind(words_of(F.col("text")), words_and_pairs)).alias("phrase"))
+    words = docs.select(words_of(F.col("text")).alias("word"))
+    following = F.slice("word", 2, F.size("word")).alias("next")
+    pairs = words.select(F.inline(F.arrays_zip("word", following)))
+    word_and_pair = F.xxhash64("word"), F.when(F.col("next").isNotNull(), F.xxhash64("word", "next"))
+    phrases = pairs.select(F.stack(F.lit(2), *word_and_pair).alias("phrase"))
     wanted = broadcast_if_small(hopeful.select("pattern.phrase"), BROADCAST_ROWS)
     uses = phrases.join(wanted, "phrase", "left_semi").groupBy("phrase").agg(F.count("*").alias("uses"))
     counted = hopeful.join(uses, F.col("pattern.phrase") == F.col("phrase"))
