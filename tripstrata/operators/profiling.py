@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.predicates import Domain, listed
 from tripstrata.operators.reshape import side_by_side, tally
-from tripstrata.session import shuffle_partitions
 
-# A percentile is off by at most one part in this many of the rows.
-TAIL_ACCURACY = 10_000
+# A KLL sketch of this size misplaces a percentile by less than one part in 20,000 of the rows.
+TAIL_SKETCH_SIZE = 65_535
 # 2**14 registers give a distinct count a standard error of 0.8 percent.
 SKETCH_BITS = 14
-# Every task sends its sketches to be merged, so there are no more than this, or one per core.
-SKETCH_TASKS = 4_096
+# Sketches are merged in two levels: first those of this many scan tasks, then the results.
+SKETCH_FAN_IN = 1_024
 
 
 def null_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -54,15 +53,18 @@ def cardinality_profile(rows: DataFrame, by: str, columns: Sequence[str]) -> Dat
     Tasks exchange HyperLogLog sketches of fixed size rather than the values.
     """
 
-    def estimate(column: str) -> str:
-        hashed = f"if({column} IS NULL, NULL, xxhash64({column}))"
-        return f"hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_BITS}))"
+    def summary(column: str) -> str:
+        sketch = f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {SKETCH_BITS})"
+        return f"struct(count({column}) AS filled, {sketch} AS sketch) AS {column}"
 
     lines = {
-        column: {"filled_rows": f"count({column})", "approx_distinct": estimate(column)}
+        column: {
+            "filled_rows": f"sum({column}.filled)",
+            "approx_distinct": f"hll_sketch_estimate(hll_union_agg({column}.sketch))",
+        }
         for column in columns
     }
-    return tally(_in_few_tasks(rows), "column_name", lines, by=[by])
+    return tally(_per_lane(rows, map(summary, columns), by), "column_name", lines, by=[by])
 
 
 def tail_profile(rows: DataFrame, percentiles: Mapping[str, float]) -> DataFrame:
@@ -70,13 +72,17 @@ def tail_profile(rows: DataFrame, percentiles: Mapping[str, float]) -> DataFrame
 
     ``{"total": 0.999}`` gives the columns ``total_p999`` and ``total_max``.
     """
-    aggregates = []
+    summaries, results = [], []
     for column, share in percentiles.items():
         value = f"if(isnan({column}), NULL, {column})"
-        percentile = f"double(percentile_approx({value}, {share}, {TAIL_ACCURACY}))"
+        sketch = f"kll_sketch_agg_double(double({value}), {TAIL_SKETCH_SIZE})"
+        summaries.append(f"struct(max({value}) AS greatest, {sketch} AS sketch) AS {column}")
+        merged = f"kll_merge_agg_double({column}.sketch, {TAIL_SKETCH_SIZE})"
+        greatest = f"max({column}.greatest)"
+        percentile = f"if({greatest} IS NULL, NULL, kll_sketch_get_quantile_double({merged}, {share}))"
         digits = f"{100 * share:g}".replace(".", "")
-        aggregates += [f"{percentile} AS {column}_p{digits}", f"max({value}) AS {column}_max"]
-    return _in_few_tasks(rows).selectExpr(*aggregates)
+        results += [f"{percentile} AS {column}_p{digits}", f"{greatest} AS {column}_max"]
+    return _per_lane(rows, summaries).selectExpr(*results)
 
 
 def count_and_distinct(rows: DataFrame, **distinct: str) -> DataFrame:
@@ -92,8 +98,7 @@ def count_and_distinct(rows: DataFrame, **distinct: str) -> DataFrame:
     return side_by_side(*(counts(name, column) for name, column in distinct.items()))
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Merge input splits without a shuffle, so that the sketches do not multiply with the data."""
-    spark = rows.sparkSession
-    tasks = min(shuffle_partitions(spark), SKETCH_TASKS)
-    return rows.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+def _per_lane(rows: DataFrame, aggregates: Iterable[str], *by: str) -> DataFrame:
+    """Aggregate within lanes of scan tasks, so that no single task has to merge every sketch."""
+    laned = rows.withColumn("_lane", F.expr(f"spark_partition_id() DIV {SKETCH_FAN_IN}"))
+    return laned.groupBy("_lane", *by).agg(*map(F.expr, aggregates))
