@@ -1,7 +1,8 @@
 """Data checks, declared as values and run together in one Spark action.
 
 However many checks a table has, it is scanned once for all row conditions, once for all foreign
-keys and once per unique column, each time reading only the columns concerned.
+keys and once per unique column, each time reading only the columns concerned. A unique column is
+compared by its hashes, and only the values whose hashes repeat are then compared exactly.
 """
 
 from __future__ import annotations
@@ -12,11 +13,13 @@ from functools import cache
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripstrata.functions.predicates import Domain, listed
 from tripstrata.operators.reshape import stack
 from tripstrata.operators.star import unmatched_keys
-from tripstrata.operators.violations import offences, repeated_keys
+from tripstrata.operators.violations import offences, repeated_hashes, repeated_keys
+from tripstrata.session import materialized
 from tripstrata.sources.literals import local_frame
 
 WHOLE_ROW = "*"
@@ -117,6 +120,9 @@ def run_checks(read: TableReader, checks: Sequence[Check]) -> list[CheckResult]:
         for frame in _findings(read, table, [check for check in checks if check.table == table])
     )
     counts = dict(findings.groupBy("check_name").sum("violations").collect())
+    for check in checks:
+        if isinstance(check, Unique) and str(check) in counts:
+            counts[str(check)] = _count_repeats(read(check.table), check.column)
     return [CheckResult(check, counts.get(str(check), 0)) for check in checks]
 
 
@@ -129,6 +135,13 @@ def results_frame(spark: SparkSession, results: Sequence[CheckResult]) -> DataFr
     )
 
 
+def _count_repeats(rows: DataFrame, column: str) -> int:
+    """The suspect hashes are stored first, so that Spark knows if they are few enough to broadcast."""
+    suspects = materialized(repeated_hashes(rows, column), "repeated-hashes")
+    values = rows.join(suspects, F.xxhash64(rows[column]) == suspects["hash"], "left_semi")
+    return repeated_keys(values, [column]).count()
+
+
 def _findings(read: TableReader, table: str, checks: Sequence[Check]) -> Iterator[DataFrame]:
     """Frames of (check_name, violations) that add up to the violations of one table's checks."""
 
@@ -151,7 +164,7 @@ def _findings(read: TableReader, table: str, checks: Sequence[Check]) -> Iterato
         yield finding(unmatched, f"map({names})[column_name]", "row_count")
 
     for name, check in of_kind(Unique).items():
-        yield finding(repeated_keys(read(table), [check.column]), f"'{name}'")
+        yield finding(repeated_hashes(read(table), check.column), f"'{name}'")
 
     for name, check in of_kind(Reconcile).items():
         yield finding(check.mismatches(read), f"'{name}'")

@@ -44,6 +44,15 @@ def unlisted_values(rows: DataFrame, domains: Mapping[str, Domain]) -> DataFrame
     return found.groupBy("label", "value").count().toDF("column_name", "bad_value", "row_count")
 
 
+def repeated_hashes(rows: DataFrame, column: str) -> DataFrame:
+    """The 8-byte hashes that several non-null values share. Without any, the column is unique.
+
+    For a long text key, this shuffles a fraction of what ``repeated_keys`` does.
+    """
+    hashes = rows.where(f"{column} IS NOT NULL").select(F.xxhash64(column).alias("hash"))
+    return repeated_keys(hashes, ["hash"]).select("hash")
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key that occurs more than once, with its ``occurrences``. A key with a null passes."""
     complete = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in key))
