@@ -94,10 +94,28 @@ def test_ranks_are_the_same_after_shuffle_output_is_lost(spark, rows):
     assert Counter(ranked.collect()) == first
 
 
-def test_ranks_widen_when_a_crowd_outgrows_an_int(spark, monkeypatch):
-    monkeypatch.setattr("tripstrata.operators.copies.MAX_INT", MIN_CROWD)
-    ranked = rank_copies(local_frame(spark, crowded_rows("usual"), SCHEMA), SAME)
-    assert dict(ranked.dtypes)["duplicate_rank"] == "bigint"
+def test_ranks_stay_ints_when_all_rows_share_their_anchor(spark):
+    rows = [(None, str(n), "a", n, LOAD_TIME) for n in range(2 * MIN_CROWD)]
+    ranked = rank_copies(local_frame(spark, rows, SCHEMA), SAME)
+    assert dict(ranked.dtypes)["duplicate_rank"] == "int"
+    assert rows_of(ranked.select("duplicate_rank")) == {(1,): len(rows)}
+
+
+def test_clustering_takes_one_shuffle_and_gives_even_ranges(spark):
+    rows = spark.range(200_000).selectExpr(
+        "(id DIV 2) * (id DIV 2) AS moment",
+        "'' AS note",
+        "'a' AS source_file",
+        "id AS source_row_number",
+        "now() AS loaded_at",
+    )
+    ranked = rank_copies(rows, SAME, clustered=True)
+    assert plan_of(ranked).count("Exchange") == 1 and "rangepartitioning" not in plan_of(ranked)
+    placed = ranked.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert (placed.duplicate_rank == placed.source_row_number % 2 + 1).all()
+    ranges = placed.groupby("task").moment.agg(["min", "max", "size"])
+    assert len(ranges) == 8 and ranges["size"].max() < 1.4 * ranges["size"].mean()
+    assert (ranges["max"].to_numpy()[:-1] < ranges["min"].to_numpy()[1:]).all()
 
 
 def test_no_rows_give_no_ranks(spark):

@@ -12,10 +12,15 @@ SEPARATOR = "|"
 NULL_MARKER = "_null_"
 
 
-def surrogate_key(columns: Sequence[str]) -> Column:
-    """The MD5 hex digest of the values as text. Nulls keep their place: (1, null) != (null, 1)."""
+def joined_text(columns: Sequence[str]) -> Column:
+    """The values as one text. Nulls keep their place: (1, null) != (null, 1)."""
     parts = ", ".join(f"string({column})" for column in columns)
-    return F.expr(f"md5(array_join(array({parts}), '{SEPARATOR}', '{NULL_MARKER}'))")
+    return F.expr(f"array_join(array({parts}), '{SEPARATOR}', '{NULL_MARKER}')")
+
+
+def surrogate_key(columns: Sequence[str]) -> Column:
+    """The MD5 hex digest of ``joined_text``."""
+    return F.md5(joined_text(columns))
 
 
 def fingerprint(columns: Sequence[str]) -> tuple[Column, Column]:

@@ -44,8 +44,12 @@ def _key_input(field: StructField) -> str:
     return field.name
 
 
-# A trip has no id: two rows are the same trip if all their raw values are equal.
-SAME_TRIP = Identity(tuple(map(_key_input, TRIP_SCHEMA)), anchor="tpep_pickup_datetime")
+# A trip has no id: two rows are the same trip if their raw values join to the same text.
+SAME_TRIP = Identity(
+    tuple(map(_key_input, TRIP_SCHEMA)),
+    anchor="tpep_pickup_datetime",
+    joined_texts=tuple(field.name for field in TRIP_SCHEMA if field.dataType == StringType()),
+)
 
 
 def trip_id() -> Column:
@@ -104,23 +108,23 @@ def validity_rules() -> Rules:
     }
 
 
-def assess(records: DataFrame) -> DataFrame:
+def assess(records: DataFrame, rules: Rules | None = None) -> DataFrame:
     """Key and standardize raw trips that have a ``source_period``, and add ``rejection_reason``.
 
-    Each row is assessed alone, so this also works on a stream.
+    ``rules`` default to ``validity_rules``. Each row is assessed alone, so this also works on a stream.
     """
-    reason = first_broken_rule(validity_rules())
+    reason = first_broken_rule(rules or validity_rules())
     return standardize(records, trip_id()).withColumn("rejection_reason", reason)
 
 
-def audit_trips(bronze: DataFrame, *, clustered: bool = False) -> DataFrame:
+def audit_trips(bronze: DataFrame, rules: Rules | None = None, *, clustered: bool = False) -> DataFrame:
     """Every Bronze row, assessed and ranked among its exact repeats.
 
     Ranks span all files and include rejected rows, so a copy in the wrong month's file can outrank
     the sound one. Ranking comes first because raw values are narrower to shuffle. ``clustered``
     arranges the result by pickup time, for storing.
     """
-    assessed = assess(rank_copies(with_plain_lineage(bronze), SAME_TRIP, clustered=clustered))
+    assessed = assess(rank_copies(with_plain_lineage(bronze), SAME_TRIP, clustered=clustered), rules)
     return assessed.selectExpr("* EXCEPT (duplicate_rank)", "duplicate_rank")
 
 

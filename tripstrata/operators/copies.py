@@ -17,10 +17,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tripstrata.functions.keys import fingerprint
+from tripstrata.functions.keys import SEPARATOR, fingerprint, joined_text
 from tripstrata.operators.salting import spread
 from tripstrata.session import materialized, shuffle_partitions
 
@@ -32,9 +36,11 @@ MIN_CROWD = 5_000
 # A crowd holds more than one share of the rows. There is a share per shuffle partition, within
 # these bounds, which also bound the size of the census.
 MIN_SHARES, MAX_SHARES = 32, 16_384
-BUCKETS_PER_SHARE = 16
+BUCKETS_PER_SHARE = 48
+# Fewer rows than this are not worth a task and a file of their own.
+MIN_RANGE = 20_000
 
-MAX_INT, MAX_LONG = 2**31 - 1, 2**63 - 1
+MAX_LONG = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -43,10 +49,14 @@ class Identity:
 
     ``anchor`` is one of those columns with many values, ideally the event time. It is all that the
     census reads, and sorting by it first profits from the order in which the files were written.
+
+    With ``joined_texts``, the text columns among them, rows are compared as their surrogate key
+    compares them: a separator inside a text cannot be told from one between two columns.
     """
 
     columns: Sequence[str]
     anchor: str
+    joined_texts: Sequence[str] = ()
 
 
 def precedence(prefix: str = "") -> Column:
@@ -60,7 +70,18 @@ def precedence(prefix: str = "") -> Column:
 
 def with_fingerprint(rows: DataFrame, identity: Identity) -> DataFrame:
     """Add the two ``FINGERPRINT`` columns, on which copies agree."""
-    return rows.withColumns(dict(zip(FINGERPRINT, fingerprint(identity.columns), strict=True)))
+    halves = dict(zip(FINGERPRINT, fingerprint(identity.columns), strict=True))
+    if not identity.joined_texts:
+        return rows.withColumns(halves)
+    # Only the rare rows with a separator in a text pay for printing their values.
+    is_ambiguous = F.concat_ws("", *identity.joined_texts).contains(SEPARATOR)
+    text = F.col("_joined")
+    either = {
+        name: F.when(text.isNull(), half).otherwise(F.xxhash64(F.lit(name), text))
+        for name, half in halves.items()
+    }
+    joined = rows.withColumn("_joined", F.when(is_ambiguous, joined_text(identity.columns)))
+    return joined.withColumns(either).drop("_joined")
 
 
 def first_copies(rows: DataFrame, identity: Identity) -> DataFrame:
@@ -77,17 +98,22 @@ def first_copies(rows: DataFrame, identity: Identity) -> DataFrame:
 def rank_copies(rows: DataFrame, identity: Identity, *, clustered: bool = False) -> DataFrame:
     """Add ``duplicate_rank``, which numbers the copies of every record from 1.
 
-    The rank is an int, or a bigint if there may be too many copies for that. With ``clustered``, the
-    shuffle is by ranges of the anchor. That costs one more scan, but a table written from the result
-    has few, large files that each cover a narrow range.
+    The rank is always an int; more copies than that can number fail the job. With ``clustered``, the
+    shuffle is by ranges of the anchor, which the census supplies. A table written from the result
+    then has few, large files that each cover a narrow range.
     """
-    calm, sliced, most_copies = _split_off_crowds(rows, identity)
-    calm = with_fingerprint(calm.repartitionByRange(identity.anchor) if clustered else calm, identity)
-    ranked = calm.withColumn("duplicate_rank", _rank_within(identity.anchor, *FINGERPRINT))
+    calm, sliced, cuts = _split_off_crowds(rows, identity)
+    group = [identity.anchor, *FINGERPRINT]
+    if clustered:
+        calm = _with_range(calm, identity.anchor, cuts).repartitionById(len(cuts) + 1, "_range")
+        group.append("_range")
+    ranked = with_fingerprint(calm, identity).withColumn("duplicate_rank", _rank_within(*group))
+    ranked = ranked.drop("_range")
     if sliced is not None:
         in_order = Window.partitionBy(*FINGERPRINT).orderBy("_age", "_block")
         ahead = (F.sum("count").over(in_order) - F.col("count")).alias("_ahead")
-        rank = (F.col("_ahead") + _rank_within(*_SLICE)).cast("long" if most_copies > MAX_INT else "int")
+        too_many = F.raise_error("a record has more copies than duplicate_rank can number")
+        rank = F.coalesce((F.col("_ahead") + _rank_within(*_SLICE)).try_cast("int"), too_many)
         crowds = _with_slice_value(sliced, ahead).withColumn("duplicate_rank", rank)
         ranked = ranked.union(crowds.select(ranked.columns))
     return ranked.drop(*FINGERPRINT)
@@ -113,30 +139,57 @@ def _rank_within(*key: str) -> Column:
 
 
 class _Routes(NamedTuple):
-    """Rows that are safe in a plain window, the others in slices, and a bound on any group's size."""
+    """Rows that are safe in a plain window, the others in slices, and where to cut the former."""
 
     calm: DataFrame
     sliced: DataFrame | None
-    most_copies: int
+    cuts: list[str]
 
 
 def _split_off_crowds(rows: DataFrame, identity: Identity) -> _Routes:
-    shares = min(max(shuffle_partitions(rows.sparkSession), MIN_SHARES), MAX_SHARES)
+    tasks = shuffle_partitions(rows.sparkSession)
+    shares = min(max(tasks, MIN_SHARES), MAX_SHARES)
     bucket = F.expr(f"pmod(xxhash64({identity.anchor}), {shares * BUCKETS_PER_SHARE})")
-    census = dict(rows.groupBy(bucket).count().collect())
-    total, largest = sum(census.values()), max(census.values(), default=0)
+    drawn = rows.select(identity.anchor, F.rand(0).alias("draw")).groupBy(bucket.alias("bucket"))
+    census = drawn.agg(F.count("*").alias("rows"), F.min_by(identity.anchor, "draw").alias("sample"))
+    census = census.toArrow()
+    total = pc.sum(census["rows"]).as_py() or 0
     task_limit = max(total // shares, MIN_CROWD)
-    if largest <= task_limit:
-        return _Routes(rows, None, largest)
+    crowded = census.filter(pc.field("rows") > task_limit)["bucket"].to_pylist()
+    cuts = _even_cuts(census.filter(pc.field("rows") <= task_limit), tasks)
+    if not crowded:
+        return _Routes(rows, None, cuts)
 
-    is_crowded = bucket.isin([number for number, size in census.items() if size > task_limit])
+    is_crowded = bucket.isin(crowded)
     crowds = with_fingerprint(rows.where(is_crowded), identity)
     sliced = _slice_by_lineage(crowds, total)
     sizes = sliced.groupBy("_age", "_block").count()
     most_rows, slices = sizes.agg(F.max("count"), F.count("*")).first()
     if max(most_rows, slices) > task_limit:
         sliced = _slice_by_sorting(crowds)
-    return _Routes(rows.where(~is_crowded), sliced, largest)
+    return _Routes(rows.where(~is_crowded), sliced, cuts)
+
+
+def _even_cuts(census: pa.Table, tasks: int) -> list[str]:
+    """Ascending anchors, as text, that cut the rows into even ranges: a sample stands for its bucket."""
+    samples = census.drop_null().sort_by("sample")
+    rows_so_far = np.cumsum(samples["rows"].to_numpy())
+    total = rows_so_far.max(initial=0)
+    shares = np.linspace(0, total, min(tasks, total // MIN_RANGE) + 1)[1:-1]
+    cuts = samples["sample"].take(np.unique(np.searchsorted(rows_so_far, shares)))
+    return cuts.cast("string").to_pylist()
+
+
+def _with_range(rows: DataFrame, anchor: str, cuts: Sequence[str]) -> DataFrame:
+    """Add ``_range``, the number of ``cuts`` below the anchor, by a binary search."""
+    cut_type = ArrayType(rows.schema[anchor].dataType)
+    bounds = F.split(F.lit(",".join(cuts)), ",").try_cast(cut_type)
+    rows, place = rows.withColumn("_range", F.lit(0)), F.col("_range")
+    for bit in reversed(range(max(len(cuts), 1).bit_length())):
+        further = place + (1 << bit)
+        is_beyond = F.get(bounds, further - 1) < F.col(anchor)
+        rows = rows.withColumn("_range", F.when(is_beyond, further).otherwise(place))
+    return rows
 
 
 def _slice_by_lineage(crowds: DataFrame, total: int) -> DataFrame:
