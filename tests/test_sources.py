@@ -13,7 +13,7 @@ from tests.support import LOAD_TIME, assert_same, path_of, publish
 from tripstrata.schemas import LOOKUP_SCHEMAS, RAW_SCHEMA
 from tripstrata.session import configured
 from tripstrata.sources.landing import file_name_of, months_between, scan_landing
-from tripstrata.sources.lookups import read_lookup, read_lookups
+from tripstrata.sources.lookups import HeaderError, read_lookup, read_lookups
 
 
 @pytest.mark.parametrize(
@@ -85,9 +85,25 @@ def test_line_breaks_inside_quotes_stay_as_written(spark, tmp_path, line_end):
     assert [row.vendor_name for row in vendors.collect()] == [*names, "bare"]
 
 
+def test_lookup_columns_bind_by_name_whatever_the_line_ends(spark, tmp_path):
+    text = '\N{BYTE ORDER MARK}Vendor_Name,note,VENDOR_ID\n"a\r",x,1\r\n,,2\n"",,3\r\nS,,4'
+    (tmp_path / "vendors.csv").write_bytes(text.encode())
+    vendors = read_lookup(spark, str(tmp_path / "vendors.csv"), LOOKUP_SCHEMAS["vendor_lookup"])
+    assert list(map(tuple, vendors.collect())) == [(1, "a\r"), (2, None), (3, ""), (4, "S")]
+
+
+@pytest.mark.parametrize(
+    "text", ["", "1,Meters\n", "vendor_id,other\n1,Meters\n", "vendor_id,vendor_name,vendor_name\n"]
+)
+def test_a_lookup_with_a_bad_header_is_refused(spark, tmp_path, text):
+    (tmp_path / "vendors.csv").write_text(text)
+    with pytest.raises(HeaderError, match="vendor_name$"):
+        read_lookup(spark, str(tmp_path / "vendors.csv"), LOOKUP_SCHEMAS["vendor_lookup"])
+
+
 # These lines are broken on purpose.
 @pytest.mark.parametrize("line", ["one,Meters", "1", "1,Meters,Ltd", '1,"Met"ers"'])
 def test_a_malformed_lookup_line_fails_the_load(spark, tmp_path, line):
     (tmp_path / "vendors.csv").write_text(f"vendor_id,vendor_name\n{line}\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="MALFORMED_RECORD|Unescaped quote"):
         read_lookup(spark, str(tmp_path / "vendors.csv"), LOOKUP_SCHEMAS["vendor_lookup"]).collect()

@@ -2,45 +2,63 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripstrata.operators.reshape import stack_labelled
 from tripstrata.schemas import LOOKUP_SCHEMAS
-from tripstrata.sources import files
 
-LONGEST_HEADER = 65_536
+# A record ends at any line break outside quotes. Spark's own reader takes one kind of line end for
+# a whole file, or else rewrites the line breaks inside quotes.
+RECORD = r'(?:[^"\r\n]++|"[^"]*+"?+)++'
 
-# RFC 4180 with a header line. By default Spark also reads a quoted empty text as null; naming a
-# null marker that no text holds leaves only the unquoted empty field as null.
+# RFC 4180. By default Spark also reads a quoted empty text as null; naming a null marker that no
+# text holds leaves only the unquoted empty field as null.
 CSV_OPTIONS = {
-    "header": "true",
-    "encoding": "UTF-8",
     "escape": '"',
-    "multiLine": "true",
     "nullValue": chr(0xFFFF),
     "mode": "FAILFAST",
     "unescapedQuoteHandling": "RAISE_ERROR",
 }
 
 
+class HeaderError(ValueError):
+    """A file's first line does not name each declared column exactly once."""
+
+
 def read_lookup(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read one CSV file with declared types, binding columns by position.
+    """Read one UTF-8 CSV file with declared types, binding columns by their names in its header.
 
-    Text survives as written, ``N/A`` included. A malformed line fails the job.
+    Case, order and further columns do not matter, and lines may end in LF or CRLF, even mixed. Text
+    survives as written, ``N/A`` included. A bad header raises at once; a malformed line fails the job.
     """
-    # Unless it is told how lines end, Spark rewrites the line breaks inside quotes.
-    header = files.read_bytes(spark, path, LONGEST_HEADER).partition(b"\n")[0]
-    line_end = "\r\n" if header.endswith(b"\r") else "\n"
-    return spark.read.schema(schema).options(**CSV_OPTIONS, lineSep=line_end).csv(path)
+    text = F.regexp_replace("value", "^\N{ZERO WIDTH NO-BREAK SPACE}", "")
+    numbered = F.posexplode(F.regexp_extract_all(text, F.lit(RECORD), 0)).alias("number", "record")
+    records = spark.read.text(path, wholetext=True).select(numbered)
+    first_line = next(csv.reader(row.record for row in records.head(1)), [])
+    header = [name.strip().lower() for name in first_line]
+    if missing := [name for name in schema.names if header.count(name) != 1]:
+        raise HeaderError(f"the header of {path} lacks or repeats {', '.join(missing)}")
+
+    types = {field.name: field.dataType.simpleString() for field in schema}
+    layout = ", ".join(f"c{place} {types.get(name, 'string')}" for place, name in enumerate(header))
+    parsed = records.where("number > 0").select(F.from_csv("record", layout, CSV_OPTIONS).alias("row"))
+    return parsed.selectExpr(*(f"row.c{header.index(name)} AS {name}" for name in schema.names))
+
+
+def lookup_path(folder: str, name: str) -> str:
+    """Where a delivery keeps the file of a lookup."""
+    return f"{folder}/{name}.csv"
 
 
 def read_lookups(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Read the four lookups from ``<folder>/<lookup name>.csv``."""
     return {
-        name: read_lookup(spark, f"{folder}/{name}.csv", schema)
+        name: read_lookup(spark, lookup_path(folder, name), schema)
         for name, schema in LOOKUP_SCHEMAS.items()
     }
 
