@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripstrata.extract import open_tables
 from tripstrata.layers.gold import PICKUP_DATE, PICKUP_TIME
 from tripstrata.operators.reshape import stack_labelled
-from tripstrata.reports import demand, revenue, wide, zones
+from tripstrata.reports import demand, occupancy, revenue, wide, zones
 
 
 def _star(spark: SparkSession, folder: str, *dimensions: str) -> list[DataFrame]:
@@ -54,6 +54,11 @@ def hour_of_day_activity(spark: SparkSession, folder: str) -> DataFrame:
     return demand.activity(fact, PICKUP_TIME, dim_time)
 
 
+def trips_in_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hour, the peak number of trips in progress and the time that cabs were occupied."""
+    return occupancy.trips_in_progress(*_star(spark, folder))
+
+
 def request_source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How cabs are called each month."""
     return demand.request_source_mix(*_star(spark, folder))

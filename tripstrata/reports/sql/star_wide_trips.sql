@@ -12,6 +12,7 @@ JOIN $dim_zone pz ON pz.location_id = pickup_location_id
 JOIN $dim_date dd ON dd.date_key = dropoff_date_key
 JOIN $dim_time dt ON dt.time_key = dropoff_time_key
 JOIN $dim_zone dz ON dz.location_id = dropoff_location_id
-JOIN $dim_vendor v USING (vendor_id)
+JOIN (FROM $vendor_lookup WHERE vendor_id != -1
+      UNION ALL VALUES (-1, 'Desconocido (codigo no documentado)')) v USING (vendor_id)
 JOIN $dim_rate_code r USING (rate_code_id)
 JOIN $dim_payment_type p USING (payment_type_id)

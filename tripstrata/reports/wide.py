@@ -6,6 +6,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
+from tripstrata.dictionary import UNKNOWN_VENDOR
 from tripstrata.layers import gold
 from tripstrata.operators.checks import TableReader
 from tripstrata.operators.star import join_role
@@ -27,7 +28,11 @@ def wide_trips(read: TableReader) -> DataFrame:
     trips, labels = read("fact_trips"), []
     for role in gold.ROLES:
         end = next((end for end in ENDS if role.foreign_key.startswith(end)), "")
-        trips = join_role(trips, role, read(role.dimension), LABELS[role.dimension], end)
+        dimension = read(role.dimension)
+        if role == gold.VENDOR:
+            # The id of the unknown member is reserved for it, even if the lookup lists that id too.
+            dimension = gold.dim_vendor(dimension.where(f"vendor_id != {UNKNOWN_VENDOR}"))
+        trips = join_role(trips, role, dimension, LABELS[role.dimension], end)
         labels += [end + label for label in LABELS[role.dimension]]
     return trips.select(
         "trip_key",
