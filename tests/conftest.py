@@ -59,9 +59,9 @@ def daylight_saving_zone(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture
 def stop_publishing():
-    """Kill the job in a ``with`` block once it has published ``after`` table versions.
+    """Kill the job in a ``with`` block once it has published ``after`` changes to tables.
 
-    It dies at the worst moment: the files of its next version are written, but not yet listed.
+    It dies when the files of its next change are written, but none has been moved into place.
     """
 
     @contextmanager

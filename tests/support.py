@@ -129,6 +129,14 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
 
 
+def files_read(frame: DataFrame) -> int:
+    """Run a plan without shuffles, and count the files that its scans opened."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    counters = (leaves.apply(index).metrics().get("numFiles") for index in range(leaves.size()))
+    return sum(counter.get().value() for counter in counters if counter.isDefined())
+
+
 def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]
 

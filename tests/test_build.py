@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_rows import LOOKUPS, write_lookup_files
-from tests.support import assert_same, publish, trip
+from tests.support import assert_same, path_of, publish, trip
 from tripstrata.cli import main
+from tripstrata.layers.silver import validity_rules
 from tripstrata.plans.build import build
 from tripstrata.plans.correction import correct_month
 from tripstrata.plans.fact_merge import merge_fact
 from tripstrata.plans.ingest import ingest_months
 from tripstrata.plans.monthly import run_monthly
+from tripstrata.plans.refresh import refresh_bronze
+from tripstrata.plans.rule_change import change_rules
+from tripstrata.quality.coverage import settings_coverage
+from tripstrata.quality.periods import gold_as_published
+from tripstrata.quality.queries import failed_check_rows
 from tripstrata.sources.lookups import read_lookups
-from tripstrata.warehouse import TABLES, Warehouse, select_tables
+from tripstrata.streaming.ingest import follow_landing
+from tripstrata.warehouse import CLEANED_TABLES, TABLES, Warehouse, select_tables
 
 MONTHS = ["2025-05", "2025-06", "2025-07", "2025-08"]
 TRIP_TABLES = ["bronze_trips", "silver", "fact_trips"]
@@ -47,6 +57,15 @@ def not_ok(report) -> dict[str, str]:
     return {name: status for name, status in report.statuses.items() if status != "ok"}
 
 
+def month_outcomes(report) -> list[tuple]:
+    return list(map(tuple, report.months_frame().drop("last_loaded_at").collect()))
+
+
+def trip_files(warehouse) -> set[str]:
+    names = ["trips_raw", "bronze_trips", *CLEANED_TABLES]
+    return {file for name in names for file in warehouse.read(name).inputFiles()}
+
+
 def test_a_run_from_empty_builds_all_tables_and_a_rerun_changes_nothing(run, warehouse):
     first = run()
     assert first.succeeded and len(first.results) == 79
@@ -56,9 +75,17 @@ def test_a_run_from_empty_builds_all_tables_and_a_rerun_changes_nothing(run, war
     expected = {"trips_raw": 5, "silver_audit": 5, "fact_trips": 3, "dim_date": 730}
     assert counts.items() >= expected.items()
 
-    bronze_files = set(warehouse.read("bronze_trips").inputFiles())
-    assert_same(run().to_frame(), contents)
-    assert set(warehouse.read("bronze_trips").inputFiles()) == bronze_files
+    assert month_outcomes(first) == [
+        ("2025-05", "unpublished", 0, 0, 0, 0),
+        ("2025-06", "loaded", 1, 1, 1, 20),
+        ("2025-07", "loaded", 4, 4, 2, 40),
+        ("2025-08", "unpublished", 0, 0, 0, 0),
+    ]
+
+    files, second = trip_files(warehouse), run()
+    assert_same(second.to_frame(), contents)
+    assert month_outcomes(second)[2] == ("2025-07", "skipped", 4, 0, 2, 40)
+    assert len(second.results) == 79 and trip_files(warehouse) == files
 
 
 def test_a_run_without_any_trips_still_creates_all_tables(warehouse, landing, tmp_path):
@@ -77,8 +104,83 @@ def test_a_botched_month_stops_at_silver_and_leaves_the_fact_table_as_it_was(run
     assert not_ok(report) == {"silver_trips": "failed", "fact_trips": "skipped"}
     assert [str(failure.check) for failure in report.failures] == ["not_null(silver_trips.total_amount)"]
     assert warehouse.read("silver_trips").count() == 4
+    (offender,) = failed_check_rows(warehouse.spark, warehouse.root).collect()
+    assert offender[:5] == ("silver_trips", "total_amount", "not_null", path_of("2025-08"), 1)
+
+    later = build(Warehouse(warehouse.spark, warehouse.root), select=["fact_trips"])
+    assert not later.succeeded and later.blocked_by == {"fact_trips": "silver_trips"}
     assert_same(warehouse.read("fact_trips"), published)
 
+    publish(landing, "2025-08", [trip("2025-08-01 10:00")])
+    ingest_months(warehouse.table("trips_raw"), str(landing), ["2025-08"], force=True)
+    assert build(warehouse, select=["bronze_trips", "silver"]).succeeded
+    assert build(warehouse, select=["fact_trips"]).succeeded
+    assert warehouse.read("fact_trips").count() == 4
+
+
+def test_a_table_that_was_never_checked_is_checked_before_it_is_built_on(warehouse, landing):
+    publish(landing, "2025-08", [trip("2025-08-01 10:00", total_amount=None)])
+    ingest_months(warehouse.table("trips_raw"), str(landing), MONTHS)
+    build(warehouse, select=["bronze_trips", "silver"], checked=False)
+    assert build(warehouse, select=["fact_trips"]).blocked_by == {"fact_trips": "silver_trips"}
+    assert not warehouse.has("fact_trips")
+
+
+def test_a_run_stopped_after_bronze_is_finished_and_any_client_can_read_gold(run, warehouse, landing):
+    run()
+    publish(landing, "2025-07", [trip()])
+    raw = ingest_months(warehouse.table("trips_raw"), str(landing), ["2025-07"], force=True).raw
+    refresh_bronze(raw, warehouse.table("bronze_trips"))
+    assert run().succeeded
+
+    expected = [(date(2025, 6, 1), 1), (date(2025, 7, 1), 1)]
+    trips = duckdb.read_parquet(f"{warehouse.root}/gold/fact_trips/**/*.parquet")
+    assert sorted(trips.aggregate("source_period, count(*)").fetchall()) == expected
+    seen = gold_as_published(warehouse.spark, warehouse.root).collect()
+    assert {row.table_name for row in seen} == set(select_tables(["gold"]))
+    assert sorted(row[1:3] for row in seen if row.table_name == "fact_trips") == expected
+
+
+def test_a_changed_rule_moves_records_without_touching_bronze(run, warehouse):
+    run()
+    bronze = warehouse.table("bronze_trips").edition()
+    change = change_rules(warehouse, {**validity_rules(), "TOTAL_ATIPICO": F.col("tip_amount") > 2})
+    assert change.build.succeeded and warehouse.table("bronze_trips").edition() == bronze
+    moves = change.to_frame().collect()
+    assert sum(row.row_count for row in moves) == 5 and warehouse.read("fact_trips").count() == 2
+    moved = [tuple(row) for row in moves if row.verdict_before != row.verdict_after]
+    assert moved == [(date(2025, 7, 1), "VALIDO", "TOTAL_ATIPICO", 1, 20)]
+
+
+def test_settings_and_lookups_stay_until_they_are_changed(spark, warehouse, landing, tmp_path):
+    def command(*words: str) -> int:
+        return main([*words, "--root", warehouse.root], spark)
+
+    ingest_months(warehouse.table("trips_raw"), str(landing), MONTHS)
+    lookups = ("--lookups", write_lookup_files(tmp_path))
+    too_short = ("--calendar", "2025-06-01", "2025-06-30")
+    assert command("build", *lookups, *too_short, "--airports", "Mill Lane") == 1
+    assert settings_coverage(warehouse).first()[2:] == (30, 3, 3, 2)
+    check, output = "relationships(fact_trips.pickup_date_key)", str(tmp_path / "failures")
+    assert command("failures", "--check", check, "--output", output) == 0
+    assert [row.bad_value for row in spark.read.parquet(output).collect()] == ["20250710"] * 2
+
+    (tmp_path / "zone_lookup.csv").write_text("10,North,Mill Lane,Core\n")
+    assert command("lookups", *lookups) == 1
+    assert command("settings", "--calendar", "2025-06-01", "2025-07-31") == 0
+    assert command("build", "--select", "gold") == 0
+    assert settings_coverage(warehouse).first()[2:] == (61, 3, 3, 0)
+
+
+def test_a_stream_builds_after_each_file_until_a_botched_one_arrives(spark, warehouse, tmp_path):
+    landing = tmp_path / "arrivals"
+    os.utime(publish(landing, "2025-07", [trip()]), (0, 1e9))
+    publish(landing, "2025-06", [trip("2025-06-01 10:00", total_amount=None)])
+    lookups = read_lookups(spark, write_lookup_files(tmp_path))
+    report = follow_landing(warehouse, str(landing), lookups, str(tmp_path / "checkpoint"))
+    assert report.blocked_by == {"fact_trips": "silver_trips"}
+    assert (warehouse.read("silver_trips").count(), warehouse.read("fact_trips").count()) == (2, 1)
+
 
 def test_a_correction_rewrites_one_file_but_can_change_other_months(spark, run, warehouse, landing):
     run()
@@ -170,7 +272,7 @@ def test_the_command_line_runs_checks_and_answers(spark, warehouse, landing, tmp
     assert command("build", "--select", *TRIP_TABLES) == 0
     assert command("correct", *sources, "--month", "2025-07") == 0
     assert command("retired") == 0
-    assert f"{warehouse.root}/gold/fact_trips/data/" in capsys.readouterr().out
+    assert f"{warehouse.root}/gold/_changes/fact_trips/" in capsys.readouterr().out
 
 
 def test_the_command_line_loads_without_a_list_of_months(spark, warehouse, landing):

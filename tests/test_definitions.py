@@ -64,12 +64,13 @@ def test_a_sorted_report_comes_in_order(spark, odd_extract, name, order):
     assert rows == sorted(rows, key=order)
 
 
-# Without trips, these still have a row per column, rule, key, file, request, day or table.
+# Without trips, these still have a row per column, rule, key, file, request, day, table or zone.
 ROWS_WITHOUT_TRIPS = {
     "calendar_activity": 730,
     "clipped_outlier_limits": 3,
     "daily_demand_trend": 730,
     "domain_profile": 6,
+    "failed_check_rows": 1,
     "hour_of_day_activity": 24,
     "layer_counts": 5,
     "null_profile": 21,

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.support import LOAD_TIME, assert_same, in_file, path_of, publish, raw_frame, trip
+from tests.support import LOAD_TIME, assert_same, files_read, in_file, path_of, publish, raw_frame, trip
 from tripstrata.layers.bronze import to_bronze
 from tripstrata.plans.ingest import append_new_files, ingest_months
 from tripstrata.plans.refresh import refresh_bronze
@@ -129,6 +129,17 @@ def test_bronze_takes_only_reloaded_files_and_then_equals_a_full_refresh(raw, br
     assert_same(*(rows.drop("_bronze_processed_at") for rows in (bronze.read(), to_bronze(raw.read()))))
 
 
+def test_a_refresh_beside_a_long_path_reads_only_the_due_files(spark, raw, bronze, monkeypatch):
+    far_away = in_file("2025-05", [trip()], path="archive/" * 9 + path_of("2025-05"))
+    raw.overwrite(raw_frame(spark, far_away + in_file("2025-06", [trip()])))
+    refresh_bronze(raw.read(), bronze)
+    raw.append(raw_frame(spark, in_file("2025-07", [trip()])))
+    written = []
+    monkeypatch.setattr(bronze, "replace_partitions", written.append)
+    refresh_bronze(raw.read(), bronze)
+    assert list(map(files_read, written)) == [1]
+
+
 def test_a_withdrawn_month_leaves_bronze_only_with_a_full_refresh(raw, bronze, landing):
     refresh_bronze(ingest_months(raw, str(landing), MONTHS).raw, bronze)
     publish(landing, "2025-07", [])

@@ -15,8 +15,10 @@ from tests.odd_rows import RAW
 from tests.support import LOAD_TIME, arrow, assert_same, in_file, publish, run_sql, trip
 from tripstrata.definitions import definition
 from tripstrata.extract import Extract
+from tripstrata.plans.ingest import ingest_months
 from tripstrata.schemas import LINEAGE_COLUMNS, RAW_SCHEMA
 from tripstrata.sources.landing import scan_landing
+from tripstrata.sources.table import Table
 from tripstrata.streaming.demand import track_hourly_demand
 from tripstrata.streaming.distinct import keep_distinct_trips
 from tripstrata.streaming.ingest import ingest_new_files
@@ -142,3 +144,40 @@ def test_files_are_loaded_once_as_they_arrive(spark, tmp_path):
     in_one_batch = scan_landing(spark, str(landing), LOAD_TIME)
     assert_same(raw.read().drop("loaded_at"), in_one_batch.drop("loaded_at"))
     assert raw.read().select("source_file", "loaded_at").dropna().distinct().count() == 2
+
+
+def test_a_new_stream_leaves_loaded_months_alone(spark, tmp_path):
+    raw, landing = Warehouse(spark, str(tmp_path)).table("trips_raw"), tmp_path / "landing"
+    publish(landing, "2025-07", [trip(), trip()])
+    july = ingest_months(raw, str(landing), ["2025-07"], loaded_at=LOAD_TIME).raw.toArrow()
+
+    publish(landing, "2025-07", [trip(total_amount=None)])
+    publish(landing, "2025-08", [trip()])
+    ingest_new_files(raw, str(landing), str(tmp_path / "checkpoint"))
+    assert_same(raw.read().where("source_file LIKE '%2025-07%'"), july)
+    assert raw.read().count() == 3
+
+
+@pytest.mark.parametrize("name", ["distinct_trips", "reversal_matches", "silver_trips"])
+def test_one_late_row_reads_and_rewrites_only_its_own_day(inbox, jobs, monkeypatch, name):
+    days = ["2025-07-09", "2025-07-10", "2025-07-11"]
+    records = [trip(f"{day} 12:00", total_amount=total) for day in days for total in (20.0, -20.0)]
+    inbox.deliver(in_file("2025-07", records))
+    jobs[name](inbox.stream, inbox.output)
+    before = set(Path(inbox.output).glob("*/pickup_day=*/*.parquet"))
+
+    scanned, read = [], Table.read
+
+    def recording(table, *arguments):
+        rows = read(table, *arguments)
+        scanned.append({Path(file).parent.name for file in rows.inputFiles()})
+        return rows
+
+    monkeypatch.setattr(Table, "read", recording)
+    late = trip(tip_amount=9.0) if name == "distinct_trips" else trip()
+    inbox.deliver(in_file("2025-09", [late], hours_later=1))
+    jobs[name](inbox.stream, inbox.output)
+    *by_the_batch, _returned_table = scanned
+    changed = before ^ set(Path(inbox.output).glob("*/pickup_day=*/*.parquet"))
+    assert set().union(*by_the_batch) == {"pickup_day=2025-07-10"}
+    assert {file.parent.name for file in changed} == {"pickup_day=2025-07-10"}

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from tests.support import plan_of
+from tests.support import files_read, plan_of
 from tripstrata.operators.merge import merge_rows
 from tripstrata.sources import files
 from tripstrata.sources.literals import local_frame
@@ -63,10 +64,42 @@ def test_replacing_partitions_keeps_the_others_and_can_empty_one(table, rows):
     assert contents(table.read()) == [("a", 1), ("b", 5)]
 
 
-def test_an_append_is_not_repeated_under_the_same_token(table, rows):
-    for token, n in (("first", 1), ("first", 1), ("second", 2)):
-        table.append(rows(("a", n)), token=token)
-    assert contents(table.read()) == [("a", 1), ("a", 2)]
+def test_a_plain_reader_sees_exactly_the_live_rows(spark, table, rows):
+    table.overwrite(rows(("a", 1), ("b", 2)))
+    table.overwrite(rows(("b", 3), ("c", 4)))
+    table.replace_partitions(rows(("b", 5)))
+    table.append(rows(("c", 6)))
+    assert contents(spark.read.parquet(table.path).select("part", "n")) == [("c", 4), ("b", 5), ("c", 6)]
+
+
+def test_notes_last_until_the_rows_change(table, rows):
+    table.overwrite(rows(("a", 1)), origin="first")
+    edition = table.edition()
+    table.annotate(passed=True)
+    table.append(rows())
+    assert (table.notes(), table.edition()) == ({"origin": "first", "passed": True}, edition)
+    table.append(rows(("a", 2)))
+    assert table.notes() == {} and table.edition() != edition
+
+
+@pytest.mark.parametrize("moves_made", [1, 2, 3])
+@pytest.mark.parametrize("change", [Table.overwrite, Table.replace_partitions])
+def test_a_publish_that_stops_halfway_is_never_read_and_is_completed(table, rows, change, moves_made):
+    table.overwrite(rows(("a", 1), ("b", 2)))
+    calls, move = count(), files.move
+
+    def move_or_die(*arguments) -> None:
+        if next(calls) == moves_made:
+            raise InterruptedError
+        move(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", move_or_die)
+        change(table, rows(("a", 3), ("b", 4)))
+    with pytest.raises(OSError, match="being published"):
+        table.read()
+    table.recover()
+    assert contents(table.read()) == [("a", 3), ("b", 4)]
 
 
 def test_a_new_column_reads_as_null_in_old_rows(table, rows):
@@ -92,16 +125,15 @@ def test_a_failed_write_changes_nothing(spark, table, rows):
 
 def test_replaced_rows_stay_readable_and_are_listed_for_retention(table, rows):
     table.overwrite(rows(("a", 1), ("b", 2)))
-    earlier, first_files = table.read(), data_files(table)
-    (replaced,) = {Path(file).parent.name for file in table.read(["a"]).inputFiles()}
-    table.replace_partitions(earlier.where("part = 'a'").selectExpr("part", "n + 10 AS n"))
-    assert contents(earlier) == [("a", 1), ("b", 2)]
+    (replaced,) = (Path(file).name for file in table.read(["a"]).inputFiles())
+    gone = table.replace_partitions(table.read(["a"]).selectExpr("part", "n + 10 AS n"))
+    assert contents(gone) == [("a", 1)]
     assert contents(table.read()) == [("b", 2), ("a", 11)]
-    assert first_files < data_files(table)
-    assert [Path(folder).name for folder in table.retired_folders()] == [replaced]
+    retired = (file for folder in table.retired_folders() for file in Path(folder).rglob("*.parquet"))
+    assert [file.name for file in retired] == [replaced]
 
 
-def test_a_published_version_is_never_replaced(spark, tmp_path):
+def test_a_new_file_never_replaces_an_old_one(spark, tmp_path):
     files.write_new_text(spark, f"{tmp_path}/1.json", "first")
     with pytest.raises(FileExistsError):
         files.write_new_text(spark, f"{tmp_path}/1.json", "second")
@@ -113,6 +145,12 @@ def test_a_filter_on_the_partition_column_prunes_folders(table, rows):
     assert "PartitionFilters: []" not in plan_of(table.read().where("part = 'a'"))
 
 
+@pytest.mark.parametrize("wanted", ["a", "p" * 76, ""])
+def test_every_value_is_pruned_alike(table, rows, wanted):
+    table.overwrite(rows(("a", 1), ("b", 2), ("p" * 76, 3), ("q" * 300, 4), ("", 5)))
+    assert files_read(table.read().where(f"part IN ('{wanted}', 'absent')")) == 1
+
+
 def test_a_merge_rewrites_only_partitions_that_lose_a_row(table, rows):
     jan, feb, mar = (date(2025, month, 1) for month in (1, 2, 3))
     schema = "part date, n int"

@@ -6,4 +6,4 @@ transformations, and ``plans`` holds the jobs that run them. ``quality``, ``repo
 arrive. ``functions`` and ``operators`` are the building blocks; they know nothing about taxis.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

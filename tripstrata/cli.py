@@ -13,17 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripstrata.catalog import REPORTS
-from tripstrata.dictionary import DEFAULT_SETTINGS, Settings
+from tripstrata.dictionary import REFUSED
 from tripstrata.operators.checks import results_frame
 from tripstrata.plans.build import BuildReport, build
 from tripstrata.plans.correction import correct_month
 from tripstrata.plans.ingest import append_new_files, ingest_months
+from tripstrata.plans.lookups import load_lookup_delivery
 from tripstrata.plans.monthly import run_monthly
+from tripstrata.quality.periods import period_contents
+from tripstrata.quality.queries import failed_check_rows
 from tripstrata.quality.suite import check_warehouse
 from tripstrata.session import create_session
+from tripstrata.settings import change_settings, load_settings
 from tripstrata.sources.landing import months_between
 from tripstrata.sources.lookups import read_lookups
-from tripstrata.streaming.ingest import ingest_new_files
+from tripstrata.streaming.ingest import follow_landing, ingest_new_files
 from tripstrata.warehouse import LAYERS, TABLES, Warehouse
 
 ROWS_ON_SCREEN = 100
@@ -34,13 +38,20 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripstrata").setLevel(logging.INFO)
-    settings = Settings(*args.calendar, tuple(args.airports))
-    return args.command(Warehouse(spark or create_session(), args.root, settings), args)
+    warehouse = Warehouse(spark or create_session(), args.root)
+    if args.calendar:
+        start, end = args.calendar
+        change_settings(warehouse.spark, warehouse.root, calendar_start=start, calendar_end=end)
+    if args.airports:
+        change_settings(warehouse.spark, warehouse.root, airport_names=tuple(args.airports))
+    return args.command(warehouse, args)
 
 
 def _run(warehouse: Warehouse, args: Namespace) -> int:
     """load the months that are due, then build and check all layers"""
-    return _outcome(run_monthly(warehouse, args.landing, args.lookups, args.months, force=args.force))
+    report = run_monthly(warehouse, args.landing, args.lookups, args.months, force=args.force)
+    report.months_frame().show(len(args.months), truncate=False)
+    return _outcome(report)
 
 
 def _ingest(warehouse: Warehouse, args: Namespace) -> int:
@@ -65,12 +76,29 @@ def _append(warehouse: Warehouse, args: Namespace) -> int:
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> int:
-    """load the files that have arrived since the last call, as a stream"""
+    """load the new files that have arrived, as a stream; with --lookups, build after each"""
     checkpoint = f"{warehouse.root}/checkpoints/ingest"
+    if args.lookups:
+        lookups = read_lookups(warehouse.spark, args.lookups)
+        return _outcome(follow_landing(warehouse, args.landing, lookups, checkpoint))
     ingest_new_files(warehouse.table("trips_raw"), args.landing, checkpoint)
     return 0
 
 
+def _lookups(warehouse: Warehouse, args: Namespace) -> int:
+    """store the delivered lookup files whose headers are right"""
+    statuses = load_lookup_delivery(warehouse, args.lookups)
+    print(*(f"{name}: {status}" for name, status in statuses.items()), sep="\n")
+    return 1 if REFUSED in statuses.values() else 0
+
+
+def _settings(warehouse: Warehouse, _args: Namespace) -> int:
+    """show or change the calendar and airports of a warehouse or an extract"""
+    for name, value in vars(load_settings(warehouse.spark, warehouse.root)).items():
+        print(f"{name}: {value}")
+    return 0
+
+
 def _build(warehouse: Warehouse, args: Namespace) -> int:
     """build and check layers or tables from RAW"""
     lookups = read_lookups(warehouse.spark, args.lookups) if args.lookups else None
@@ -84,6 +112,17 @@ def _check(warehouse: Warehouse, args: Namespace) -> int:
     return 0 if all(result.passed for result in results) else 1
 
 
+def _failures(warehouse: Warehouse, args: Namespace) -> int:
+    """list the rows behind the failed checks of the stored tables"""
+    return _show(failed_check_rows(warehouse.spark, warehouse.root, args.check), args.output)
+
+
+def _months_held(warehouse: Warehouse, args: Namespace) -> int:
+    """show the rows of each month in every layer"""
+    contents = period_contents(warehouse).drop("bronze_rows_written")
+    return _show(contents.orderBy("source_period"), args.output)
+
+
 def _report(warehouse: Warehouse, args: Namespace) -> int:
     """run a named report, profile or model on a warehouse or an extract"""
     report = REPORTS[args.name]
@@ -145,6 +184,7 @@ _OPTIONS = {
     "--calendar": {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST_DAY", "LAST_DAY")},
     "--airports": {"nargs": "+", "metavar": "ZONE_NAME"},
     "--set": {"nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "such as month=2026-09-01"},
+    "--check": {"help": "only this one, as the log names it: 'not_null(silver_trips.total_amount)'"},
     "--output": {"help": "write all rows to this new Parquet folder instead of showing some"},
     "name": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "one of: %(choices)s"},
     "query": {},
@@ -163,19 +203,19 @@ def _parser() -> ArgumentParser:
             subparser.add_argument(option, **_OPTIONS[option], **demand)
         for option in optional.split():
             subparser.add_argument(option, **_OPTIONS[option])
-        subparser.set_defaults(
-            command=command,
-            calendar=(DEFAULT_SETTINGS.calendar_start, DEFAULT_SETTINGS.calendar_end),
-            airports=DEFAULT_SETTINGS.airport_names,
-        )
+        subparser.set_defaults(command=command, calendar=None, airports=None)
 
     add("run", _run, "--landing --lookups --months", "--force --calendar --airports")
     add("ingest", _ingest, "--landing --months", "--force")
     add("correct", _correct, "--landing --lookups --month", "--calendar --airports")
     add("append", _append, "--landing", "--declare")
-    add("stream", _stream, "--landing")
+    add("stream", _stream, "--landing", "--lookups")
+    add("lookups", _lookups, "--lookups")
+    add("settings", _settings, "", "--calendar --airports")
     add("build", _build, "", "--lookups --select --full-refresh --calendar --airports")
     add("check", _check, "", "--select")
+    add("failures", _failures, "", "--check --output")
+    add("months", _months_held, "", "--output")
     add("report", _report, "name", "--set --output")
     add("sql", _sql, "query", "--output")
     add("retired", _retired)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import date
-
 # Documented values of each coded column, and the member that stands in for all others.
 VENDORS, UNKNOWN_VENDOR = (1, 2, 6, 7), -1
 RATE_CODES, UNKNOWN_RATE_CODE = (1, 2, 3, 4, 5, 6, 99), 99
@@ -43,8 +40,8 @@ REJECTION_REASONS = (
     EXTREME_DISTANCE,
 )
 
-# What an ingest does with a month.
-LOADED, SKIPPED, UNPUBLISHED = "loaded", "skipped", "unpublished"
+# What a load does with a month or a file.
+LOADED, SKIPPED, UNPUBLISHED, REFUSED = "loaded", "skipped", "unpublished", "refused"
 
 # Labels of the dimensions as published, in Spanish without accents.
 UNKNOWN_VENDOR_NAME = "Desconocido (codigo no documentado)"
@@ -70,15 +67,3 @@ DAY_PARTS = {
     "Noche": range(19, 24),
 }
 RUSH_HOURS = range(16, 20)
-
-
-@dataclass(frozen=True)
-class Settings:
-    """What differs between deployments: the span of the calendar and the city's airports."""
-
-    calendar_start: date = date(2025, 1, 1)
-    calendar_end: date = date(2026, 12, 31)
-    airport_names: tuple[str, ...] = ("Velmora Airport", "Quillon Airport", "Drexhollow Airport")
-
-
-DEFAULT_SETTINGS = Settings()

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstrata.dictionary import DEFAULT_SETTINGS, Settings
 from tripstrata.layers import bronze, silver
 from tripstrata.schemas import LOOKUP_SCHEMAS, RAW_SCHEMA
 from tripstrata.sources import files
@@ -20,12 +19,8 @@ DECLARED = {"trips_raw": RAW_SCHEMA, "trips_snapshot": RAW_SCHEMA, **LOOKUP_SCHE
 class Extract(Tables):
     """Derives each layer as a lazy plan, so a question pays only for the columns that it uses."""
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS):
-        super().__init__(spark, settings)
-        self.folder = str(folder).rstrip("/")
-
     def read(self, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}.parquet"
+        path = f"{self.root}/{name}.parquet"
         if name in DECLARED:
             return self.spark.read.schema(DECLARED[name]).parquet(path)
         if name == "silver_audit":
@@ -54,4 +49,4 @@ class Extract(Tables):
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """Open a folder as a warehouse if it has layers, else as an extract."""
     is_warehouse = any(files.exists(spark, f"{folder}/{layer}") for layer in LAYERS)
-    return Warehouse(spark, str(folder)) if is_warehouse else Extract(spark, folder)
+    return Warehouse(spark, folder) if is_warehouse else Extract(spark, folder)

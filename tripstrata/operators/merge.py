@@ -41,5 +41,9 @@ def merge_rows(
     hit = filter_by_keys(table.read(partitions), doomed, keep=True)
     losing = distinct_values(hit, table.partition_by)
     survivors = filter_by_keys(table.read(losing), doomed, keep=False)
-    rows = survivors.unionByName(insert).hint("rebalance", table.partition_by)
-    table.append(rows, dropping=losing)
+    append_rows(table, survivors.unionByName(insert), dropping=losing)
+
+
+def append_rows(table: Table, rows: DataFrame, dropping: Collection = ()) -> None:
+    """``Table.append`` with few files: a small partition gets one, and a large one is split by size."""
+    table.append(rows.hint("rebalance", table.partition_by), dropping)

@@ -16,7 +16,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+def stack_labelled(label: str, frames: Mapping[object, DataFrame]) -> DataFrame:
     """Like ``stack``, with a first column ``label`` that names each row's frame."""
     return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 

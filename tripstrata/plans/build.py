@@ -10,15 +10,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tripstrata import __version__
 from tripstrata.functions.measures import SUM_TYPE
+from tripstrata.layers.silver import validity_rules
 from tripstrata.operators.checks import CheckResult
 from tripstrata.operators.reshape import stack
+from tripstrata.operators.rules import Rules
+from tripstrata.plans.gates import check_and_record, standing_failures
 from tripstrata.plans.refresh import refresh_bronze
-from tripstrata.quality.suite import check_warehouse
 from tripstrata.schemas import LOOKUP_SCHEMAS
 from tripstrata.session import run_together
 from tripstrata.sources.literals import local_frame
-from tripstrata.warehouse import CLEANED_TABLES, LAYERS, TABLES, Warehouse, select_tables
+from tripstrata.warehouse import CLEANED_TABLES, LAYERS, TABLES, Warehouse, ancestors, select_tables
 
 log = logging.getLogger(__name__)
 
@@ -37,12 +40,13 @@ DIMENSION_STEPS = (list(LOOKUP_SCHEMAS), [name for name in TABLES if name.starts
 
 @dataclass(frozen=True)
 class BuildReport:
-    """The status of every table after a build, and the results of the checks that were run."""
+    """Each table's status after a build, the checks that were run, and what blocks each skipped one."""
 
     warehouse: Warehouse
     started_at: datetime
     statuses: Mapping[str, str]
     results: Sequence[CheckResult]
+    blocked_by: Mapping[str, str]
 
     @property
     def failures(self) -> list[CheckResult]:
@@ -81,50 +85,64 @@ def build(
     select: Collection[str] = LAYERS,
     full_refresh: bool = False,
     checked: bool = True,
+    rules: Rules | None = None,
 ) -> BuildReport:
     """Write the selected layers or tables and check each one after writing it; RAW is only checked.
 
-    Bronze takes only changed files unless ``full_refresh`` is on. Silver and Gold are rebuilt in
-    full, because a new file can change the rank of a repeat in any month. A table that fails a check
-    stays written for inspection, and everything derived from it is skipped and left as it was.
-    With ``checked`` off there are neither checks nor gates.
+    Bronze takes only changed files. Silver and the fact table are rebuilt in full, because a new file
+    can change the rank of a repeat in any month, but only if their parent or the validity ``rules``
+    have changed since they were written. ``full_refresh`` rewrites all that is selected.
+
+    A table that fails a check stays written for inspection. Until it passes, in this or any later
+    build, everything derived from it is skipped and left as it was. With ``checked`` off there are
+    neither checks nor gates.
     """
-    lookups = lookups or {}
+    lookups, rules = lookups or {}, rules or validity_rules()
     selected = {"trips_raw", *select_tables(select)}
     if missing := selected & (LOOKUP_SCHEMAS.keys() - lookups.keys()):
         raise ValueError(f"this build needs the lookups {', '.join(sorted(missing))}")
     started_at = datetime.now(UTC)
+    warehouse.recover()
 
     def write(name: str) -> None:
         table = warehouse.table(name)
         if name == "bronze_trips":
             raw = warehouse.read("trips_raw")
             refresh_bronze(raw, table, full_refresh=full_refresh, processed_at=started_at)
+        elif "bronze_trips" in ancestors(name):
+            origin = _origin(warehouse, name, rules)
+            if full_refresh or table.notes().get("origin") != origin:
+                table.overwrite(warehouse.derive(name, rules=rules), origin=origin)
         elif name != "trips_raw":
             table.overwrite(lookups[name] if name in LOOKUP_SCHEMAS else warehouse.derive(name))
 
     statuses = {name: SKIPPED if name in selected else NOT_SELECTED for name in TABLES}
+    failing = standing_failures(warehouse, selected) if checked else set()
     results: list[CheckResult] = []
 
     def take(*steps: Sequence[str]) -> None:
         for step in steps:
-            due = [name for name in step if name in selected and not _is_blocked(name, statuses)]
+            due = [name for name in step if name in selected and failing.isdisjoint(ancestors(name))]
             run_together(warehouse.spark, [partial(write, name) for name in due])
-            found = check_warehouse(warehouse, due) if checked else []
-            failing = {result.check.table for result in found if not result.passed}
+            found = check_and_record(warehouse, due) if checked else []
+            failing.update([result.check.table for result in found if not result.passed])
             statuses.update({name: FAILED if name in failing else OK for name in due})
             results.extend(found)
 
     run_together(warehouse.spark, [partial(take, *TRIP_STEPS), partial(take, *DIMENSION_STEPS)])
     take(["fact_trips"])
 
-    report = BuildReport(warehouse, started_at, statuses, results)
-    if not report.succeeded:
-        skipped = ", ".join(name for name, status in statuses.items() if status == SKIPPED)
-        log.error("the build failed %d checks; skipped: %s", len(report.failures), skipped or "none")
-    return report
+    blocked_by = {
+        name: next(ancestor for ancestor in ancestors(name) if ancestor in failing)
+        for name, status in statuses.items()
+        if status == SKIPPED
+    }
+    for name, blocker in blocked_by.items():
+        log.error("%s was skipped, because %s has failed its checks", name, blocker)
+    return BuildReport(warehouse, started_at, statuses, results, blocked_by)
 
 
-def _is_blocked(name: str, statuses: Mapping[str, str]) -> bool:
-    parent = TABLES[name].parent
-    return parent is not None and (statuses[parent] == FAILED or _is_blocked(parent, statuses))
+def _origin(warehouse: Warehouse, name: str, rules: Rules) -> list[str | None]:
+    """All that decides the rows of a derived table, in a form that can be stored and compared."""
+    origin = [__version__, warehouse.table(TABLES[name].parent).edition()]
+    return [*origin, str(dict(rules))] if name == "silver_audit" else origin

@@ -27,6 +27,7 @@ def merge_fact(fact: Table, raw: DataFrame, touched: DataFrame | None = None) ->
     those rows are ranked and compared. Without it, all days are. Months without changes are not
     written, a month that loses all trips disappears, and merging again changes nothing.
     """
+    fact.recover()
     stored = fact.read()
     if touched is not None:
         raw_day = date_key("tpep_pickup_datetime")

@@ -74,9 +74,9 @@ def ingest_months(
             statuses[month] = LOADED
             due.append(name)
             outdated += paths
-    removed = raw.read(outdated)
+    removed = raw.read(())
     if due:
-        raw.replace_partitions(_scan_for(raw, landing, due, loaded_at), dropping=outdated)
+        removed = raw.replace_partitions(_scan_for(raw, landing, due, loaded_at), dropping=outdated)
     added = raw.read([SOURCE_PREFIX + name for name in due])
     if log.isEnabledFor(logging.INFO):
         log.info("loaded %d rows from %d files", added.count(), len(due))

@@ -3,14 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
+from tripstrata.functions.clock import month_label
 from tripstrata.plans.build import BuildReport, build
-from tripstrata.plans.ingest import ingest_months
+from tripstrata.plans.ingest import IngestReport, ingest_months
+from tripstrata.quality.periods import period_contents
 from tripstrata.sources.lookups import read_lookups
 from tripstrata.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class RunReport(BuildReport):
+    """A build, and the ingest that came before it."""
+
+    ingest: IngestReport
+
+    def months_frame(self) -> DataFrame:
+        """What the run did with each month: its load, the Bronze rows written, and its trips in Gold."""
+        measures = ["bronze_rows_written", "fact_rows", "revenue"]
+        periods = period_contents(self.warehouse, self.started_at)
+        by_month = periods.select(month_label("source_period").alias("load_month"), *measures)
+        months = self.ingest.to_frame().join(by_month, "load_month", "left")
+        return months.fillna(0, measures).orderBy("load_month")
+
+
 def run_monthly(
     warehouse: Warehouse,
     landing: str,
@@ -19,12 +39,13 @@ def run_monthly(
     *,
     force: bool = False,
     loaded_at: datetime | None = None,
-) -> BuildReport:
+) -> RunReport:
     """Load the months that are due into RAW, then build and check all other tables.
 
     The warehouse may be empty. A failed load raises before anything is built; failed checks are
-    returned in the report. Running again loads nothing and leaves the same contents.
+    returned in the report. With nothing due, the run checks everything and writes no trips.
     """
     lookups = read_lookups(warehouse.spark, lookup_folder)
-    ingest_months(warehouse.table("trips_raw"), landing, months, force=force, loaded_at=loaded_at)
-    return build(warehouse, lookups)
+    raw = warehouse.table("trips_raw")
+    ingest = ingest_months(raw, landing, months, force=force, loaded_at=loaded_at)
+    return RunReport(**vars(build(warehouse, lookups)), ingest=ingest)

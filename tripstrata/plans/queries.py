@@ -5,15 +5,20 @@ Each writes under ``root``, by default a new scratch folder, and returns what it
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.extract import Extract
+from tripstrata.operators.checks import Relationship, run_checks
 from tripstrata.plans.build import build
+from tripstrata.quality.suite import CHECKS
 from tripstrata.session import run_together, scratch_folder
 from tripstrata.warehouse import Warehouse, select_tables
 
+log = logging.getLogger(__name__)
+
 # An example for ``adhoc_star_sql`` that uses all seven Gold tables.
 AIRPORT_TIPPING_SQL = """
 SELECT d.year_month, t.day_part, z.is_airport AS from_airport, v.vendor_name,
@@ -72,6 +77,16 @@ def fact_trips(spark: SparkSession, folder: str, root: str | None = None) -> Dat
     return _store(spark, folder, root, "fact_trips").read("fact_trips")
 
 
+def dim_date(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store the calendar of the folder's settings, and log how many pickup and dropoff days it lacks."""
+    return _store_and_cover(spark, folder, root, "dim_date")
+
+
+def dim_time(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store the hour dimension, and log how many pickup and dropoff hours it lacks."""
+    return _store_and_cover(spark, folder, root, "dim_time")
+
+
 def dim_zone(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Store the zone dimension."""
     return _store(spark, folder, root, "dim_zone").read("dim_zone")
@@ -92,6 +107,18 @@ def dim_payment_type(spark: SparkSession, folder: str, root: str | None = None)
     return _store(spark, folder, root, "dim_payment_type").read("dim_payment_type")
 
 
+def _store_and_cover(spark: SparkSession, folder: str, root: str | None, name: str) -> DataFrame:
+    tables = {
+        name: _store(spark, folder, root, name).read(name),
+        "fact_trips": Extract(spark, folder).read("fact_trips"),
+    }
+    links = [check for check in CHECKS if isinstance(check, Relationship) and check.parent == name]
+    for result in run_checks(tables.get, links):
+        level = logging.INFO if result.passed else logging.WARNING
+        log.log(level, "%s lacks the %s of %d trips", name, result.check.column, result.violations)
+    return tables[name]
+
+
 def _store(spark: SparkSession, folder: str, root: str | None, *names: str) -> Warehouse:
     """Replace the named tables, each in one plan from the extract, storing nothing in between."""
     extract = Extract(spark, folder)

@@ -31,6 +31,7 @@ def refresh_bronze(
     build, starts from nothing. Files are published ``files_per_step`` at a time and never in part,
     so a long refresh that is stopped is simply run again and does what is left.
     """
+    bronze.recover()
     rows = to_bronze(raw, processed_at or datetime.now(UTC))
     if full_refresh or not bronze.exists():
         bronze.overwrite(rows)

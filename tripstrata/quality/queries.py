@@ -15,7 +15,7 @@ from tripstrata.functions import keys
 from tripstrata.functions.clock import minutes_between, seconds_between
 from tripstrata.layers import bronze, silver
 from tripstrata.operators import clipping, compare, copies, profiling, rules, violations
-from tripstrata.quality import deliveries, orphans, reconcile, reversals, verdicts
+from tripstrata.quality import deliveries, offenders, orphans, reconcile, reversals, suite, verdicts
 from tripstrata.schemas import ROW_ID, TRIP_COLUMNS
 
 CODE_LISTS = {
@@ -141,6 +141,14 @@ def check_business_rules(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.implausible_trips(open_tables(spark, folder).assessed_trips())
 
 
+def failed_check_rows(spark: SparkSession, folder: str, check: str | None = None) -> DataFrame:
+    """The violations behind all failed checks, or one, such as ``unique(fact_trips.trip_key)``."""
+    checks = [one for one in suite.CHECKS if check in (None, str(one))]
+    if not checks:
+        raise ValueError(f"no such check: {check}")
+    return offenders.offending_rows(open_tables(spark, folder), checks)
+
+
 def orphan_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Trips without a dimension row per foreign key, before and after cleaning."""
     return orphans.orphan_counts(open_tables(spark, folder).read)

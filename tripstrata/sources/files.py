@@ -37,24 +37,43 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(located).getLen()
 
 
-def read_bytes(spark: SparkSession, path: str, limit: int = 2**30) -> bytes:
-    """The contents of a small file, or the first ``limit`` bytes of any."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The whole contents of a small file."""
     file_system, located = _resolve(spark, path)
     stream = file_system.open(located)
     try:
-        return bytes(stream.readNBytes(limit))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def write_new_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file that appears complete or not at all. An existing file is never replaced."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
     file_system, located = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
+    file_system.mkdirs(located)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a free name in an existing folder."""
+    file_system, located = _resolve(spark, source)
+    if not file_system.rename(located, _resolve(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small file new contents."""
+    file_system, located = _resolve(spark, path)
+    stream = file_system.create(located)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(located) or not file_system.rename(draft, located):
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file that appears complete or not at all. An existing file is never replaced."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    if exists(spark, path):
         raise FileExistsError(f"{path} was written by another job in the meantime")
+    move(spark, draft, path)

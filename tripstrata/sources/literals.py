@@ -18,3 +18,8 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def frozen(summary: DataFrame) -> DataFrame:
+    """A small summary as it is now, so that it outlasts changes to the tables behind it."""
+    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)

@@ -8,11 +8,15 @@ travels in a spare column of the files.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
+from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
+
+from tripstrata.sources.literals import local_frame
 
 NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 HASH_MARK = "_"
@@ -36,8 +40,7 @@ def label_of_folder(folder: str) -> str | None:
     return None if label == NULL_LABEL else unquote(label)
 
 
-def is_hashed(folder: str) -> bool:
-    """Whether a folder's label stands in for its value."""
+def _is_hashed(folder: str) -> bool:
     return (label_of_folder(folder) or "").startswith(HASH_MARK)
 
 
@@ -51,6 +54,28 @@ def with_labels(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumns({SPARE_COLUMN: F.expr(f"if({fits}, NULL, {column})"), column: F.expr(label)})
 
 
-def with_values(rows: DataFrame, column: str) -> DataFrame:
-    """Undo ``with_labels``."""
-    return rows.withColumn(column, F.coalesce(SPARE_COLUMN, column)).drop(SPARE_COLUMN)
+def value_in(spark: SparkSession, folder: str) -> str | None:
+    """The partition value of a folder, as text."""
+    if _is_hashed(folder):
+        return spark.read.schema(f"{SPARE_COLUMN} string").parquet(folder).first()[0]
+    return label_of_folder(folder)
+
+
+def scan(
+    spark: SparkSession, base: str, folders: Sequence[str], schema: StructType, column: str
+) -> DataFrame:
+    """The rows of some partition folders under ``base``. A filter on ``column`` prunes any of them.
+
+    A hashed folder is a branch of its own with its value as a constant, so a filter removes it too.
+    """
+    paths = [f"{base}/{folder}" for folder in folders]
+    reader = spark.read.schema(schema).option("basePath", base)
+    branches = [
+        reader.parquet(path).withColumn(column, F.lit(value_in(spark, path)))
+        for path in filter(_is_hashed, paths)
+    ]
+    if named := [path for path in paths if not _is_hashed(path)]:
+        branches.append(reader.parquet(*named))
+    if not branches:
+        return local_frame(spark, [], schema)
+    return reduce(DataFrame.unionByName, branches).select(*schema.names)

@@ -1,51 +1,30 @@
-"""A Parquet table that is changed by writing a new folder and then pointing to it.
+"""A plain Parquet folder whose changes are written aside and then moved into place.
 
 Overwriting Parquet in place deletes before it writes, so a job that stops halfway leaves a month
-missing or cut short. Here Spark writes to a folder that nobody reads yet, and one small version
-file then lists the folders that make up the table::
+missing or cut short. Here Spark writes to a folder that nobody reads, and only finished files are
+renamed into the table, which any Parquet reader can open by its path::
 
-    <table>/_versions/00000002.json
-    <table>/data/write=<id>/<partition column>=<value>/part-....parquet
+    <table>/<partition column>=<value>/part-....parquet
+    <table>/_table.json                                  the declared columns, and notes
+    _changes/<table>/<change>/new, old                   staged files, replaced files
 
-A stopped job therefore changes nothing, and a frame keeps showing the version it was read from.
-Nothing is ever deleted: ``retired_folders`` tells a retention job what it may remove. A table has
-one writer at a time.
+The renames are listed in a file before the first is made. A job that stops earlier has changed
+nothing, and one that stops later is completed by the next writer. Nothing is ever deleted:
+``retired_folders`` tells a retention job what it may remove. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterable
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tripstrata.sources import files
-from tripstrata.sources.literals import local_frame
-from tripstrata.sources.partitions import (
-    SPARE_COLUMN,
-    is_hashed,
-    label_of_folder,
-    label_of_value,
-    with_labels,
-    with_values,
-)
+from tripstrata.sources import files, partitions
 
-
-@dataclass(frozen=True)
-class Version:
-    """One published state of a table. Number 0 stands for a table that does not exist yet."""
-
-    number: int
-    schema: StructType
-    folders: list[str]
-    token: str | None = None
-
-    def next(self, **changes) -> Version:
-        """The version that follows this one."""
-        return replace(self, number=self.number + 1, **changes)
+_DESCRIPTION = "_table.json"
 
 
 class Table:
@@ -55,111 +34,140 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
+        parent, slash, name = self.path.rpartition("/")
+        self._changes = f"{parent}{slash}_changes/{name}"
+        self._pending = f"{self._changes}/_pending.json"
 
     def exists(self) -> bool:
-        """Whether any version has been published."""
-        return bool(files.list_names(self.spark, f"{self.path}/_versions"))
+        """Whether the table has been written or declared."""
+        return bool(self._description())
 
     def schema(self) -> StructType:
-        """The current columns; none if the table does not exist."""
-        return self._current().schema
+        """The declared columns; none if the table does not exist."""
+        return StructType.fromJson(self._description().get("schema", {"fields": []}))
+
+    def edition(self) -> str | None:
+        """A name for the current rows, which changes whenever they or their columns do."""
+        return self._description().get("edition")
+
+    def notes(self) -> dict:
+        """What has been noted about the current edition."""
+        return self._description().get("notes", {})
 
     def partitions(self) -> set[str | None]:
-        """The partition values that have rows, as text. They come from the folder names if they can."""
-        version = self._current()
-        values = {label_of_folder(folder) for folder in version.folders if not is_hashed(folder)}
-        if hashed := list(filter(is_hashed, version.folders)):
-            texts = self._scan(version.schema, hashed).select(self.partition_by).distinct()
-            values.update(text for (text,) in texts.collect())
-        return values
-
-    def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The current rows, of all partitions or the given ones. Columns added later read as null."""
-        version = self._current()
-        if not version.number:
+        """The partition values that have rows, as text."""
+        return {partitions.value_in(self.spark, f"{self.path}/{name}") for name in self._folders()}
+
+    def read(self, values: Collection | None = None) -> DataFrame:
+        """The rows of all partitions or the given ones. Columns added later read as null.
+
+        Like any scan of files, the frame can be used until the rows that it covers are replaced.
+        """
+        if not (schema := self.schema()):
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        if partitions is None:
-            return self._scan(version.schema, version.folders)
-        labels = set(map(label_of_value, partitions))
-        return self._scan(version.schema, [f for f in version.folders if label_of_folder(f) in labels])
+        if self.partition_by is None:
+            return self.spark.read.schema(schema).parquet(self.path)
+        labels = None if values is None else map(partitions.label_of_value, values)
+        return partitions.scan(self.spark, self.path, self._folders(labels), schema, self.partition_by)
 
     def declare(self, schema: StructType) -> None:
         """Create the table without rows, or add the columns that it lacks. No row is rewritten."""
-        base = self._current()
-        widened = _widened(base.schema, schema)
-        if widened != base.schema:
-            self._publish(base.next(schema=widened))
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows and the schema."""
-        base = self._current()
-        self._publish(base.next(schema=rows.schema.toNullable(), folders=self._write(rows)))
+        change, stored = self._begin(), self.schema()
+        if (widened := _widened(stored, schema)) != stored:
+            self._publish(change, _describe(widened))
+
+    def annotate(self, **notes: object) -> None:
+        """Add notes to the current edition. They last until the rows or columns change."""
+        change, description = self._begin(), self._description()
+        if not notes.items() <= description["notes"].items():
+            self._publish(change, {**description, "notes": description["notes"] | notes})
+
+    def overwrite(self, rows: DataFrame, **notes: object) -> None:
+        """Replace all rows and the schema, by exchanging the whole folder."""
+        change = self._begin()
+        self._stage(rows, change)
+        retire = [(self.path, f"{change}/old")] if files.exists(self.spark, self.path) else []
+        self._publish(change, _describe(rows.schema, **notes), [*retire, (f"{change}/new", self.path)])
+
+    def append(self, rows: DataFrame, dropping: Collection = ()) -> None:
+        """Add rows to a partitioned table, and drop the old rows of the partitions in ``dropping``.
+
+        New columns are added at the end.
+        """
+        self._change_partitions(rows, dropping, replacing=False)
 
-    def append(self, rows: DataFrame, dropping: Collection = (), token: str | None = None) -> None:
-        """Add rows, and in the same step drop the old rows of the partitions in ``dropping``.
+    def replace_partitions(self, rows: DataFrame, dropping: Collection = ()) -> DataFrame:
+        """Replace the partitions that ``rows`` fall into, and empty the others in ``dropping``.
 
-        New columns are added at the end. Repeating the latest append with the same ``token`` does
-        nothing, which makes a replayed micro-batch harmless.
+        Returns the rows that went.
         """
-        base = self._current()
-        if token is None or token != base.token:
-            schema = _widened(base.schema, rows.schema)
-            folders = _without(base.folders, map(label_of_value, dropping)) + self._write(rows)
-            self._publish(base.next(schema=schema, folders=folders, token=token or base.token))
-
-    def replace_partitions(self, rows: DataFrame, dropping: Collection = ()) -> None:
-        """Replace the partitions that ``rows`` fall into, and empty the others in ``dropping``."""
-        base = self._current()
-        schema = _widened(base.schema, rows.schema)
-        written = self._write(rows)
-        replaced = [*map(label_of_value, dropping), *map(label_of_folder, written)]
-        self._publish(base.next(schema=schema, folders=_without(base.folders, replaced) + written))
+        return self._change_partitions(rows, dropping, replacing=True)
+
+    def recover(self) -> None:
+        """Complete the publish of a job that was stopped in the middle of it, if there is one."""
+        if files.exists(self.spark, self._pending):
+            self._carry_out(json.loads(files.read_bytes(self.spark, self._pending)), resuming=True)
 
     def retired_folders(self) -> list[str]:
         """Folders of replaced rows and stopped jobs. Ask while no job is writing the table."""
-        live = set(self._current().folders)
-        writes = files.list_names(self.spark, f"{self.path}/data")
-        present = (folder for write in writes for folder in self._folders_of(write) or [write])
-        return [f"{self.path}/data/{folder}" for folder in present if folder not in live]
-
-    def _current(self) -> Version:
-        names = files.list_names(self.spark, f"{self.path}/_versions")
-        if not names:
-            return Version(0, StructType(), [])
-        stored = json.loads(files.read_bytes(self.spark, f"{self.path}/_versions/{names[-1]}"))
-        return Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
-
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        if not folders:
-            return local_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(StructType([*schema]).add(SPARE_COLUMN, "string"))
-        data = f"{self.path}/data"
-        rows = reader.option("basePath", data).parquet(*(f"{data}/{folder}" for folder in folders))
-        if any(map(is_hashed, folders)):
-            rows = with_values(rows, self.partition_by)
-        return rows.to(schema)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        write = f"write=w{uuid.uuid4().hex}"
-        if self.partition_by:
-            rows = with_labels(rows, self.partition_by)
-        rows.write.parquet(f"{self.path}/data/{write}", partitionBy=self.partition_by)
-        return self._folders_of(write)
+        self.recover()
+        return [f"{self._changes}/{name}" for name in files.list_names(self.spark, self._changes)]
 
-    def _folders_of(self, write: str) -> list[str]:
-        if self.partition_by is None:
-            return [write]
-        names = files.list_names(self.spark, f"{self.path}/data/{write}")
-        return [f"{write}/{name}" for name in names]
+    def _description(self) -> dict:
+        if files.exists(self.spark, self._pending):
+            raise OSError(f"{self.path} is being published; if its job was stopped, run that again")
+        path = f"{self.path}/{_DESCRIPTION}"
+        return json.loads(files.read_bytes(self.spark, path)) if files.exists(self.spark, path) else {}
 
-    def _publish(self, version: Version) -> None:
-        text = json.dumps({**vars(version), "schema": version.schema.jsonValue()}, indent=1)
-        files.write_new_text(self.spark, f"{self.path}/_versions/{version.number:08d}.json", text)
+    def _folders(self, labels: Iterable[str | None] | None = None) -> list[str]:
+        names = files.list_names(self.spark, self.path)
+        wanted = None if labels is None else set(labels)
+        return [name for name in names if wanted is None or partitions.label_of_folder(name) in wanted]
 
+    def _begin(self) -> str:
+        self.recover()
+        return f"{self._changes}/{uuid.uuid4().hex}"
 
-def _without(folders: list[str], labels: Iterable[str | None]) -> list[str]:
-    dropped = set(labels)
-    return [folder for folder in folders if label_of_folder(folder) not in dropped]
+    def _stage(self, rows: DataFrame, change: str) -> None:
+        if self.partition_by:
+            rows = partitions.with_labels(rows, self.partition_by)
+        rows.write.parquet(f"{change}/new", partitionBy=self.partition_by)
+
+    def _change_partitions(self, rows: DataFrame, dropping: Collection, *, replacing: bool) -> DataFrame:
+        change = self._begin()
+        schema = _widened(self.schema(), rows.schema)
+        self._stage(rows, change)
+        written = files.list_names(self.spark, f"{change}/new")
+        labels = [*map(partitions.label_of_value, dropping)]
+        going = self._folders(labels + [*map(partitions.label_of_folder, written if replacing else ())])
+        staying = set(self._folders()) - set(going)
+        coming = [name for name in written if name not in staying]
+        for name in staying.intersection(written):
+            coming += [f"{name}/{file}" for file in files.list_names(self.spark, f"{change}/new/{name}")]
+        if going or coming:
+            files.make_folder(self.spark, f"{change}/old")
+            moves = [(f"{self.path}/{name}", f"{change}/old/{name}") for name in going]
+            moves += [(f"{change}/new/{name}", f"{self.path}/{name}") for name in coming]
+            self._publish(change, _describe(schema), moves)
+        gone = going if replacing else []
+        return partitions.scan(self.spark, f"{change}/old", gone, schema, self.partition_by)
+
+    def _publish(self, change: str, description: dict, moves: Sequence[tuple[str, str]] = ()) -> None:
+        plan = {"change": change, "description": description, "moves": moves}
+        files.make_folder(self.spark, change)
+        files.write_new_text(self.spark, self._pending, json.dumps(plan))
+        self._carry_out(plan, resuming=False)
+
+    def _carry_out(self, plan: dict, *, resuming: bool) -> None:
+        for source, target in plan["moves"]:
+            if not (resuming and files.exists(self.spark, target)):
+                files.move(self.spark, source, target)
+        files.write_text(self.spark, f"{self.path}/{_DESCRIPTION}", json.dumps(plan["description"]))
+        files.move(self.spark, self._pending, f"{plan['change']}/_published.json")
+
+
+def _describe(schema: StructType, **notes: object) -> dict:
+    return {"schema": schema.toNullable().jsonValue(), "edition": uuid.uuid4().hex, "notes": notes}
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

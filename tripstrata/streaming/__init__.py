@@ -1,6 +1,6 @@
 """Structured Streaming jobs. Each run handles all that has arrived since the last, then stops.
 
 There are no watermarks, because a copy or a reversal counts however late it comes. Whatever grows
-with the trips is therefore remembered in tables partitioned by pickup month, not in a state store,
-and a batch reads only the months that it has rows for.
+with the trips is therefore remembered in tables partitioned by pickup day, not in a state store,
+and a batch reads only the days that it has rows for.
 """

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import hour_start
+from tripstrata.functions.clock import hour_start, month_start
 from tripstrata.functions.measures import exact_sum
 from tripstrata.operators.merge import distinct_values, merge_rows
 from tripstrata.session import cached, configured
-from tripstrata.streaming.runs import MONTH, monthly_table, until_drained, with_month
+from tripstrata.sources.table import Table
+from tripstrata.streaming.runs import until_drained
 from tripstrata.streaming.validation import assess_by_file
 
 KEY = ("pickup_hour", "borough")
+# The totals do not grow with the trips, so a whole month of them is cheap to rewrite.
+MONTH = "pickup_month"
 # A query opens a state store per shuffle partition, and keeps the number it first started with.
 # Tasks send only their totals per key, so a few are enough at any scale.
 STATE_PARTITIONS = 8
@@ -32,8 +35,9 @@ def track_hourly_demand(raw_rows: DataFrame, zone_lookup: DataFrame, folder: str
         .groupBy(hour_start("pickup_datetime").alias("pickup_hour"), "borough")
         .agg(F.count("*").alias("trips"), exact_sum("total_amount").alias("revenue"))
     )
-    dated = with_month(totals, "pickup_hour")
-    demand = monthly_table(dated, f"{folder}/demand")
+    dated = totals.withColumn(MONTH, month_start("pickup_hour"))
+    demand = Table(raw_rows.sparkSession, f"{folder}/demand", MONTH)
+    demand.declare(dated.schema)
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         with cached(changed):

@@ -5,24 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tripstrata.operators.copies import FINGERPRINT, Identity, first_copies, with_fingerprint
-from tripstrata.operators.merge import distinct_values
+from tripstrata.operators.merge import append_rows, distinct_values
 from tripstrata.schemas import TRIP_COLUMNS
 from tripstrata.sources.table import Table
-from tripstrata.streaming.runs import MONTH, drain, monthly_table, with_month
+from tripstrata.streaming.runs import DAY, daily_table, drain, with_day
 
 SAME_RECORD = Identity(TRIP_COLUMNS, anchor="tpep_pickup_datetime")
 
 
 def keep_distinct_trips(raw_rows: DataFrame, folder: str) -> DataFrame:
     """Store one copy of every distinct trip in ``<folder>/trips``, and return that table."""
-    dated = with_month(raw_rows, SAME_RECORD.anchor)
-    trips = monthly_table(with_fingerprint(dated, SAME_RECORD), f"{folder}/trips")
+    dated = with_day(raw_rows, SAME_RECORD.anchor)
+    trips = daily_table(with_fingerprint(dated, SAME_RECORD), f"{folder}/trips")
     drain(dated, f"{folder}/checkpoint", lambda batch, _: _append_unseen(trips, batch))
-    return trips.read().drop(MONTH, *FINGERPRINT)
+    return trips.read().drop(DAY, *FINGERPRINT)
 
 
 def _append_unseen(trips: Table, batch: DataFrame) -> None:
     """Repeats within the batch fall away before the shuffle. On a replay, nothing is unseen."""
-    seen = trips.read(distinct_values(batch, MONTH)).select(*FINGERPRINT)
+    seen = trips.read(distinct_values(batch, DAY)).select(*FINGERPRINT)
     distinct = with_fingerprint(first_copies(batch, SAME_RECORD), SAME_RECORD)
-    trips.append(distinct.join(seen, list(FINGERPRINT), "left_anti").hint("rebalance", MONTH))
+    append_rows(trips, distinct.join(seen, list(FINGERPRINT), "left_anti"))

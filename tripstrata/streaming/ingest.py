@@ -2,29 +2,66 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.plans.build import BuildReport, build
 from tripstrata.plans.ingest import declared_columns
 from tripstrata.schemas import RAW_SCHEMA
-from tripstrata.sources.landing import published_files, require_readable, with_source
+from tripstrata.sources.landing import SOURCE_PREFIX, published_files, require_readable, with_source
 from tripstrata.sources.table import Table
 from tripstrata.streaming.runs import drain, read_stream
+from tripstrata.warehouse import Warehouse
 
 
 def ingest_new_files(raw: Table, landing: str, checkpoint: str) -> None:
     """Load each file that has arrived since the last run into RAW, exactly once.
 
-    A batch replaces the partitions of its files, so replaying it after a stop doubles nothing. A
-    file that is rewritten under the same name is not new; reload it with a forced ``ingest_months``.
+    A file that RAW holds is left alone, also under a new checkpoint or when a batch is replayed after
+    a stop. To take in a republished file, use a forced ``ingest_months``.
     """
-    require_readable(raw.spark, landing, published_files(raw.spark, landing))
-    raw.declare(RAW_SCHEMA)
-    arrivals = read_stream(raw.spark, landing, declared_columns(raw), pathGlobFilter="*.parquet")
 
     def load(records: DataFrame, _batch_id: int) -> None:
-        raw.replace_partitions(records.withColumn("loaded_at", F.lit(datetime.now(UTC))))
+        raw.append(records.withColumn("loaded_at", F.lit(datetime.now(UTC))))
+
+    drain(_unloaded_records(raw, landing), checkpoint, load)
+
+
+def follow_landing(
+    warehouse: Warehouse,
+    landing: str,
+    lookups: Mapping[str, DataFrame],
+    checkpoint: str,
+    load_time: Callable[[str], datetime] = lambda _file_name: datetime.now(UTC),
+) -> BuildReport:
+    """Like ``ingest_new_files``, but one file at a time, each followed by a checked and gated build.
+
+    Returns the last build. A run without new files builds once too: that finishes the work of a run
+    that was stopped after a load, and otherwise writes no trips.
+    """
+    raw, builds = warehouse.table("trips_raw"), []
+
+    def load_and_build(records: DataFrame, _batch_id: int) -> None:
+        if first := records.select("source_file").first():
+            loaded_at = load_time(first.source_file.removeprefix(SOURCE_PREFIX))
+            raw.append(records.withColumn("loaded_at", F.lit(loaded_at)))
+            builds.append(build(warehouse, lookups))
+
+    drain(_unloaded_records(raw, landing, maxFilesPerTrigger=1), checkpoint, load_and_build)
+    return builds[-1] if builds else build(warehouse, lookups)
 
-    drain(with_source(arrivals), checkpoint, load)
+
+def _unloaded_records(raw: Table, landing: str, **options: int) -> DataFrame:
+    """The stream of records in files that RAW lacks. Spark does not open the other files."""
+    published = published_files(raw.spark, landing)
+    raw.declare(RAW_SCHEMA)
+    paths = raw.partitions() - {None}
+    held = {path.rpartition("/")[2] for path in paths}
+    held |= {name for name in published if any(path.endswith(name) for path in paths)}
+    require_readable(raw.spark, landing, [name for name in published if name not in held])
+    columns = declared_columns(raw)
+    arrivals = read_stream(raw.spark, landing, columns, pathGlobFilter="*.parquet", **options)
+    return with_source(arrivals.where(~F.col("_metadata.file_name").isin(sorted(held))))

@@ -2,43 +2,60 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.layers.silver import standardize
-from tripstrata.operators.merge import distinct_values
+from tripstrata.operators.merge import append_rows, distinct_values, merge_rows
 from tripstrata.operators.salting import salted_lookup
 from tripstrata.quality.reversals import MATCH_KEY, with_match_key
 from tripstrata.schemas import ROW_ID
-from tripstrata.session import cached
-from tripstrata.streaming.runs import MONTH, drain, monthly_table, with_month
+from tripstrata.session import cached, run_together
+from tripstrata.sources.table import Table
+from tripstrata.streaming.runs import DAY, daily_table, drain, with_day
+
+_KEY = [DAY, *MATCH_KEY]
 
 
 def track_reversal_matches(raw_rows: DataFrame, folder: str) -> DataFrame:
     """Keep every reversal that has ``twins`` in ``<folder>/matches``, and return that table.
 
     A stream-stream join would hold all rows in state and emit every pair. Instead, each batch adds
-    its reversals and its counts of positive rows per match key to two tables, and the matches of the
-    months that it touches are derived anew from those.
+    its reversals and its counts of positive rows per match key to two tables. Only the matches of the
+    batch's own keys are derived anew, and only a day on which one of them changes is rewritten.
     """
-    keyed = with_month(with_match_key(standardize(raw_rows)), "pickup_datetime")
-    matchable = keyed.select(MONTH, *MATCH_KEY, *ROW_ID, "total_amount").where(
+    keyed = with_day(with_match_key(standardize(raw_rows)), "pickup_datetime")
+    matchable = keyed.select(*_KEY, *ROW_ID, "total_amount").where(
         "pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL AND total_amount != 0"
     )
-    reversals = monthly_table(_reversals(matchable), f"{folder}/reversals")
-    twins = monthly_table(_twin_counts(matchable), f"{folder}/twins")
-    matches = monthly_table(_matches(reversals.read(()), twins.read(())), f"{folder}/matches")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            months = distinct_values(batch, MONTH)
-            for table, rows in ((reversals, _reversals(batch)), (twins, _twin_counts(batch))):
-                table.append(rows.hint("rebalance", MONTH), token=f"batch {batch_id}")
-        current = _matches(reversals.read(months), twins.read(months))
-        matches.replace_partitions(current.hint("rebalance", MONTH))
+    reversals = daily_table(_reversals(_numbered(matchable, 0)), f"{folder}/reversals")
+    twins = daily_table(_twin_counts(_numbered(matchable, 0)), f"{folder}/twins")
+    matches = daily_table(_matches(reversals.read(()), twins.read(())), f"{folder}/matches")
+
+    def store(rows: DataFrame, batch_id: int) -> None:
+        with cached(_numbered(rows, batch_id)) as batch:
+            days = distinct_values(batch, DAY)
+            additions = (reversals, _reversals(batch)), (twins, _twin_counts(batch))
+            run_together(rows.sparkSession, [partial(_add_once, *x, days, batch_id) for x in additions])
+            with cached(reversals.read(days).join(batch, _KEY, "left_semi")) as touched:
+                days = distinct_values(touched, DAY)
+                with cached(_matches(touched, twins.read(days))) as changed:
+                    merge_rows(matches, MATCH_KEY, days, delete=changed, insert=changed)
 
     drain(matchable, f"{folder}/checkpoint", store)
-    return matches.read().drop(MONTH)
+    return matches.read().select(*ROW_ID, "pickup_datetime", "total_amount", "twins")
+
+
+def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+
+def _add_once(table: Table, rows: DataFrame, days: list, batch_id: int) -> None:
+    """An append lands whole or not at all, so one row of a replayed batch shows that it is stored."""
+    if table.read(days).where(F.col("batch_id") == batch_id).isEmpty():
+        append_rows(table, rows)
 
 
 def _reversals(rows: DataFrame) -> DataFrame:
@@ -46,10 +63,10 @@ def _reversals(rows: DataFrame) -> DataFrame:
 
 
 def _twin_counts(rows: DataFrame) -> DataFrame:
-    return rows.where("total_amount > 0").groupBy(MONTH, *MATCH_KEY).agg(F.count("*").alias("twins"))
+    return rows.where("total_amount > 0").groupBy(*_KEY, "batch_id").agg(F.count("*").alias("twins"))
 
 
 def _matches(reversals: DataFrame, twin_counts: DataFrame) -> DataFrame:
-    totals = twin_counts.groupBy(*MATCH_KEY).agg(F.sum("twins").alias("twins"))
-    matched = salted_lookup(reversals, totals, MATCH_KEY, ROW_ID)
-    return matched.select(*ROW_ID, "pickup_datetime", "total_amount", "twins", MONTH)
+    wanted = twin_counts.join(reversals.select(_KEY).distinct(), _KEY, "left_semi")
+    totals = wanted.groupBy(_KEY).agg(F.sum("twins").alias("twins"))
+    return salted_lookup(reversals.drop("batch_id"), totals, _KEY, ROW_ID)

@@ -5,15 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tripstrata.functions.clock import month_start
 from tripstrata.schemas import RAW_SCHEMA
 from tripstrata.sources.landing import STRICT_READ
 from tripstrata.sources.table import Table
 
-MONTH = "pickup_month"
+DAY = "pickup_day"
 
 # By default Spark ignores a file whose modification time is a week older than the newest it has seen.
 NEVER_TOO_OLD = {"maxFileAge": "36500d"}
@@ -37,13 +37,13 @@ def drain(stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, int],
     until_drained(stream, checkpoint).foreachBatch(store).start().awaitTermination()
 
 
-def with_month(rows: DataFrame, time: str) -> DataFrame:
-    """Add the partition column. Copies and twins share their pickup time, and so their month."""
-    return rows.withColumn(MONTH, month_start(time))
+def with_day(rows: DataFrame, time: str) -> DataFrame:
+    """Add the partition column. Copies and twins share their pickup time, and so their day."""
+    return rows.withColumn(DAY, F.col(time).cast("date"))
 
 
-def monthly_table(rows_like: DataFrame, path: str) -> Table:
+def daily_table(rows_like: DataFrame, path: str) -> Table:
     """The table at ``path`` for rows with these columns, created empty if it is not there yet."""
-    table = Table(rows_like.sparkSession, path, MONTH)
+    table = Table(rows_like.sparkSession, path, DAY)
     table.declare(rows_like.schema)
     return table

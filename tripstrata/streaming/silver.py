@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tripstrata.layers.silver import SAME_TRIP
 from tripstrata.operators.copies import first_copies, precedence
-from tripstrata.operators.merge import distinct_values, merge_rows
+from tripstrata.operators.merge import append_rows, distinct_values, merge_rows
 from tripstrata.schemas import LINEAGE_COLUMNS
 from tripstrata.session import cached
 from tripstrata.sources.table import Table
-from tripstrata.streaming.runs import MONTH, drain, monthly_table, with_month
+from tripstrata.streaming.runs import DAY, daily_table, drain, with_day
 from tripstrata.streaming.validation import assess_by_file
 
-LEADER_COLUMNS = (MONTH, "trip_id", *LINEAGE_COLUMNS)
+LEADER_COLUMNS = (DAY, "trip_id", *LINEAGE_COLUMNS)
 
 
 def maintain_silver(raw_rows: DataFrame, folder: str) -> DataFrame:
@@ -23,23 +23,23 @@ def maintain_silver(raw_rows: DataFrame, folder: str) -> DataFrame:
     Copies rank by their lineage, not by their arrival. ``<folder>/leaders`` remembers every copy
     that has led its trip, rejected ones too, since they keep a sound but lower copy out.
     """
-    dated = with_month(raw_rows, SAME_TRIP.anchor)
+    dated = with_day(raw_rows, SAME_TRIP.anchor)
     assessed = assess_by_file(dated)
-    silver = monthly_table(_sound(assessed), f"{folder}/silver_trips")
-    leaders = monthly_table(assessed.select(*LEADER_COLUMNS), f"{folder}/leaders")
+    silver = daily_table(_sound(assessed), f"{folder}/silver_trips")
+    leaders = daily_table(assessed.select(*LEADER_COLUMNS), f"{folder}/leaders")
     drain(dated, f"{folder}/checkpoint", lambda batch, _: _apply(silver, leaders, batch))
-    return silver.read().drop(MONTH)
+    return silver.read().drop(DAY)
 
 
 def _apply(silver: Table, leaders: Table, batch: DataFrame) -> None:
     """Silver is written first: until the leaders follow, a replay finds the same winners again."""
-    months = distinct_values(batch, MONTH)
+    days = distinct_values(batch, DAY)
     challengers = assess_by_file(first_copies(batch, SAME_TRIP)).alias("new")
     holds_its_lead = F.expr("new.trip_id = old.trip_id") & (precedence("old.") >= precedence("new."))
-    winners = challengers.join(leaders.read(months).alias("old"), holds_its_lead, "left_anti")
+    winners = challengers.join(leaders.read(days).alias("old"), holds_its_lead, "left_anti")
     with cached(winners):
-        merge_rows(silver, ["trip_id"], months, delete=winners, insert=_sound(winners))
-        leaders.append(winners.select(*LEADER_COLUMNS).hint("rebalance", MONTH))
+        merge_rows(silver, ["trip_id"], days, delete=winners, insert=_sound(winners))
+        append_rows(leaders, winners.select(*LEADER_COLUMNS))
 
 
 def _sound(assessed: DataFrame) -> DataFrame:

@@ -7,8 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstrata.dictionary import DEFAULT_SETTINGS, Settings
 from tripstrata.layers import bronze, gold, silver
+from tripstrata.operators.rules import Rules
+from tripstrata.schemas import LOOKUP_SCHEMAS, RAW_SCHEMA
+from tripstrata.settings import load_settings
+from tripstrata.sources.literals import local_frame
 from tripstrata.sources.table import Table
 
 
@@ -51,17 +54,38 @@ def select_tables(selection: Collection[str]) -> list[str]:
     return [name for name, spec in TABLES.items() if name in selection or spec.layer in selection]
 
 
+def ancestors(name: str) -> list[str]:
+    """The tables that a table is derived from, directly or not, nearest first."""
+    parent = TABLES[name].parent
+    return [parent, *ancestors(parent)] if parent else []
+
+
 class Tables:
     """The sixteen tables by name, whether they are stored or computed on demand."""
 
-    def __init__(self, spark: SparkSession, settings: Settings = DEFAULT_SETTINGS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.settings = settings
+        self.root = str(root).rstrip("/")
+
+    def has(self, name: str) -> bool:
+        """Whether the table can be read."""
+        return True
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
         raise NotImplementedError
 
+    def read_or_empty(self, name: str) -> DataFrame:
+        """Like ``read``, but a table that has not been built has its columns and no rows."""
+        return self.read(name) if self.has(name) else self._empty(name)
+
+    def _empty(self, name: str) -> DataFrame:
+        schema = {"trips_raw": RAW_SCHEMA, **LOOKUP_SCHEMAS}.get(name)
+        if schema is None:
+            parent = TABLES[name].parent
+            schema = self.derive(name, parent and self._empty(parent)).schema
+        return local_frame(self.spark, [], schema)
+
     def assessed_trips(self) -> DataFrame:
         """The audit for readers that need no ``duplicate_rank``."""
         return self.read("silver_audit").drop("duplicate_rank")
@@ -70,7 +94,9 @@ class Tables:
         """The audit rows that rank first among their copies, rejected ones included."""
         return self.read("silver_audit").where("duplicate_rank = 1")
 
-    def derive(self, name: str, parent: DataFrame | None = None) -> DataFrame:
+    def derive(
+        self, name: str, parent: DataFrame | None = None, rules: Rules | None = None
+    ) -> DataFrame:
         """Compute a table, arranged for storing, from the current or the given parent rows."""
         if parent is None and TABLES[name].parent:
             parent = self.read(TABLES[name].parent)
@@ -78,7 +104,7 @@ class Tables:
             case "bronze_trips":
                 return bronze.to_bronze(parent)
             case "silver_audit":
-                return silver.audit_trips(parent, clustered=True)
+                return silver.audit_trips(parent, rules, clustered=True)
             case "silver_trips":
                 return silver.valid_trips(parent)
             case "silver_quality_summary":
@@ -86,12 +112,12 @@ class Tables:
             case "fact_trips":
                 return gold.fact_trips(parent)
             case "dim_date":
-                span = self.settings.calendar_start, self.settings.calendar_end
-                return gold.dim_date(self.spark, *span)
+                settings = load_settings(self.spark, self.root)
+                return gold.dim_date(self.spark, settings.calendar_start, settings.calendar_end)
             case "dim_time":
                 return gold.dim_time(self.spark)
             case "dim_zone":
-                return gold.dim_zone(parent, self.settings.airport_names)
+                return gold.dim_zone(parent, load_settings(self.spark, self.root).airport_names)
             case "dim_vendor":
                 return gold.dim_vendor(parent)
             case "dim_rate_code":
@@ -102,20 +128,13 @@ class Tables:
 
 
 class Warehouse(Tables):
-    """The stored tables, at ``<root>/<layer>/<table>``.
+    """The stored tables: plain Parquet folders at ``<root>/<layer>/<table>``.
 
     Pass ``raw`` when RAW is kept by someone else; it is then read where it lies, never copied.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        settings: Settings = DEFAULT_SETTINGS,
-        raw: DataFrame | None = None,
-    ):
-        super().__init__(spark, settings)
-        self.root = root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, raw: DataFrame | None = None):
+        super().__init__(spark, root)
         self._external = {} if raw is None else {"trips_raw": raw}
 
     def table(self, name: str) -> Table:
@@ -124,16 +143,20 @@ class Warehouse(Tables):
         return Table(self.spark, f"{self.root}/{spec.layer}/{name}", spec.partition_by)
 
     def has(self, name: str) -> bool:
-        """Whether the table can be read."""
         return name in self._external or self.table(name).exists()
 
     def read(self, name: str) -> DataFrame:
         return self._external[name] if name in self._external else self.table(name).read()
 
+    def recover(self) -> None:
+        """Complete any publish that a stopped job has left half done."""
+        for name in TABLES:
+            self.table(name).recover()
+
     def register_views(self, selection: Collection[str] = ("gold",)) -> list[str]:
         """Make the existing selected tables available to ``spark.sql``, and return their names.
 
-        A view shows the version that was current when it was registered.
+        Register them again after a build, since a view lists its files only once.
         """
         names = [name for name in select_tables(selection) if self.has(name)]
         for name in names:
