@@ -14,6 +14,7 @@ import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -104,7 +105,6 @@ def fit_quality(
     partitioned. Null labels are ignored. Without examples, every text scores 0.5.
     """
     features, rule = features or HashedNgrams(), rule or Ftrl()
-    intercept = 1 << features.bits
     examples = labelled_sample(docs, labels, label, max_examples)
     shards = max(1, math.ceil(examples.count() / examples_per_shard))
 
@@ -114,24 +114,16 @@ def fit_quality(
         lists = [lists_by_row(row, column, len(texts)) for column in columns]
         return pa.StructArray.from_arrays(lists, ["features", "values"])
 
-    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = state.copy()
-        for batch in batches:
-            for target, present, values in zip(*batch.columns, strict=True):
-                present = np.append(present.values.to_numpy(), intercept)
-                rule.update(own, present, np.append(values.values.to_numpy(), 1.0), target.as_py())
-        yield pa.record_batch({"state": [own.astype(np.float32).tobytes()]})
-
     order = F.xxhash64("doc_id")
     shard = F.pmod(order, shards).cast("int")
     dealt = examples.repartitionById(shards, shard).sortWithinPartitions(order)
     vector = map_texts(sparse_vectors, "struct<features: array<int>, values: array<float>>")
-    state = np.zeros((2, intercept + 1))
+    state = np.zeros((2, (1 << features.bits) + 1), np.float32)
     with cached(dealt.select("label", vector.alias("vector")).select("label", "vector.*")) as vectors:
-        for _ in range(epochs):
-            trained = vectors.mapInArrow(train_shard, "state binary").collect()
+        for _ in range(epochs if vectors.count() else 0):
+            trained = vectors.mapInArrow(partial(_train_shard, rule, state), "state binary").collect()
             states = [np.frombuffer(row.state, np.float32).reshape(state.shape) for row in trained]
-            state = np.mean(states or [state], axis=0, dtype=np.float64)
+            state = np.mean(states, axis=0)
     return QualityModel(features, rule.weights(state))
 
 
@@ -148,6 +140,18 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.withColumn("score", map_texts(probability, "double"))
 
 
+def _train_shard(
+    rule: Ftrl, start: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One epoch over a shard's rows ``(label, features, values)``. The last feature is always 1."""
+    state = start.astype(np.float64)
+    for batch in batches:
+        for label, features, values in zip(*batch.columns, strict=True):
+            with_intercept = np.append(features.values.to_numpy(), -1)
+            rule.update(state, with_intercept, np.append(values.values.to_numpy(), 1.0), label.as_py())
+    yield pa.record_batch({"state": [state.astype(np.float32).tobytes()]})
+
+
 def _shapes(words: Words) -> np.ndarray:
     """A hash of each word's shape. Bit 0 stands for all other characters, and bit 1 for a repeat."""
     kind_of = np.ones(256, np.uint64)
