@@ -68,7 +68,9 @@ def redact_personal_data(
 
     A text without spans, null included, stays as it is.
     """
-    findings = _findings(docs, seeds, settings or Bootstrap())
+    findings = _findings(docs, seeds, settings or Bootstrap()).drop("rule_spans")
+    if findings.select(F.explode("spans")).count() <= BROADCAST_ROWS:
+        findings = F.broadcast(findings)
     redacted = replace_spans(
         docs["text"], findings["spans"], lambda one: F.format_string("[%s]", F.upper(one["kind"]))
     )
