@@ -35,12 +35,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers, and recount ``n_chars`` where it is given."""
-    redacted = redact_personal_data(docs)
+    """Replace personal data by markers. ``n_chars``, if given, changes by as much as the text does."""
     if "n_chars" not in docs.columns:
-        return redacted
-    recounted = F.when(F.col("n_chars").isNotNull(), F.coalesce(F.length("text"), "n_chars"))
-    return redacted.withColumn("n_chars", recounted)
+        return redact_personal_data(docs)
+    n_chars, length = F.col("n_chars"), F.coalesce(F.length("text"), F.lit(0))
+    redacted = redact_personal_data(docs.withColumn("n_chars", n_chars - length))
+    return redacted.withColumn("n_chars", n_chars + length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
