@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripstrata.schemas import RAW_SCHEMA, TRIP_SCHEMA
-from tripstrata.session import create_session
+from tripstrata.session import configured, create_session
 
 LOAD_TIME = datetime(2025, 9, 5, 6, tzinfo=UTC)
 # A session time zone in which 2025-03-09 02:30 does not exist.
@@ -130,8 +130,9 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
 
 
 def files_read(frame: DataFrame) -> int:
-    """Run a plan without shuffles, and count the files that its scans opened."""
-    frame.collect()
+    """Run a plan, and count the files that its scans opened."""
+    with configured(frame.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        frame.collect()
     leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
     counters = (leaves.apply(index).metrics().get("numFiles") for index in range(leaves.size()))
     return sum(counter.get().value() for counter in counters if counter.isDefined())

@@ -6,8 +6,8 @@ import os
 from datetime import date
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,7 +104,8 @@ def test_a_botched_month_stops_at_silver_and_leaves_the_fact_table_as_it_was(run
     assert not_ok(report) == {"silver_trips": "failed", "fact_trips": "skipped"}
     assert [str(failure.check) for failure in report.failures] == ["not_null(silver_trips.total_amount)"]
     assert warehouse.read("silver_trips").count() == 4
-    (offender,) = failed_check_rows(warehouse.spark, warehouse.root).collect()
+    stale_fact, offender = sorted(failed_check_rows(warehouse.spark, warehouse.root).collect())
+    assert stale_fact[:3] + stale_fact[-2:] == ("fact_trips", "*", "reconcile", 3, 4)
     assert offender[:5] == ("silver_trips", "total_amount", "not_null", path_of("2025-08"), 1)
 
     later = build(Warehouse(warehouse.spark, warehouse.root), select=["fact_trips"])
@@ -134,8 +135,8 @@ def test_a_run_stopped_after_bronze_is_finished_and_any_client_can_read_gold(run
     assert run().succeeded
 
     expected = [(date(2025, 6, 1), 1), (date(2025, 7, 1), 1)]
-    trips = duckdb.read_parquet(f"{warehouse.root}/gold/fact_trips/**/*.parquet")
-    assert sorted(trips.aggregate("source_period, count(*)").fetchall()) == expected
+    trips = pq.read_table(f"{warehouse.root}/gold/fact_trips")
+    assert sorted(trips["source_period"].to_pylist()) == ["2025-06-01", "2025-07-01"]
     seen = gold_as_published(warehouse.spark, warehouse.root).collect()
     assert {row.table_name for row in seen} == set(select_tables(["gold"]))
     assert sorted(row[1:3] for row in seen if row.table_name == "fact_trips") == expected
@@ -245,9 +246,9 @@ def test_a_merge_equals_a_rebuild_and_spares_unchanged_months(warehouse, landing
     assert moves == {5: (0, 0, 1, 1), 6: (0, 1, 0, 0), 7: (1, 1, 1, 2), 8: (0, 1, 1, 1), 9: (1, 0, 0, 1)}
     assert fact.read([date(2025, 5, 1)]).inputFiles() == may
 
-    merged = fact.read()
+    merged, merged_files = fact.read().toArrow(), fact.read().inputFiles()
     assert merge_fact(fact, reload.raw).where("inserted + deleted > 0").isEmpty()
-    assert set(fact.read().inputFiles()) == set(merged.inputFiles())
+    assert set(fact.read().inputFiles()) == set(merged_files)
     build(warehouse, select=TRIP_TABLES, checked=False)
     assert_same(merged, fact.read())
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -9,20 +10,31 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.paths import period_of_path
 from tripstrata.schemas import LINEAGE_COLUMNS
+from tripstrata.sources.literals import local_frame
 
 BRONZE_LINEAGE = ("_source_file", "_source_period", "_source_row_number", "_loaded_at")
 
 
-def to_bronze(raw: DataFrame, processed_at: datetime | None = None) -> DataFrame:
-    """Keep every source column, and mark lineage with an underscore so that none can clash."""
+def to_bronze(
+    raw: DataFrame, processed_at: datetime | None = None, files: Collection[str | None] | None = None
+) -> DataFrame:
+    """Keep every source column, and mark lineage with an underscore so that none can clash.
+
+    Given the ``files`` that the rows come from, the month is parsed once per file, not once per row.
+    """
+    period = period_of_path("source_file")
+    if files is not None:
+        periods = local_frame(raw.sparkSession, zip(files), "_file string")
+        periods = F.broadcast(periods.withColumn("_period", period_of_path("_file")))
+        raw, period = raw.join(periods, F.expr("source_file = _file"), "left"), F.col("_period")
     lineage = {
         "_source_file": F.col("source_file"),
-        "_source_period": period_of_path("source_file"),
+        "_source_period": period,
         "_source_row_number": F.col("source_row_number"),
         "_loaded_at": F.col("loaded_at"),
         "_bronze_processed_at": F.lit(processed_at or datetime.now(UTC)),
     }
-    return raw.withColumns(lineage).drop(*LINEAGE_COLUMNS)
+    return raw.withColumns(lineage).drop(*LINEAGE_COLUMNS, "_file", "_period")
 
 
 def with_plain_lineage(bronze: DataFrame) -> DataFrame:

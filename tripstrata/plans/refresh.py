@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.layers.bronze import to_bronze, with_plain_lineage
 from tripstrata.operators.compare import changed_files
-from tripstrata.operators.merge import is_one_of
+from tripstrata.operators.merge import distinct_values, is_one_of
 from tripstrata.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -32,15 +32,17 @@ def refresh_bronze(
     so a long refresh that is stopped is simply run again and does what is left.
     """
     bronze.recover()
-    rows = to_bronze(raw, processed_at or datetime.now(UTC))
+    processed_at = processed_at or datetime.now(UTC)
     if full_refresh or not bronze.exists():
-        bronze.overwrite(rows)
-        return bronze.partitions()
+        files = set(distinct_values(raw, "source_file"))
+        bronze.overwrite(to_bronze(raw, processed_at, files))
+        return files
 
     changes = changed_files(raw, with_plain_lineage(bronze.read())).select("source_file")
     due = sorted((change.source_file for change in changes.collect()), key=str)
-    bronze.declare(rows.schema)
+    bronze.declare(to_bronze(raw).schema)
     for step in batched(due, files_per_step):
-        bronze.replace_partitions(rows.where(is_one_of(F.col("_source_file"), step)))
+        rows = raw.where(is_one_of(F.col("source_file"), step))
+        bronze.replace_partitions(to_bronze(rows, processed_at, step))
         log.info("refreshed %d files in Bronze", len(step))
     return set(due)

@@ -24,6 +24,8 @@ TUNING = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Unlike the default type, this one has statistics, so checks on load times skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # No reader here uses these histograms, and keeping them costs the writer time on every value.
+    "spark.hadoop.parquet.size.statistics.enabled": "false",
     # A task holds rows of few partitions, so it can write them without sorting first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # One build generates more classes than the default cache keeps compiled.
