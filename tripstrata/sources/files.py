@@ -3,12 +3,23 @@
 from __future__ import annotations
 
 import uuid
+from functools import cache
 
+from py4j.java_gateway import JVMView
 from pyspark.sql import SparkSession
 
 
+@cache
+def _java(jvm: JVMView, name: str):
+    return getattr(jvm, name)
+
+
+def _path(spark: SparkSession, path: str):
+    return _java(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
 def _resolve(spark: SparkSession, path: str):
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    located = _path(spark, path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -56,7 +67,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a free name in an existing folder."""
     file_system, located = _resolve(spark, source)
-    if not file_system.rename(located, _resolve(spark, target)[1]):
+    if not file_system.rename(located, _path(spark, target)):
         raise OSError(f"could not move {source} to {target}")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tripstrata.schemas import RAW_SCHEMA
+from tripstrata.session import configured
 from tripstrata.sources.landing import STRICT_READ
 from tripstrata.sources.table import Table
 
@@ -34,7 +35,15 @@ def until_drained(stream: DataFrame, checkpoint: str) -> DataStreamWriter:
 
 def drain(stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, int], None]) -> None:
     """Pass every pending batch and its id to ``store``, which must tolerate a replay of the last."""
-    until_drained(stream, checkpoint).foreachBatch(store).start().awaitTermination()
+    spark = stream.sparkSession
+    # Late rows touch many days with a few rows each. By default Spark would list those folders with
+    # a task apiece, and then write them all from a single task.
+    cores = str(spark.sparkContext.defaultParallelism)
+    with (
+        configured(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores),
+        configured(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"),
+    ):
+        until_drained(stream, checkpoint).foreachBatch(store).start().awaitTermination()
 
 
 def with_day(rows: DataFrame, time: str) -> DataFrame:
