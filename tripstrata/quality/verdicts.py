@@ -10,7 +10,7 @@ from tripstrata.functions.clock import duration_minutes, month_start
 from tripstrata.functions.measures import percent
 from tripstrata.layers.bronze import with_plain_lineage
 from tripstrata.layers.silver import CHARGE_COLUMNS, SAME_TRIP, assess, verdict
-from tripstrata.operators.copies import count_copies, precedence
+from tripstrata.operators.copies import FINGERPRINT, Identity, count_copies, precedence, with_fingerprint
 from tripstrata.quality.suite import IMPLAUSIBLE_TRIP
 from tripstrata.schemas import ROW_ID
 
@@ -65,10 +65,12 @@ def duplicate_groups(bronze: DataFrame) -> DataFrame:
     """One row per group of exact repeats, named after its first-ranked copy.
 
     ``is_lost`` marks a sound trip that is missing from Silver because a rejected copy outranks it.
-    Only rows that have a copy are keyed and assessed.
+    Trips go by their fingerprints, so only those, the lineage and what the rules test are shuffled.
     """
-    repeats = assess(count_copies(with_plain_lineage(bronze), SAME_TRIP).where("copies > 1"))
-    groups = repeats.groupBy("trip_id").agg(
+    keyed = with_fingerprint(with_plain_lineage(bronze), SAME_TRIP)
+    keyed = keyed.withColumn("trip", F.struct(*FINGERPRINT)).drop(*FINGERPRINT)
+    repeats = assess(count_copies(keyed, Identity(["trip"], SAME_TRIP.anchor)).where("copies > 1"))
+    groups = repeats.groupBy("trip").agg(
         F.max_by(F.struct(*ROW_ID, "rejection_reason"), precedence()).alias("first"),
         F.count("*").alias("copies"),
         F.count_distinct("source_file").alias("files"),
