@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
 SPACE = ord(" ")
 # Punctuation and spaces outside ASCII: the Latin-1, general and CJK blocks.
 _WIDE_PUNCTUATION = r"[\x{a0}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}]"
@@ -37,6 +39,19 @@ def map_texts(
     return F.arrow_udf(over_batches, returns)("text")
 
 
+def once_per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """A function for tasks that returns ``build()``, which each Python worker calls only once."""
+    # A worker keeps its own copy of a broadcast value from one task to the next.
+    slot = spark.sparkContext.broadcast([])
+
+    def built() -> T:
+        if not slot.value:
+            slot.value.append(build())
+        return slot.value[0]
+
+    return built
+
+
 def utf8_bytes(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the bounds of each text in them. Nothing is copied."""
     _, offsets, data = texts.buffers()

@@ -12,7 +12,9 @@ import heapq
 import math
 import os
 from collections.abc import Sequence
+from functools import partial
 from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripstrata.llm.batches import map_texts
+from tripstrata.llm.batches import map_texts, once_per_worker
 from tripstrata.llm.tokenizing import BatchEncoder
 
 CAPACITY = 1024
@@ -51,18 +53,16 @@ def cut_pieces(
     half the capacity, because differencing evens out windows only if each gets several pieces.
     """
     path = tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    definition = Path(path).read_text(encoding="utf-8")
-    encoder = None
+    encoder = once_per_worker(docs.sparkSession, partial(BatchEncoder, Path(path).read_text("utf-8")))
 
     def pieces_of(texts: pa.LargeStringArray) -> pa.Array:
-        nonlocal encoder
-        encoder = encoder or BatchEncoder(definition)
-        ids, bounds = encoder.encode(texts)
-        documents = (np.append(ids[start:stop], end_id) for start, stop in pairwise(bounds))
-        return pa.array([_cut(document.astype("<u4"), capacity) for document in documents])
+        ids, bounds = encoder().encode(texts)
+        ended = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
+        spans = pairwise(bounds + np.arange(len(bounds)))
+        return pa.array([_cut(ended[start:stop], capacity) for start, stop in spans])
 
     piece = "struct<start: long, length: long, doc_tokens: long, ids: binary>"
-    pieces = map_texts(pieces_of, f"array<{piece}>", chunk_bytes=1 << 23)
+    pieces = map_texts(pieces_of, f"array<{piece}>", chunk_bytes=5_000_000)
     return docs.select("doc_id", F.inline_outer(pieces))
 
 
@@ -114,10 +114,10 @@ def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     if max(lengths, default=0) > capacity:
         raise ValueError(f"a piece of {max(lengths)} tokens exceeds the capacity of {capacity}")
     full = [[position] for position, length in enumerate(lengths) if length == capacity]
-    partial = {position: length for position, length in enumerate(lengths) if length < capacity}
-    count = max(1, math.ceil(sum(partial.values()) / capacity))
+    short = {position: length for position, length in enumerate(lengths) if length < capacity}
+    count = max(1, math.ceil(sum(short.values()) / capacity))
     while True:
-        windows = largest_differencing(partial, count)
+        windows = largest_differencing(short, count)
         excess = sum(max(0, tokens - capacity) for tokens, _ in windows)
         if not excess:
             return full + [members for _, members in windows]
@@ -139,7 +139,7 @@ def largest_differencing(lengths: dict[int, int], count: int) -> list[tuple[int,
         facing = zip(first[empty_in_second:], reversed(second[empty_in_first:]), strict=True)
         merged = first[:empty_in_second] + second[:empty_in_first]
         merged += [(x + y, of_x + of_y) for (x, of_x), (y, of_y) in facing]
-        merged.sort(key=lambda window: -window[0])
+        merged.sort(key=itemgetter(0), reverse=True)
         spread = merged[0][0] - (merged[-1][0] if len(merged) == count else 0)
         heapq.heappush(heap, (-spread, tie_break, merged))
     return heap[0][2] if heap else []

@@ -7,20 +7,23 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tripstrata.llm.batches import SPACE, from_utf8, utf8_bytes
 
 # The first UTF-8 byte of every white space character outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_WORDS_PER_CALL = 500
+_WORDS_PER_CALL = 200
+# Common words turn up early, so the first ones seen are the ones to remember.
+_MEMORY_BYTES = 40_000_000
 
 
 class BatchEncoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
     Byte-level BPE never merges across the space that opens a word. For such a tokenizer, texts are
-    cut there and each distinct word of a batch is encoded once, which is several times faster.
+    cut there and only words that have not been seen yet are encoded, which is several times faster.
     """
 
     def __init__(self, definition: str) -> None:
@@ -36,6 +39,8 @@ class BatchEncoder:
         for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token_id] = len(token.content.encode())
             self._opens_word[token.content.encode()[0]] = False
+        self._known_words = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text in them."""
@@ -46,11 +51,26 @@ class BatchEncoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = from_utf8(data, cuts).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
+        ids = self._look_up(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
+    def _look_up(self, words: pa.LargeStringArray) -> pa.LargeListArray:
+        """The ids of distinct words, from memory where possible."""
+        place = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(place >= 0)
+        new = np.delete(np.arange(len(words)), place[known])
+        new_words = words.take(new)
+        new_ids = self._encode_words(new_words) if len(new) else self._known_ids[:0]
+        ids = pa.concat_arrays([self._known_ids.take(known), new_ids])
+        if self._known_words.nbytes + self._known_ids.nbytes < _MEMORY_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return ids.take(np.argsort(np.append(place[known], new)))
+
     def _begins_word(self, data: np.ndarray) -> np.ndarray:
-        return np.append((data[:-1] == SPACE) & self._opens_word[data[1:]], False)
+        spaces, begins = np.flatnonzero(data[:-1] == SPACE), np.zeros(len(data), bool)
+        begins[spaces] = self._opens_word[data[spaces + 1]]
+        return begins
 
     def _encode_words(self, words: pa.LargeStringArray) -> pa.LargeListArray:
         """Encode many words per call, and divide the ids among them by the bytes that they cover."""
@@ -71,7 +91,7 @@ class BatchEncoder:
 
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
-    absorbs_spaces = any(
+    spans_a_cut = any(
         " " in token["content"] or token["lstrip"] or token["rstrip"]
         for token in definition.get("added_tokens", [])
     )
@@ -82,5 +102,5 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not definition.get("normalizer")
         and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and not absorbs_spaces
+        and not spans_a_cut
     )
