@@ -57,6 +57,11 @@ def test_insults_at_the_end_of_a_long_text_are_caught_and_odd_rows_stay(spark, p
     assert [row[:2] for row in kept.collect()] == ODD_ROWS
 
 
+def test_a_text_with_broken_utf8_is_still_scored(spark, paired_model):
+    broken = spark.sql("SELECT string(X'FF' || binary(' idiot')) AS text")
+    assert score_toxicity(broken, paired_model).select("score").first().score > 0.5
+
+
 def test_each_mention_is_swapped_within_its_family():
     families = [("person", "man", "woman")]
     assert list(counterfactuals("a man, a woman, a mantis", families)) == [

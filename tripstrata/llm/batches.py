@@ -25,7 +25,8 @@ def map_texts(
 ) -> Column:
     """Apply ``compute`` to the ``text`` column, in chunks of whole texts. A null text is empty.
 
-    A chunk exceeds ``chunk_bytes`` by one text at most, which bounds the memory of a task.
+    A chunk exceeds ``chunk_bytes`` by one text at most, which bounds the memory of a task. Bytes
+    that are not UTF-8 arrive as replacement characters.
     """
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -36,7 +37,7 @@ def map_texts(
             for start, stop in pairwise(cuts):
                 yield pa.array(compute(texts[start:stop]))
 
-    return F.arrow_udf(over_batches, returns)("text")
+    return F.arrow_udf(over_batches, returns)(F.make_valid_utf8("text"))
 
 
 def once_per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:

@@ -45,7 +45,7 @@ def embedding_groups(
 
     A row has no links if its id or label is null, or if its vector is null, empty, zero or has a
     null or non-finite component. Vectors of different lengths are not linked. Repeated rows are
-    linked with each other like any copies.
+    linked with each other like any copies; different vectors under one id may pool their links.
     """
     rows = vectors.select("vec_id", "embedding", "label")
     usable = rows.where(_is_usable())

@@ -35,5 +35,5 @@ def with_positions(
     starts = zip(sums, accumulate(sums.values(), initial=0), strict=False)
     offsets = local_frame(frame.sparkSession, starts, "part long, start long")
     placed = stored.join(F.broadcast(offsets), part == offsets["part"])
-    others = [stored[column] for column in stored.columns if column != name]
+    others = [stored[f"`{column}`"] for column in stored.columns if column != name]
     return placed.select(*others, (offsets["start"] + before).alias(name)), sum(sums.values())
