@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.llm.batches import chain_hashes, hash_strings, map_texts, ngrams, scramble, split_words
+from tripstrata.llm.columns import BROADCAST_ROWS, broadcast_if_small
 from tripstrata.llm.components import connected_components, merge_labels, relabel
 from tripstrata.session import materialized, run_together
 
@@ -76,7 +77,7 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     groups = near_duplicate_groups(docs, **options).where(F.col("doc_id").isNotNull())
     per_id = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     affected = materialized(per_id.where(~F.col("kept") | (F.col("rows") > 1)), "duplicates")
-    untouched = docs.join(affected.select("doc_id"), "doc_id", "left_anti")
+    untouched = docs.join(broadcast_if_small(affected, BROADCAST_ROWS), "doc_id", "left_anti")
     repeated = materialized(affected.where("kept").select("doc_id"), "repeated-ids")
     once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return untouched.unionByName(once).select(*docs.columns)
@@ -135,7 +136,8 @@ def _shared_buckets(distinct: DataFrame) -> DataFrame:
     """
     banded = distinct.select(F.col("first_id").alias("doc_id"), F.explode("buckets").alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("crowd"))
-    members = banded.join(materialized(sizes.where(F.col("crowd") > 1), "buckets"), "bucket")
+    shared = materialized(sizes.where(F.col("crowd") > 1), "buckets")
+    members = banded.join(broadcast_if_small(shared, BROADCAST_ROWS), "bucket")
     centrality = F.sum("crowd").over(Window.partitionBy("doc_id"))
     return materialized(members.withColumn("centrality", centrality), "bucket-members")
 
@@ -147,7 +149,8 @@ def _link_buckets(docs: DataFrame, members: DataFrame, shingle_words: int, perce
         lists = [shingles.view(np.int64) for shingles in shingle_sets(texts, shingle_words)]
         return pa.array(lists, pa.list_(pa.int64()))
 
-    involved = docs.select("doc_id", "text").join(members.select("doc_id"), "doc_id", "left_semi")
+    ids = materialized(members.select("doc_id").distinct(), "involved-ids")
+    involved = docs.join(broadcast_if_small(ids, BROADCAST_ROWS), "doc_id", "left_semi")
     full_sets = involved.select("doc_id", map_texts(shingle_lists, "array<long>").alias("shingles"))
     most_central = F.min_by("doc_id", F.struct(-F.col("centrality"), "doc_id")).alias("a")
     sets, centres = run_together(
