@@ -24,7 +24,8 @@ ODD_ROWS = [
 ]
 # Names that the operators use inside or add to their results.
 CLASHING = """key hash score label bucket shard slot part start spans rule_spans containment n_items kept
-    component_id fingerprint sequence_id offset lang_pred curve_index value rows nodes page""".split()
+    component_id fingerprint sequence_id offset lang_pred curve_index value rows nodes page
+    with.dot""".split()
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

@@ -46,7 +46,8 @@ def near_duplicate_groups(
     alike, and far fewer above that.
 
     A null or blank text has no shingles and no links. A row without an id has no links, a null
-    component, and is kept. Rows that share an id are one node, linked through any of their texts.
+    component, and is kept. Repeated rows get a result each. If one id has several texts, it can join
+    the components of those texts.
     """
     sign = map_texts(
         lambda texts: _signatures(shingle_sets(texts, shingle_words), bands, permutations_per_band),
@@ -77,10 +78,11 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     groups = near_duplicate_groups(docs, **options).where(F.col("doc_id").isNotNull())
     per_id = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     affected = materialized(per_id.where(~F.col("kept") | (F.col("rows") > 1)), "duplicates")
-    untouched = docs.join(broadcast_if_small(affected, BROADCAST_ROWS), "doc_id", "left_anti")
     repeated = materialized(affected.where("kept").select("doc_id"), "repeated-ids")
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return untouched.unionByName(once).select(*docs.columns)
+    affected = broadcast_if_small(affected, BROADCAST_ROWS)
+    untouched = docs.join(affected, docs["doc_id"] == affected["doc_id"], "left_anti")
+    repeats = docs.join(repeated, docs["doc_id"] == repeated["doc_id"], "left_semi")
+    return untouched.union(repeats.dropDuplicates(["doc_id", "text"]))
 
 
 def shingle_sets(texts: pa.LargeStringArray, shingle_words: int) -> list[np.ndarray]:
