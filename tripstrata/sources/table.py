@@ -145,7 +145,8 @@ class Table:
         for name in staying.intersection(written):
             coming += [f"{name}/{file}" for file in files.list_names(self.spark, f"{change}/new/{name}")]
         if going or coming:
-            files.make_folder(self.spark, f"{change}/old")
+            for folder in (self.path, f"{change}/old"):
+                files.make_folder(self.spark, folder)
             moves = [(f"{self.path}/{name}", f"{change}/old/{name}") for name in going]
             moves += [(f"{change}/new/{name}", f"{self.path}/{name}") for name in coming]
             self._publish(change, _describe(schema), moves)
