@@ -8,7 +8,10 @@ import re
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, with_clashes
+from tests.support import plan_of
+from tripstrata.llm import decontamination
 from tripstrata.llm.decontamination import drop_contaminated, find_leaks, mark_contaminated
+from tripstrata.session import materialized
 from tripstrata.sources.literals import local_frame
 
 
@@ -56,6 +59,19 @@ def test_documents_are_marked_or_dropped_with_their_columns(spark):
     assert kept.columns == docs.columns and kept.count() == len(ODD_ROWS) - 2
 
 
+def test_the_search_splits_each_text_once_and_shuffles_only_its_hits(spark, monkeypatch):
+    plans = {}
+
+    def recording(frame, label):
+        plans[label] = plan_of(frame)
+        return materialized(frame, label)
+
+    monkeypatch.setattr(decontamination, "materialized", recording)
+    find_leaks(materialized(documents(spark, ODD_ROWS), "docs"), benchmark(spark, [(1, "a b c d e")]))
+    search = plans["leak-candidates"]
+    assert search.count("regexp_extract_all") == search.count("Exchange hashpartitioning") == 1
+
+
 def test_an_empty_side_gives_no_leaks(spark):
     assert drop_contaminated(documents(spark, [(1, "a b c d e")]), benchmark(spark, [])).count() == 1
     assert find_leaks(documents(spark, []), benchmark(spark, [(1, "a b c d e")])).isEmpty()

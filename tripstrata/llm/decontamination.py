@@ -127,6 +127,8 @@ def _sketches(docs: DataFrame, width: int, depth: float) -> DataFrame:
     ascending = F.sort_array(F.array_distinct(_shingles(width, hashed=True)))
     sets = docs.select(row_key().alias("key"), ascending.alias("hashes"))
     partition = F.ceil(F.log(_PARTITION_RATIO, F.array_size("hashes")))
-    bounded = sets.withColumn("upper_bound", F.ceil(F.pow(_PARTITION_RATIO, partition)))
+    # If the bound could be null, Spark would shingle every text a second time just to rule that out.
+    upper_bound = F.coalesce(F.ceil(F.pow(_PARTITION_RATIO, partition)), F.lit(0))
+    bounded = sets.withColumn("upper_bound", upper_bound)
     sketch = F.slice("hashes", 1, F.ceil(depth * F.col("upper_bound")).cast("int"))
     return bounded.select("key", "upper_bound", F.posexplode(sketch).alias("rank", "hash"))
