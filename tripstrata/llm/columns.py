@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -29,12 +30,12 @@ def row_key() -> Column:
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add to each document the columns of its row in ``findings``, or nulls if it has none.
 
-    ``findings`` has at most one row per ``key``, which is a ``row_key``.
+    ``findings`` has at most one row per ``key``, which is a ``row_key``. The key is computed ahead of
+    the join, so that texts enter its shuffle only if the caller goes on to use them.
     """
-    names = [name for name in findings.columns if name != "key"]
-    others = docs.drop(*names)
-    joined = others.join(findings, row_key() == findings["key"], "left")
-    return joined.select(others["*"], *(findings[name] for name in names))
+    key = f"key_{uuid.uuid4().hex}"
+    findings = findings.withColumnRenamed("key", key)
+    return docs.drop(*findings.columns).withColumn(key, row_key()).join(findings, key, "left").drop(key)
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int) -> DataFrame:
