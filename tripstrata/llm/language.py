@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.llm.batches import SPACE, map_texts, plain_letters, utf8_bytes
+from tripstrata.llm.batches import SPACE, map_texts, once_per_worker, plain_letters, utf8_bytes
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
@@ -58,17 +58,18 @@ def identify_language(docs: DataFrame, references: Mapping[str, str]) -> DataFra
 
     Case, digits and punctuation are ignored. A text that is null or has no letter is ``und`` with a
     score of 0, as is every text if there are no references. A tie goes to the first language by name.
+    Each worker holds about 250 bytes of automaton per byte of reference.
     """
     if not references:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     names = sorted(references)
     symbols = [_symbols(pa.array([references[name]], pa.large_string()))[0][:-1] for name in names]
     bits_per_phrase = np.array([math.log2(len(reference) + 1) for reference in symbols])
-    automata = docs.sparkSession.sparkContext.broadcast([phrase_automaton(x) for x in symbols])
+    automata = once_per_worker(docs.sparkSession, lambda: [phrase_automaton(x) for x in symbols])
 
     def cheapest(texts: pa.LargeStringArray) -> pa.StructArray:
         data, starts = _symbols(texts)
-        phrases = [count_phrases(data, starts, *automaton) for automaton in automata.value]
+        phrases = [count_phrases(data, starts, *automaton) for automaton in automata()]
         bits = np.column_stack(phrases) * bits_per_phrase
         score = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
         winner = pa.array(names).take(bits.argmin(axis=1))
