@@ -18,14 +18,27 @@ from tripstrata.llm.queries import read_table, toxicity_model
 from tripstrata.llm.toxicity import drop_toxic
 from tripstrata.session import materialized
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 2 MB at a time from now on, unless the session has chosen a size.
+
+    Spark's default is 64 MB, which every task holds several times over outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "2m")
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the corpus's labels finds toxic."""
+    _use_small_batches(spark)
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose five-word shingles are 80 % alike."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -45,6 +58,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of 1024."""
+    _use_small_batches(spark)
     return pack_documents(docs)
 
 

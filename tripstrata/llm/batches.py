@@ -36,6 +36,9 @@ def map_texts(
             cuts = [*np.flatnonzero(np.diff(chunk, prepend=-1)), len(texts)]
             for start, stop in pairwise(cuts):
                 yield pa.array(compute(texts[start:stop]))
+                # Workers live on between tasks, and allocators would hold on to their peak.
+                pa.default_memory_pool().release_unused()
+                pa.system_memory_pool().release_unused()
 
     return F.arrow_udf(over_batches, returns)(F.make_valid_utf8("text"))
 
