@@ -22,12 +22,12 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def _use_small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python 2 MB at a time from now on, unless the session has chosen a size.
+    """Hand texts to Python 1 MB at a time from now on, unless the session has chosen a size.
 
     Spark's default is 64 MB, which every task holds several times over outside the heap.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "2m")
+        spark.conf.set(_BATCH_BYTES, "1m")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,8 +15,9 @@ from tripstrata.llm.batches import SPACE, from_utf8, utf8_bytes
 # The first UTF-8 byte of every white space character outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _WORDS_PER_CALL = 200
-# Common words turn up early, so the first ones seen are the ones to remember.
-_MEMORY_BYTES = 40_000_000
+# Common words turn up early, so the first ones seen are the ones to remember. Every worker holds
+# them, twice while they grow, and rarer words would save it little time.
+_MEMORY_BYTES = 12_000_000
 
 
 class BatchEncoder:
