@@ -26,6 +26,7 @@ def definition(name: str = "byte_bpe_50k.json") -> str:
 def test_batches_get_the_ids_of_single_texts(name):
     chance = random.Random(1)
     bits = [*"   \n\t\x00\x1f\x85\xa0 　aZé日😀7.'<", "'s", "'ll", " the", "<|endoftext|>"]
+    bits += [*",!?;:ÿ×ßЖя\xad", "ing", "tion"]
     texts = ["".join(chance.choices(bits, k=chance.randrange(25))) for _ in range(3000)]
     tokenizer, encoder = Tokenizer.from_str(definition(name)), BatchEncoder(definition(name))
     for batch in (slice(1000, 2000), slice(1000, 1500), slice(0, 3000)):
