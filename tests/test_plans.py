@@ -61,6 +61,11 @@ def test_the_widest_projections_can_be_compiled(spark, sample, name):
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
 
 
+def test_positive_rows_without_a_reversal_are_dropped_before_the_shuffle(spark, sample):
+    plan = plan_of(REPORTS["match_reversals"](spark, sample))
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("LeftSemi")
+
+
 def test_row_checks_are_pushed_into_the_scan(ungated_warehouse):
     conditions = {"missing": "trip_id IS NULL", "unlisted": "NOT (payment_type_id BETWEEN 0 AND 6)"}
     plan = plan_of(offences(ungated_warehouse.read("silver_trips"), conditions), "formatted")

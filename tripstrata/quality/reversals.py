@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripstrata.dictionary import NEGATIVE_TOTAL
 from tripstrata.functions.clock import month_label
 from tripstrata.functions.measures import SUM_TYPE, sum_or_zero
+from tripstrata.session import materialized
 
 # A reversal and its twin agree in all of these. A null matches nothing.
 MATCH_KEY = (
@@ -30,14 +31,17 @@ def with_match_key(trips: DataFrame) -> DataFrame:
 
 
 def match_reversals(audit: DataFrame) -> DataFrame:
-    """Per month, the rows rejected for a negative total, and how many mirror a positive row."""
-    keyed = with_match_key(audit)
-    reversals = keyed.where(F.col("rejection_reason") == NEGATIVE_TOTAL)
-    twins = keyed.where("total_amount > 0").select(*MATCH_KEY).distinct()
+    """Per month, the rows rejected for a negative total, and how many mirror a positive row.
+
+    The reversals' keys are stored first, so that Spark knows their size. While it can broadcast
+    them, only positive rows with such a key are shuffled; beyond that, one row per positive key is.
+    """
+    keyed, key = with_match_key(audit), list(MATCH_KEY)
+    negative = keyed.where(F.col("rejection_reason") == NEGATIVE_TOTAL)
+    reversals = materialized(negative.groupBy("source_period", *key).count(), "reversals")
+    twins = keyed.where("total_amount > 0").select(key).distinct().join(reversals, key, "left_semi")
     return (
-        reversals.groupBy("source_period", *MATCH_KEY)
-        .count()
-        .join(twins.withColumn("has_twin", F.lit(True)), list(MATCH_KEY), "left")
+        reversals.join(twins.withColumn("has_twin", F.lit(True)), key, "left")
         .withColumn("matched", F.expr("if(has_twin, count, 0)"))
         .groupBy("source_period")
         .agg(
