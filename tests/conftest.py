@@ -15,7 +15,7 @@ from tests.odd_rows import write_odd_extract
 from tests.support import DAYLIGHT_SAVING_ZONE, start_session
 from tripstrata.extract import Extract
 from tripstrata.plans.build import build
-from tripstrata.session import configured, scratch_folder
+from tripstrata.session import WRITE_SETTINGS, configured, scratch_folder
 from tripstrata.sources import files
 from tripstrata.warehouse import Warehouse
 
@@ -25,6 +25,16 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return start_session(tmp_path_factory.mktemp("scratch"))
 
 
+@pytest.fixture
+def untuned(spark: SparkSession) -> SparkSession:
+    """A session with Spark's own settings for writing, in which no table is small enough to broadcast."""
+    session = spark.newSession()
+    for key in ("spark.sql.parquet.compression.codec", *WRITE_SETTINGS):
+        session.conf.unset(key)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data() -> Path:
     """The folder that holds the extracts sf0.001, sf0.01 and sf0.1."""

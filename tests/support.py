@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -138,6 +141,47 @@ def files_read(frame: DataFrame) -> int:
     return sum(counter.get().value() for counter in counters if counter.isDefined())
 
 
+@dataclass
+class Cost:
+    """What some jobs cost, in bytes. ``memory`` adds up the tasks' peaks in the hungriest stage."""
+
+    shuffled: int = 0
+    memory: int = 0
+
+
+@contextmanager
+def cost_of(spark: SparkSession) -> Iterator[Cost]:
+    """The cost of the jobs that a block starts, streams included. It is known once the block ends."""
+    context, cost = spark.sparkContext._jsc.sc(), Cost()
+
+    def next_job() -> int:
+        group = uuid.uuid4().hex
+        spark.sparkContext.setJobGroup(group, "marker")
+        spark.range(1).collect()
+        context.clearJobGroup()
+        context.listenerBus().waitUntilEmpty()
+        return spark.sparkContext.statusTracker().getJobIdsForGroup(group)[0]
+
+    first = next_job()
+    yield cost
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, next_job()))
+    for stage in map(context.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds}):
+        cost.shuffled += stage.shuffleWriteBytes()
+        cost.memory = max(cost.memory, stage.peakExecutionMemory())
+
+
+def many_trips(spark: SparkSession, count: int) -> DataFrame:
+    """RAW rows of one file and day: ``count`` different sound trips, a second apart."""
+    later = "make_dt_interval(0, 0, 0, id)"
+    changes = {
+        "tpep_pickup_datetime": f"tpep_pickup_datetime + {later}",
+        "tpep_dropoff_datetime": f"tpep_dropoff_datetime + {later}",
+        "source_row_number": "id + 1",
+    }
+    rows = spark.range(count).crossJoin(raw_frame(spark, in_file("2025-07", [trip()])))
+    return rows.selectExpr(*(f"{changes.get(name, name)} AS {name}" for name in RAW_SCHEMA.names))
+
+
 def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]
 

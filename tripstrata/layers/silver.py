@@ -17,7 +17,13 @@ from tripstrata.functions.cleaning import (
 from tripstrata.functions.clock import month_start, seconds_between
 from tripstrata.functions.keys import NULL_MARKER, surrogate_key
 from tripstrata.layers.bronze import with_plain_lineage
-from tripstrata.operators.copies import Identity, first_copies, rank_copies
+from tripstrata.operators.copies import (
+    Identity,
+    first_copies,
+    first_copies_in_place,
+    rank_copies,
+    rank_copies_in_place,
+)
 from tripstrata.operators.rules import Rules, first_broken_rule
 from tripstrata.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 
@@ -49,6 +55,8 @@ SAME_TRIP = Identity(
     tuple(map(_key_input, TRIP_SCHEMA)),
     anchor="tpep_pickup_datetime",
     joined_texts=tuple(field.name for field in TRIP_SCHEMA if field.dataType == StringType()),
+    # Only columns ahead of the first text, since a separator in a text can shift those after it.
+    marks=("tpep_dropoff_datetime", "trip_distance"),
 )
 
 
@@ -117,20 +125,22 @@ def assess(records: DataFrame, rules: Rules | None = None) -> DataFrame:
     return standardize(records, trip_id()).withColumn("rejection_reason", reason)
 
 
-def audit_trips(bronze: DataFrame, rules: Rules | None = None, *, clustered: bool = False) -> DataFrame:
+def audit_trips(bronze: DataFrame, rules: Rules | None = None, *, in_place: bool = False) -> DataFrame:
     """Every Bronze row, assessed and ranked among its exact repeats.
 
     Ranks span all files and include rejected rows, so a copy in the wrong month's file can outrank
-    the sound one. Ranking comes first because raw values are narrower to shuffle. ``clustered``
-    arranges the result by pickup time, for storing.
+    the sound one. Ranking comes first because raw values are narrower to shuffle. ``in_place`` scans
+    Bronze three times but shuffles only its repeats, which pays when most columns are used.
     """
-    assessed = assess(rank_copies(with_plain_lineage(bronze), SAME_TRIP, clustered=clustered), rules)
+    rank = rank_copies_in_place if in_place else rank_copies
+    assessed = assess(rank(with_plain_lineage(bronze), SAME_TRIP), rules)
     return assessed.selectExpr("* EXCEPT (duplicate_rank)", "duplicate_rank")
 
 
-def leading_trips(bronze: DataFrame) -> DataFrame:
+def leading_trips(bronze: DataFrame, *, in_place: bool = False) -> DataFrame:
     """The audit rows of rank 1, found without numbering the other copies."""
-    leaders = first_copies(with_plain_lineage(bronze), SAME_TRIP)
+    keep_first = first_copies_in_place if in_place else first_copies
+    leaders = keep_first(with_plain_lineage(bronze), SAME_TRIP)
     return assess(leaders).withColumn("duplicate_rank", F.lit(1))
 
 

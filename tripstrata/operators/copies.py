@@ -8,6 +8,9 @@ sent a third of the table. So ``rank_copies`` and ``count_copies`` first take a
 column. If it shows no crowd, the plan is one shuffle and one window. Otherwise the crowded rows are
 cut into slices that follow the ranking order. Each slice is handled by its own task, and only the
 slices' sizes are brought together. The census chooses a row's route, never its result.
+
+The ``in_place`` forms are for results that are used in all their columns. They first shuffle one hash
+per row, and then move only the rows that may have a copy.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from pyspark.sql.types import ArrayType
 
 from tripstrata.functions.keys import SEPARATOR, fingerprint, joined_text
 from tripstrata.operators.salting import spread
+from tripstrata.operators.sieve import repeat_sieve
 from tripstrata.session import materialized, shuffle_partitions
 
 FINGERPRINT = ("fingerprint_1", "fingerprint_2")
@@ -52,11 +56,15 @@ class Identity:
 
     With ``joined_texts``, the text columns among them, rows are compared as their surrogate key
     compares them: a separator inside a text cannot be told from one between two columns.
+
+    ``marks`` are a few more columns on which copies always agree. With the anchor they should tell
+    most other rows apart, at a fraction of the cost of reading and hashing all columns.
     """
 
     columns: Sequence[str]
     anchor: str
     joined_texts: Sequence[str] = ()
+    marks: Sequence[str] = ()
 
 
 def precedence(prefix: str = "") -> Column:
@@ -119,6 +127,28 @@ def rank_copies(rows: DataFrame, identity: Identity, *, clustered: bool = False)
     return ranked.drop(*FINGERPRINT)
 
 
+def split_off_singles(
+    rows: DataFrame, identity: Identity, known: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a copy, among themselves or the ``known`` rows, and the others."""
+    row_hash = F.xxhash64(identity.anchor, *identity.marks)
+    sieve = repeat_sieve(rows.select(row_hash), None if known is None else known.select(row_hash))
+    return sieve.split(rows, row_hash)
+
+
+def first_copies_in_place(rows: DataFrame, identity: Identity) -> DataFrame:
+    """Like ``first_copies``, but rows without a copy are neither shuffled nor sorted."""
+    suspects, singles = split_off_singles(rows, identity)
+    return singles.union(first_copies(suspects, identity))
+
+
+def rank_copies_in_place(rows: DataFrame, identity: Identity) -> DataFrame:
+    """Like ``rank_copies``, but rows without a copy are neither shuffled nor sorted."""
+    suspects, singles = split_off_singles(rows, identity)
+    ranked = rank_copies(materialized(suspects, "copies"), identity, clustered=True)
+    return singles.withColumn("duplicate_rank", F.lit(1)).union(ranked)
+
+
 def count_copies(rows: DataFrame, identity: Identity) -> DataFrame:
     """Add ``copies``, the number of rows that hold the same record, this one included."""
     calm, sliced, _ = _split_off_crowds(rows, identity)

@@ -18,6 +18,7 @@ from tripstrata.operators.reshape import stack
 from tripstrata.operators.rules import Rules
 from tripstrata.plans.gates import check_and_record, standing_failures
 from tripstrata.plans.refresh import refresh_bronze
+from tripstrata.plans.upkeep import store_cleaned
 from tripstrata.schemas import LOOKUP_SCHEMAS
 from tripstrata.session import run_together
 from tripstrata.sources.literals import local_frame
@@ -84,6 +85,7 @@ def build(
     *,
     select: Collection[str] = LAYERS,
     full_refresh: bool = False,
+    changed_only: bool = False,
     checked: bool = True,
     rules: Rules | None = None,
 ) -> BuildReport:
@@ -91,7 +93,9 @@ def build(
 
     Bronze takes only changed files. Silver and the fact table are rebuilt in full, because a new file
     can change the rank of a repeat in any month, but only if their parent or the validity ``rules``
-    have changed since they were written. ``full_refresh`` rewrites all that is selected.
+    have changed since they were written. With ``changed_only``, repeats are still ranked across all
+    files and whole tables are checked, but a month whose rows stay the same is not written again.
+    ``full_refresh`` rewrites all that is selected.
 
     A table that fails a check stays written for inspection. Until it passes, in this or any later
     build, everything derived from it is skipped and left as it was. With ``checked`` off there are
@@ -110,9 +114,15 @@ def build(
             raw = warehouse.read("trips_raw")
             refresh_bronze(raw, table, full_refresh=full_refresh, processed_at=started_at)
         elif "bronze_trips" in ancestors(name):
-            origin = _origin(warehouse, name, rules)
-            if full_refresh or table.notes().get("origin") != origin:
-                table.overwrite(warehouse.derive(name, rules=rules), origin=origin)
+            origin, noted = _origin(warehouse, name, rules), {} if full_refresh else table.notes()
+            if origin.items() <= noted.items():
+                return
+            rows = warehouse.derive(name, rules=rules)
+            if name in CLEANED_TABLES:
+                in_part = changed_only and noted.get("recipe") == origin["recipe"]
+                store_cleaned(warehouse, name, rows, changed_only=in_part, **origin)
+            else:
+                table.overwrite(rows, **origin)
         elif name != "trips_raw":
             table.overwrite(lookups[name] if name in LOOKUP_SCHEMAS else warehouse.derive(name))
 
@@ -142,7 +152,7 @@ def build(
     return BuildReport(warehouse, started_at, statuses, results, blocked_by)
 
 
-def _origin(warehouse: Warehouse, name: str, rules: Rules) -> list[str | None]:
+def _origin(warehouse: Warehouse, name: str, rules: Rules) -> dict[str, object]:
     """All that decides the rows of a derived table, in a form that can be stored and compared."""
-    origin = [__version__, warehouse.table(TABLES[name].parent).edition()]
-    return [*origin, str(dict(rules))] if name == "silver_audit" else origin
+    recipe = [__version__, str(dict(rules))] if name == "silver_audit" else [__version__]
+    return {"recipe": recipe, "parent_edition": warehouse.table(TABLES[name].parent).edition()}

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# Tables are written with these settings and options on any session.
+WRITE_SETTINGS = {
+    # Unlike the default type, this one has statistics, so checks on load times skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task holds rows of few partitions, so it can write them without sorting first.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+}
+WRITE_OPTIONS = {
+    # An open file buffers one row group, and a later scan can be split only between row groups.
+    "parquet.block.size": str(16 * 2**20),
+    # No reader here uses these histograms, and keeping them costs the writer time on every value.
+    "parquet.size.statistics.enabled": "false",
+}
+
 # The jobs give the same results on a session with Spark's defaults, in any time zone.
 TUNING = {
     "spark.ui.enabled": "false",
@@ -22,12 +37,7 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
-    # Unlike the default type, this one has statistics, so checks on load times skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # No reader here uses these histograms, and keeping them costs the writer time on every value.
-    "spark.hadoop.parquet.size.statistics.enabled": "false",
-    # A task holds rows of few partitions, so it can write them without sorting first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    **WRITE_SETTINGS,
     # One build generates more classes than the default cache keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -99,8 +109,40 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+# Per session: how many writes are under way, and what restores its settings after the last.
+_writes: dict[SparkSession, tuple[int, ExitStack]] = {}
+_writes_lock = threading.Lock()
+
+
+@contextmanager
+def _writing(spark: SparkSession) -> Iterator[None]:
+    """Hold ``WRITE_SETTINGS`` until the last of the writes that run side by side has ended."""
+    with _writes_lock:
+        running, restore = _writes.get(spark, (0, ExitStack()))
+        if not running:
+            for key, value in WRITE_SETTINGS.items():
+                restore.enter_context(configured(spark, key, value))
+        _writes[spark] = running + 1, restore
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            running, _ = _writes.pop(spark)
+            if running > 1:
+                _writes[spark] = running - 1, restore
+            else:
+                restore.close()
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Stream rows into a new folder, compressed with Zstandard unless the session names a codec."""
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+    with _writing(rows.sparkSession):
+        rows.write.options(**WRITE_OPTIONS).parquet(path, partitionBy=partition_by, compression=codec)
+
+
 def materialized(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once into the shared scratch space, where it outlives any executor."""
     path = scratch_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
+    write_parquet(frame, path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -22,6 +22,7 @@ from collections.abc import Collection, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tripstrata.session import write_parquet
 from tripstrata.sources import files, partitions
 
 _DESCRIPTION = "_table.json"
@@ -131,7 +132,7 @@ class Table:
     def _stage(self, rows: DataFrame, change: str) -> None:
         if self.partition_by:
             rows = partitions.with_labels(rows, self.partition_by)
-        rows.write.parquet(f"{change}/new", partitionBy=self.partition_by)
+        write_parquet(rows, f"{change}/new", self.partition_by)
 
     def _change_partitions(self, rows: DataFrame, dropping: Collection, *, replacing: bool) -> DataFrame:
         change = self._begin()

@@ -39,6 +39,8 @@ def follow_landing(
 ) -> BuildReport:
     """Like ``ingest_new_files``, but one file at a time, each followed by a checked and gated build.
 
+    A build writes the new file's month and those in which it changes the rank of a repeat.
+
     Returns the last build. A run without new files builds once too: that finishes the work of a run
     that was stopped after a load, and otherwise writes no trips.
     """
@@ -48,10 +50,10 @@ def follow_landing(
         if first := records.select("source_file").first():
             loaded_at = load_time(first.source_file.removeprefix(SOURCE_PREFIX))
             raw.append(records.withColumn("loaded_at", F.lit(loaded_at)))
-            builds.append(build(warehouse, lookups))
+            builds.append(build(warehouse, lookups, changed_only=True))
 
     drain(_unloaded_records(raw, landing, maxFilesPerTrigger=1), checkpoint, load_and_build)
-    return builds[-1] if builds else build(warehouse, lookups)
+    return builds[-1] if builds else build(warehouse, lookups, changed_only=True)
 
 
 def _unloaded_records(raw: Table, landing: str, **options: int) -> DataFrame:

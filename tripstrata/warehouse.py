@@ -31,7 +31,7 @@ TABLES = {
     "vendor_lookup": TableSpec("bronze"),
     "rate_code_lookup": TableSpec("bronze"),
     "payment_type_lookup": TableSpec("bronze"),
-    "silver_audit": TableSpec("silver", "bronze_trips"),
+    "silver_audit": TableSpec("silver", "bronze_trips", "source_period"),
     "silver_trips": TableSpec("silver", "silver_audit", "source_period"),
     "silver_quality_summary": TableSpec("silver", "silver_audit"),
     "fact_trips": TableSpec("gold", "silver_trips", "source_period"),
@@ -104,7 +104,7 @@ class Tables:
             case "bronze_trips":
                 return bronze.to_bronze(parent)
             case "silver_audit":
-                return silver.audit_trips(parent, rules, clustered=True)
+                return silver.audit_trips(parent, rules, in_place=True)
             case "silver_trips":
                 return silver.valid_trips(parent)
             case "silver_quality_summary":
