@@ -14,10 +14,13 @@ from tripstrata.functions.measures import exact_sum
 from tripstrata.layers import bronze, gold, silver
 from tripstrata.operators.merge import distinct_values, is_one_of, merge_rows
 from tripstrata.operators.reshape import side_by_side
-from tripstrata.session import cached
+from tripstrata.session import cached, configured, shuffle_partitions
 from tripstrata.sources.literals import local_frame
 from tripstrata.sources.table import Table
 
+# The comparison sorts whole trips, so a task gets at most about this many, whatever the session says.
+ROWS_PER_TASK = 500_000
+
 
 def merge_fact(fact: Table, raw: DataFrame, touched: DataFrame | None = None) -> DataFrame:
     """Insert and delete trips until ``fact`` equals a rebuild from ``raw``; report per period.
@@ -34,9 +37,14 @@ def merge_fact(fact: Table, raw: DataFrame, touched: DataFrame | None = None) ->
         days = distinct_values(touched, raw_day)
         raw = raw.where(is_one_of(raw_day, days))
         stored = stored.where(is_one_of(F.col("pickup_date_key"), days))
-    wanted = gold.fact_trips(silver.valid_trips(silver.leading_trips(bronze.to_bronze(raw))))
+    leaders = silver.leading_trips(bronze.to_bronze(raw), in_place=True)
+    wanted = gold.fact_trips(silver.valid_trips(leaders))
+    tasks = max(shuffle_partitions(fact.spark), raw.count() // ROWS_PER_TASK)
 
-    with cached(_differences(stored, wanted)) as changes:
+    with (
+        configured(fact.spark, "spark.sql.shuffle.partitions", str(tasks)),
+        cached(_differences(stored, wanted)) as changes,
+    ):
         per_period = changes.groupBy("source_period")
         counts = per_period.agg(F.count("is_wanted"), F.count("is_stored")).collect()
         if counts:
