@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import in_file, many_trips, raw_frame, trip
+from tests.support import cost_of, in_file, many_trips, raw_frame, trip
 from tripstrata.plans import fact_merge
 from tripstrata.plans.build import build
+from tripstrata.quality.periods import gold_as_published
 from tripstrata.session import shuffle_partitions
 from tripstrata.warehouse import CLEANED_TABLES, Warehouse
 
@@ -34,3 +35,12 @@ def test_a_merge_takes_more_tasks_for_more_trips(untuned, warehouse, monkeypatch
     report = fact_merge.merge_fact(warehouse.table("fact_trips"), many_trips(untuned, TRIPS))
     assert sorted(row[1:4] for row in report.collect()) == [(0, 0, TRIPS), (0, 1, 0)]
     assert tasks == [40] and shuffle_partitions(untuned) == 8
+
+
+def test_published_keys_are_counted_exactly_from_their_hashes(untuned, warehouse):
+    fact = warehouse.table("fact_trips")
+    fact.append(fact.read().where("total_amount IS NULL"))
+    with cost_of(untuned) as cost:
+        seen = gold_as_published(untuned, warehouse.root).collect()
+    assert sorted(row[2:4] for row in seen) == [(2, 1), (TRIPS, TRIPS)]
+    assert cost.shuffled < 16 * TRIPS
