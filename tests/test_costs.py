@@ -9,6 +9,8 @@ from tripstrata.plans import fact_merge
 from tripstrata.plans.build import build
 from tripstrata.quality.periods import gold_as_published
 from tripstrata.session import shuffle_partitions
+from tripstrata.streaming.runs import read_stream
+from tripstrata.streaming.silver import maintain_silver
 from tripstrata.warehouse import CLEANED_TABLES, Warehouse
 
 TRIPS = 20_000
@@ -44,3 +46,10 @@ def test_published_keys_are_counted_exactly_from_their_hashes(untuned, warehouse
         seen = gold_as_published(untuned, warehouse.root).collect()
     assert sorted(row[2:4] for row in seen) == [(2, 1), (TRIPS, TRIPS)]
     assert cost.shuffled < 16 * TRIPS
+
+
+def test_a_stream_shuffles_a_new_silver_trip_once(untuned, tmp_path):
+    many_trips(untuned, TRIPS).write.parquet(inbox := str(tmp_path / "inbox"))
+    with cost_of(untuned) as cost:
+        stored = maintain_silver(read_stream(untuned, inbox), str(tmp_path / "output"))
+    assert stored.count() == TRIPS and cost.shuffled < 45 * TRIPS

@@ -29,21 +29,34 @@ def filter_by_keys(rows: DataFrame, keys: DataFrame, *, keep: bool) -> DataFrame
 
 
 def merge_rows(
-    table: Table, key: Sequence[str], partitions: Collection, *, delete: DataFrame, insert: DataFrame
+    table: Table,
+    key: Sequence[str],
+    partitions: Collection,
+    *,
+    delete: DataFrame,
+    insert: DataFrame,
+    arranged: DataFrame | None = None,
 ) -> None:
     """In one step, remove the stored rows whose key is in ``delete`` and add ``insert``.
 
     Both frames carry the partition column and lie within ``partitions``. Only the keys of those
     partitions are read, and only a partition that loses a row is rewritten; the others get new
     files beside their old ones. ``delete`` is read twice, so cache it if it is costly.
+    ``arranged`` rows are inserted too, as in ``append_rows``.
     """
     doomed = delete.select(table.partition_by, *key)
     hit = filter_by_keys(table.read(partitions), doomed, keep=True)
     losing = distinct_values(hit, table.partition_by)
     survivors = filter_by_keys(table.read(losing), doomed, keep=False)
-    append_rows(table, survivors.unionByName(insert), dropping=losing)
+    append_rows(table, survivors.unionByName(insert), dropping=losing, arranged=arranged)
 
 
-def append_rows(table: Table, rows: DataFrame, dropping: Collection = ()) -> None:
-    """``Table.append`` with few files: a small partition gets one, and a large one is split by size."""
-    table.append(rows.hint("rebalance", table.partition_by), dropping)
+def append_rows(
+    table: Table, rows: DataFrame, dropping: Collection = (), arranged: DataFrame | None = None
+) -> None:
+    """``Table.append`` with few files: a small partition gets one, and a large one is split by size.
+
+    ``arranged`` holds further rows, which are grouped by partition already and so are not shuffled.
+    """
+    rows = rows.hint("rebalance", table.partition_by)
+    table.append(rows if arranged is None else rows.unionByName(arranged), dropping)

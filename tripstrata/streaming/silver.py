@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.layers.silver import SAME_TRIP
-from tripstrata.operators.copies import first_copies, precedence
+from tripstrata.operators.copies import Identity, first_copies, precedence
 from tripstrata.operators.merge import append_rows, distinct_values, merge_rows
+from tripstrata.operators.sieve import repeat_sieve
 from tripstrata.schemas import LINEAGE_COLUMNS
 from tripstrata.session import cached
 from tripstrata.sources.table import Table
@@ -15,6 +16,7 @@ from tripstrata.streaming.runs import DAY, daily_table, drain, with_day
 from tripstrata.streaming.validation import assess_by_file
 
 LEADER_COLUMNS = (DAY, "trip_id", *LINEAGE_COLUMNS)
+_SAME_ID = Identity(["trip_id"], anchor="trip_id")
 
 
 def maintain_silver(raw_rows: DataFrame, folder: str) -> DataFrame:
@@ -32,14 +34,27 @@ def maintain_silver(raw_rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _apply(silver: Table, leaders: Table, batch: DataFrame) -> None:
-    """Silver is written first: until the leaders follow, a replay finds the same winners again."""
-    days = distinct_values(batch, DAY)
-    challengers = assess_by_file(first_copies(batch, SAME_TRIP)).alias("new")
+    """Silver is written first: until the leaders follow, a replay finds the same winners again.
+
+    The batch is shuffled once, by day. A trip that occurs once in it and in neither table goes
+    straight into both; only the others are ranked and joined.
+    """
+    id_hash = F.xxhash64("trip_id")
+    with cached(assess_by_file(batch.hint("rebalance", DAY))) as arrived:
+        days = distinct_values(arrived, DAY)
+        holders = leaders.read(days)
+        known = holders.select(id_hash).union(silver.read(days).select(id_hash))
+        sieve = repeat_sieve(arrived.select(id_hash), known)
+        (contested, new), (rivals, _) = sieve.split(arrived, id_hash), sieve.split(holders, id_hash)
+        with cached(_winners(contested, rivals)) as won:
+            merge_rows(silver, ["trip_id"], days, delete=won, insert=_sound(won), arranged=_sound(new))
+            append_rows(leaders, won.select(*LEADER_COLUMNS), arranged=new.select(*LEADER_COLUMNS))
+
+
+def _winners(contested: DataFrame, rivals: DataFrame) -> DataFrame:
+    challengers = first_copies(contested, _SAME_ID).alias("new")
     holds_its_lead = F.expr("new.trip_id = old.trip_id") & (precedence("old.") >= precedence("new."))
-    winners = challengers.join(leaders.read(days).alias("old"), holds_its_lead, "left_anti")
-    with cached(winners):
-        merge_rows(silver, ["trip_id"], days, delete=winners, insert=_sound(winners))
-        append_rows(leaders, winners.select(*LEADER_COLUMNS))
+    return challengers.join(rivals.alias("old"), holds_its_lead, "left_anti")
 
 
 def _sound(assessed: DataFrame) -> DataFrame:
