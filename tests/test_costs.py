@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import cost_of, in_file, many_trips, raw_frame, trip
+from tripstrata.extract import Extract
 from tripstrata.plans import fact_merge
 from tripstrata.plans.build import build
+from tripstrata.plans.rule_change import change_rules
 from tripstrata.quality.periods import gold_as_published
 from tripstrata.session import shuffle_partitions
 from tripstrata.streaming.runs import read_stream
@@ -53,3 +56,13 @@ def test_a_stream_shuffles_a_new_silver_trip_once(untuned, tmp_path):
     with cost_of(untuned) as cost:
         stored = maintain_silver(read_stream(untuned, inbox), str(tmp_path / "output"))
     assert stored.count() == TRIPS and cost.shuffled < 45 * TRIPS
+
+
+def test_a_rule_change_joins_only_the_records_that_were_rejected(untuned, warehouse, odd_extract):
+    strict = {"TOTAL_ATIPICO": F.col("total_amount").isNull()}
+    build(warehouse, Extract(untuned, odd_extract).lookups(), checked=False, rules=strict)
+    change = change_rules(warehouse, {"TOTAL_ATIPICO": F.col("total_amount") > 1000})
+    with cost_of(untuned) as cost:
+        moves = change.to_frame().collect()
+    assert {row[1:4] for row in moves} == {("VALIDO", "VALIDO", TRIPS), ("TOTAL_ATIPICO", "VALIDO", 1)}
+    assert cost.shuffled < TRIPS

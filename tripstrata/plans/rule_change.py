@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions.measures import exact_sum
 from tripstrata.layers.silver import verdict
 from tripstrata.operators.rules import Rules
+from tripstrata.operators.sieve import Sieve
 from tripstrata.plans.build import BuildReport, build
 from tripstrata.schemas import ROW_ID
 from tripstrata.session import materialized
@@ -30,7 +31,10 @@ class RuleChange:
         """The records and dollars per period, ``verdict_before`` and ``verdict_after``."""
         audit = self.build.warehouse.read_or_empty("silver_audit")
         after = audit.select(*_RECORD, "source_period", "total_amount", verdict().alias("verdict_after"))
-        both = after.join(self.rejected_before, list(_RECORD), "left")
+        record_hash = F.xxhash64(*_RECORD)
+        suspects, accepted = Sieve(self.rejected_before.select(record_hash)).split(after, record_hash)
+        joined = suspects.join(self.rejected_before, list(_RECORD), "left")
+        both = joined.unionByName(accepted, allowMissingColumns=True)
         return both.groupBy("source_period", verdict().alias("verdict_before"), "verdict_after").agg(
             F.count("*").alias("row_count"), exact_sum("total_amount").alias("total_sum")
         )
