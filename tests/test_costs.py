@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.support import cost_of, in_file, many_trips, raw_frame, trip
 from tripstrata.extract import Extract
+from tripstrata.operators.checks import NotNull
 from tripstrata.plans import fact_merge
 from tripstrata.plans.build import build
 from tripstrata.plans.rule_change import change_rules
+from tripstrata.quality.offenders import offending_rows
 from tripstrata.quality.periods import gold_as_published
 from tripstrata.session import shuffle_partitions
 from tripstrata.streaming.runs import read_stream
@@ -66,3 +68,10 @@ def test_a_rule_change_joins_only_the_records_that_were_rejected(untuned, wareho
         moves = change.to_frame().collect()
     assert {row[1:4] for row in moves} == {("VALIDO", "VALIDO", TRIPS), ("TOTAL_ATIPICO", "VALIDO", 1)}
     assert cost.shuffled < TRIPS
+
+
+def test_an_offender_is_traced_without_shuffling_the_audit(untuned, warehouse):
+    with cost_of(untuned) as cost:
+        (offender,) = offending_rows(warehouse, [NotNull("fact_trips", "total_amount")]).collect()
+    assert "2025-08" in offender.source_file and offender.source_row_number == 1
+    assert cost.shuffled < TRIPS

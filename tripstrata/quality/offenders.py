@@ -19,9 +19,11 @@ from tripstrata.operators.checks import (
     run_checks,
 )
 from tripstrata.operators.reshape import stack
+from tripstrata.operators.sieve import Sieve
 from tripstrata.operators.violations import repeated_keys, unlisted_values
 from tripstrata.quality.suite import CHECKS
 from tripstrata.schemas import ROW_ID
+from tripstrata.session import materialized
 from tripstrata.sources.literals import local_frame
 from tripstrata.warehouse import Tables
 
@@ -57,12 +59,18 @@ def offending_rows(tables: Tables, checks: Sequence[Check] = CHECKS) -> DataFram
     found = [_labelled(check, _violations(read, check)) for check in failed]
     parts = [rows for rows in found if "trip_key" not in rows.columns]
     if trips := [rows for rows in found if "trip_key" in rows.columns]:
-        leaders = read("silver_audit").where("duplicate_rank = 1")
-        lineage = leaders.selectExpr("trip_id AS trip_key", *ROW_ID)
-        parts.append(stack(trips).join(lineage, "trip_key", "left"))
+        parts.append(_with_lineage(stack(trips), read("silver_audit")))
     return stack([local_frame(tables.spark, [], _COLUMNS), *parts])
 
 
+def _with_lineage(trips: DataFrame, audit: DataFrame) -> DataFrame:
+    """Add each trip's file and row. The audit rows of other trips are dropped before the shuffle."""
+    trips, key_hash = materialized(trips, "offending-trips"), F.xxhash64("trip_key")
+    leaders = audit.where("duplicate_rank = 1").selectExpr("trip_id AS trip_key", *ROW_ID)
+    lineage, _ = Sieve(trips.select(key_hash)).split(leaders, key_hash)
+    return trips.join(lineage, "trip_key", "left")
+
+
 def _labelled(check: Check, rows: DataFrame) -> DataFrame:
     labels = {"table_name": check.table, "column_name": check.column, "check_kind": check.kind}
     return rows.withColumns({name: F.lit(value) for name, value in labels.items()})
