@@ -7,6 +7,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from tests.support import cost_of, many_trips
+from tripstrata.plans.queries import bronze_trips
 from tripstrata.session import run_together
 from tripstrata.sources.table import Table
 
@@ -28,3 +30,10 @@ def test_writes_side_by_side_leave_the_session_as_it_was(untuned, tmp_path):
     tables = [Table(untuned, str(tmp_path / str(n))) for n in range(6)]
     run_together(untuned, [partial(table.overwrite, untuned.range(9)) for table in tables])
     assert untuned.conf.getAll == before
+
+
+def test_bronze_is_written_without_holding_its_rows(untuned, tmp_path):
+    many_trips(untuned, 1_000).write.parquet(str(tmp_path / "trips_raw.parquet"))
+    with cost_of(untuned) as cost:
+        bronze = bronze_trips(untuned, str(tmp_path))
+    assert bronze.count() == 1_000 and cost.memory == 0
