@@ -13,6 +13,7 @@ from tripstrata.plans.build import build
 from tripstrata.plans.rule_change import change_rules
 from tripstrata.quality.offenders import offending_rows
 from tripstrata.quality.periods import gold_as_published
+from tripstrata.reports.queries import star_wide_trips
 from tripstrata.session import shuffle_partitions
 from tripstrata.streaming.runs import read_stream
 from tripstrata.streaming.silver import maintain_silver
@@ -75,3 +76,12 @@ def test_an_offender_is_traced_without_shuffling_the_audit(untuned, warehouse):
         (offender,) = offending_rows(warehouse, [NotNull("fact_trips", "total_amount")]).collect()
     assert "2025-08" in offender.source_file and offender.source_row_number == 1
     assert cost.shuffled < TRIPS
+
+
+def test_the_wide_table_sorts_only_trips_that_may_have_a_copy(spark, odd_extract, tmp_path):
+    for name, rows in Extract(spark, odd_extract).lookups().items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    many_trips(spark, TRIPS).write.parquet(str(tmp_path / "trips_raw.parquet"))
+    with cost_of(spark) as cost:
+        wide = star_wide_trips(spark, str(tmp_path)).toArrow()
+    assert wide.num_rows == TRIPS and cost.shuffled < 16 * TRIPS

@@ -17,7 +17,15 @@ DECLARED = {"trips_raw": RAW_SCHEMA, "trips_snapshot": RAW_SCHEMA, **LOOKUP_SCHE
 
 
 class Extract(Tables):
-    """Derives each layer as a lazy plan, so a question pays only for the columns that it uses."""
+    """Derives each layer as a lazy plan, so a question pays only for the columns that it uses.
+
+    A question that uses most columns of every trip should ask for ``wide`` rows. Repeats are then
+    looked for at once, so that the other trips need no sorting.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, *, wide: bool = False):
+        super().__init__(spark, root)
+        self.wide = wide
 
     def read(self, name: str) -> DataFrame:
         path = f"{self.root}/{name}.parquet"
@@ -30,7 +38,7 @@ class Extract(Tables):
         return self.derive(name) if name in TABLES else self.spark.read.parquet(path)
 
     def for_storing(self, name: str) -> DataFrame:
-        """Like ``read``, but cleaned trips come clustered by pickup time, as a build stores them."""
+        """Like ``read``, but cleaned trips keep the order of their files, as a build stores them."""
         if name in CLEANED_TABLES:
             return self.derive(name, self.for_storing(TABLES[name].parent))
         return self.read(name)
@@ -39,14 +47,14 @@ class Extract(Tables):
         return silver.assess(bronze.with_plain_lineage(self.read("bronze_trips")))
 
     def leading_trips(self) -> DataFrame:
-        return silver.leading_trips(self.read("bronze_trips"))
+        return silver.leading_trips(self.read("bronze_trips"), in_place=self.wide)
 
     def lookups(self) -> dict[str, DataFrame]:
         """The four lookups, as a build takes them."""
         return {name: self.read(name) for name in LOOKUP_SCHEMAS}
 
 
-def open_tables(spark: SparkSession, folder: str) -> Tables:
+def open_tables(spark: SparkSession, folder: str, *, wide: bool = False) -> Tables:
     """Open a folder as a warehouse if it has layers, else as an extract."""
     is_warehouse = any(files.exists(spark, f"{folder}/{layer}") for layer in LAYERS)
-    return Warehouse(spark, folder) if is_warehouse else Extract(spark, folder)
+    return Warehouse(spark, folder) if is_warehouse else Extract(spark, folder, wide=wide)

@@ -96,4 +96,4 @@ def route_duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_wide_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Every trip with the labels of all its dimensions."""
-    return wide.wide_trips(open_tables(spark, folder).read)
+    return wide.wide_trips(open_tables(spark, folder, wide=True).read)
