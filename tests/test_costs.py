@@ -15,6 +15,7 @@ from tripstrata.quality.offenders import offending_rows
 from tripstrata.quality.periods import gold_as_published
 from tripstrata.reports.queries import star_wide_trips
 from tripstrata.session import shuffle_partitions
+from tripstrata.streaming.distinct import keep_distinct_trips
 from tripstrata.streaming.runs import read_stream
 from tripstrata.streaming.silver import maintain_silver
 from tripstrata.warehouse import CLEANED_TABLES, Warehouse
@@ -85,3 +86,10 @@ def test_the_wide_table_sorts_only_trips_that_may_have_a_copy(spark, odd_extract
     with cost_of(spark) as cost:
         wide = star_wide_trips(spark, str(tmp_path)).toArrow()
     assert wide.num_rows == TRIPS and cost.shuffled < 16 * TRIPS
+
+
+def test_a_stream_shuffles_a_new_distinct_trip_once(untuned, tmp_path):
+    many_trips(untuned, TRIPS).write.parquet(inbox := str(tmp_path / "inbox"))
+    with cost_of(untuned) as cost:
+        stored = keep_distinct_trips(read_stream(untuned, inbox), str(tmp_path / "output"))
+    assert stored.count() == TRIPS and cost.shuffled < 45 * TRIPS

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tripstrata.operators.copies import FINGERPRINT, Identity, first_copies, with_fingerprint
-from tripstrata.operators.merge import append_rows, distinct_values
+from tripstrata.operators.copies import (
+    FINGERPRINT,
+    Identity,
+    first_copies,
+    split_off_singles,
+    with_fingerprint,
+)
+from tripstrata.operators.merge import distinct_values
 from tripstrata.schemas import TRIP_COLUMNS
 from tripstrata.sources.table import Table
 from tripstrata.streaming.runs import DAY, daily_table, drain, with_day
 
-SAME_RECORD = Identity(TRIP_COLUMNS, anchor="tpep_pickup_datetime")
+SAME_RECORD = Identity(
+    TRIP_COLUMNS, anchor="tpep_pickup_datetime", marks=("tpep_dropoff_datetime", "total_amount")
+)
 
 
 def keep_distinct_trips(raw_rows: DataFrame, folder: str) -> DataFrame:
@@ -22,7 +30,9 @@ def keep_distinct_trips(raw_rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _append_unseen(trips: Table, batch: DataFrame) -> None:
-    """Repeats within the batch fall away before the shuffle. On a replay, nothing is unseen."""
-    seen = trips.read(distinct_values(batch, DAY)).select(*FINGERPRINT)
-    distinct = with_fingerprint(first_copies(batch, SAME_RECORD), SAME_RECORD)
-    append_rows(trips, distinct.join(seen, list(FINGERPRINT), "left_anti"))
+    """Only rows that may have a copy are ranked and joined. On a replay, nothing is unseen."""
+    seen = trips.read(distinct_values(batch, DAY))
+    suspects, singles = split_off_singles(batch, SAME_RECORD, seen)
+    distinct = with_fingerprint(first_copies(suspects, SAME_RECORD), SAME_RECORD)
+    unseen = distinct.join(seen.select(*FINGERPRINT), list(FINGERPRINT), "left_anti").drop(*FINGERPRINT)
+    trips.append(with_fingerprint(singles.unionByName(unseen).hint("rebalance", DAY), SAME_RECORD))
