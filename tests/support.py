@@ -152,7 +152,7 @@ class Cost:
 @contextmanager
 def cost_of(spark: SparkSession) -> Iterator[Cost]:
     """The cost of the jobs that a block starts, streams included. It is known once the block ends."""
-    context, cost = spark.sparkContext._jsc.sc(), Cost()
+    context, tracker, cost = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), Cost()
 
     def next_job() -> int:
         group = uuid.uuid4().hex
@@ -160,12 +160,13 @@ def cost_of(spark: SparkSession) -> Iterator[Cost]:
         spark.range(1).collect()
         context.clearJobGroup()
         context.listenerBus().waitUntilEmpty()
-        return spark.sparkContext.statusTracker().getJobIdsForGroup(group)[0]
+        return tracker.getJobIdsForGroup(group)[0]
 
     first = next_job()
     yield cost
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, next_job()))
-    for stage in map(context.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds}):
+    stages = {stage for job in range(first, next_job()) for stage in tracker.getJobInfo(job).stageIds}
+    # A long session soon forgets the stages that it skipped, which cost nothing.
+    for stage in map(context.statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages)):
         cost.shuffled += stage.shuffleWriteBytes()
         cost.memory = max(cost.memory, stage.peakExecutionMemory())
 

@@ -38,3 +38,15 @@ def test_the_audit_shuffles_only_a_hash_of_a_trip_without_copies(spark, tmp_path
     with cost_of(spark) as cost:
         audit = Warehouse(spark, str(tmp_path)).derive("silver_audit", bronze).toArrow()
     assert audit.num_rows == 20_000 and cost.shuffled < 16 * 20_000
+
+
+def test_looking_for_repeats_shuffles_only_the_bits_that_a_sieve_reads(spark):
+    with cost_of(spark) as cost:
+        sieve.repeat_sieve(spark.range(200_000).select(F.xxhash64("id")))
+    assert cost.shuffled < 10 * 200_000
+
+
+def test_a_sieve_of_the_greatest_size_loses_no_hash(spark):
+    rows, row_hash = spark.range(2 * sieve.MAX_WORDS), F.xxhash64("id")
+    _, missed = sieve.Sieve(rows.select(row_hash)).split(rows, row_hash)
+    assert missed.count() == 0
