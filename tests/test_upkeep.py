@@ -11,6 +11,7 @@ from tests.support import assert_same, in_file, publish, raw_frame, trip
 from tripstrata.layers.silver import audit_trips, validity_rules
 from tripstrata.plans.build import build
 from tripstrata.plans.ingest import ingest_months
+from tripstrata.plans.monthly import run_monthly
 from tripstrata.sources.lookups import read_lookups
 from tripstrata.streaming.ingest import follow_landing
 from tripstrata.warehouse import CLEANED_TABLES, Warehouse
@@ -63,3 +64,24 @@ def test_a_table_left_behind_catches_up_and_new_rules_reach_all_months(spark, tm
     rules = {**validity_rules(), "TOTAL_ATIPICO": F.col("tip_amount") == 2}
     build(warehouse, select=all_tables, changed_only=True, checked=False, rules=rules)
     assert_current(warehouse, rules)
+
+
+def test_a_later_monthly_run_rewrites_only_the_months_that_it_changes(spark, tmp_path):
+    warehouse, landing = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "landing"
+    arguments = warehouse, str(landing), write_lookup_files(tmp_path), ["2025-05", "2025-06", "2025-07"]
+
+    def may_files() -> list[set[str]]:
+        return [set(warehouse.table(n).read([date(2025, 5, 1)]).inputFiles()) for n in CLEANED_TABLES]
+
+    publish(landing, "2025-05", [trip("2025-05-01 10:00")] * 2)
+    publish(landing, "2025-06", [trip("2025-06-01 10:00")])
+    run_monthly(*arguments)
+    before = may_files()
+
+    # July's file outranks June's only trip.
+    publish(landing, "2025-07", [trip(), trip("2025-06-01 10:00")])
+    report = run_monthly(*arguments)
+    assert report.succeeded and len(report.results) == 79
+    assert may_files() == before
+    assert warehouse.table("fact_trips").partitions() == {"2025-05-01", "2025-07-01"}
+    assert_current(warehouse)

@@ -43,9 +43,10 @@ def run_monthly(
     """Load the months that are due into RAW, then build and check all other tables.
 
     The warehouse may be empty. A failed load raises before anything is built; failed checks are
-    returned in the report. With nothing due, the run checks everything and writes no trips.
+    returned in the report. Repeats are ranked across all files and whole tables are checked, but a month
+    whose rows stay the same is not written again. So with nothing due, the run writes no trips.
     """
     lookups = read_lookups(warehouse.spark, lookup_folder)
     raw = warehouse.table("trips_raw")
     ingest = ingest_months(raw, landing, months, force=force, loaded_at=loaded_at)
-    return RunReport(**vars(build(warehouse, lookups)), ingest=ingest)
+    return RunReport(**vars(build(warehouse, lookups, changed_only=True)), ingest=ingest)

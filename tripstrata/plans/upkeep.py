@@ -36,8 +36,11 @@ def store_cleaned(
     if not held or not wanted:
         table.overwrite(rows, periods=wanted, **notes)
         return
-    due = [period for period in held | wanted if held.get(period) != wanted.get(period)]
-    table.replace_partitions(rows.where(_period().isin(due)), [period or None for period in due])
+    due = [period or None for period in held | wanted if held.get(period) != wanted.get(period)]
+    # Compared as dates, so that the scan of Bronze skips the row groups of other periods.
+    dates = [F.lit(period).cast("date") for period in due if period]
+    is_due = F.col("source_period").isin(dates) | (F.isnull("source_period") & F.lit(None in due))
+    table.replace_partitions(rows.where(is_due), due)
     table.annotate(periods=wanted, **notes)
 
 
