@@ -8,9 +8,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from tests.support import cost_of, many_trips
+from tripstrata.plans.build import build
 from tripstrata.plans.queries import bronze_trips
 from tripstrata.session import run_together
 from tripstrata.sources.table import Table
+from tripstrata.warehouse import Warehouse
 
 
 def codecs(folder: Path) -> set[str]:
@@ -37,3 +39,14 @@ def test_bronze_is_written_without_holding_its_rows(untuned, tmp_path):
     with cost_of(untuned) as cost:
         bronze = bronze_trips(untuned, str(tmp_path))
     assert bronze.count() == 1_000 and cost.memory == 0
+
+
+def test_a_build_writes_in_several_tasks_per_core_and_restores_the_session(untuned, tmp_path):
+    cores, path = untuned.sparkContext.defaultParallelism, str(tmp_path / "delivered")
+    many_trips(untuned, 100 * cores).repartition(4 * cores).write.parquet(path)
+    warehouse = Warehouse(untuned, str(tmp_path), raw=untuned.read.parquet(path))
+    before = untuned.conf.getAll
+    build(warehouse, select=["bronze_trips"], checked=False)
+    bronze = warehouse.read("bronze_trips")
+    assert bronze.count() == 100 * cores and len(bronze.inputFiles()) > 2 * cores
+    assert untuned.conf.getAll == before

@@ -20,7 +20,7 @@ from tripstrata.plans.gates import check_and_record, standing_failures
 from tripstrata.plans.refresh import refresh_bronze
 from tripstrata.plans.upkeep import store_cleaned
 from tripstrata.schemas import LOOKUP_SCHEMAS
-from tripstrata.session import run_together
+from tripstrata.session import run_together, short_tasks
 from tripstrata.sources.literals import local_frame
 from tripstrata.warehouse import CLEANED_TABLES, LAYERS, TABLES, Warehouse, ancestors, select_tables
 
@@ -133,7 +133,8 @@ def build(
     def take(*steps: Sequence[str]) -> None:
         for step in steps:
             due = [name for name in step if name in selected and failing.isdisjoint(ancestors(name))]
-            run_together(warehouse.spark, [partial(write, name) for name in due])
+            with short_tasks(warehouse.spark):
+                run_together(warehouse.spark, [partial(write, name) for name in due])
             found = check_and_record(warehouse, due) if checked else []
             failing.update([result.check.table for result in found if not result.passed])
             statuses.update({name: FAILED if name in failing else OK for name in due})

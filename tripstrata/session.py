@@ -7,7 +7,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+TASKS_PER_CORE = 4
+
 # Tables are written with these settings and options on any session.
 WRITE_SETTINGS = {
     # Unlike the default type, this one has statistics, so checks on load times skip row groups.
@@ -111,35 +113,46 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-# Per session: how many writes are under way, and what restores its settings after the last.
-_writes: dict[SparkSession, tuple[int, ExitStack]] = {}
-_writes_lock = threading.Lock()
+# Per session and group of settings: how many blocks hold it, and what restores it after the last.
+_holds: dict[tuple, tuple[int, ExitStack]] = {}
+_holds_lock = threading.Lock()
 
 
 @contextmanager
-def _writing(spark: SparkSession) -> Iterator[None]:
-    """Hold ``WRITE_SETTINGS`` until the last of the writes that run side by side has ended."""
-    with _writes_lock:
-        running, restore = _writes.get(spark, (0, ExitStack()))
+def _holding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Hold ``settings`` until the last of the blocks that run side by side has ended."""
+    hold = spark, *settings
+    with _holds_lock:
+        running, restore = _holds.get(hold, (0, ExitStack()))
         if not running:
-            for key, value in WRITE_SETTINGS.items():
+            for key, value in settings.items():
                 restore.enter_context(configured(spark, key, value))
-        _writes[spark] = running + 1, restore
+        _holds[hold] = running + 1, restore
     try:
         yield
     finally:
-        with _writes_lock:
-            running, _ = _writes.pop(spark)
+        with _holds_lock:
+            running, _ = _holds.pop(hold)
             if running > 1:
-                _writes[spark] = running - 1, restore
+                _holds[hold] = running - 1, restore
             else:
                 restore.close()
 
 
+def short_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """For one block, cut scans into several tasks per core, unless the session names a number.
+
+    Spark aims at one per core and often gets a few more, so most cores idle through a second wave.
+    """
+    key = "spark.sql.files.minPartitionNum"
+    tasks = spark.conf.get(key, None) or str(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return _holding(spark, {key: tasks})
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Stream rows into a new folder, compressed with Zstandard unless the session names a codec."""
     codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
-    with _writing(rows.sparkSession):
+    with _holding(rows.sparkSession, WRITE_SETTINGS):
         rows.write.options(**WRITE_OPTIONS).parquet(path, partitionBy=partition_by, compression=codec)
 
 
