@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tests.support import plan_of
 from tripstrata.functions import cleaning, clock, keys, measures, paths
 from tripstrata.functions.predicates import listed
 from tripstrata.sources.literals import local_frame
@@ -52,6 +53,14 @@ def test_every_half_cent_up_to_ten_thousand_dollars_rounds_up(spark):
     assert halves.where(cleaning.to_fixed("x", 12) * 100 != F.col("id") + 1).isEmpty()
 
 
+@pytest.mark.parametrize("value", ["id / 100", "id * 4999 / 100", "id / 1000", "id * 0.01D", "id / 7"])
+def test_whole_hundredths_skip_the_text_and_all_values_equal_the_plain_cast(spark, value):
+    values = spark.range(-250_000, 250_000).selectExpr(f"{value} AS x")
+    both = values.select(cleaning.to_fixed("x", 12).alias("fixed"), F.col("x").cast("decimal(12,2)"))
+    assert "INTERVAL" in plan_of(both)
+    assert both.where("NOT fixed <=> x").count() == 0
+
+
 def test_only_nulls_are_filled_with_zero(over):
     filled = over(cleaning.to_fixed("x", 12, fill_zero=True), "double", [None, nan, 1.5])
     assert filled == decimals("0.00", None, "1.50")

@@ -22,15 +22,29 @@ def _if_listed(column: str, domain: Domain) -> str:
     return f"int(if({listed(column, domain)}, {column}, NULL))"
 
 
-def to_fixed(column: str, precision: int, scale: int = 2, *, fill_zero: bool = False) -> Column:
+def to_fixed(
+    column: str, precision: int, scale: int = 2, *, fill_zero: bool = False, compact: bool = False
+) -> Column:
     """Round a double to a decimal, half away from zero, from its shortest form (1.005 is 1.01).
 
     NaN and infinities become null; a null becomes 0 with ``fill_zero``. Under ANSI mode, Spark's
     default, a value that is too wide fails the job. That is wanted: as a null it would slip through
     the outlier rules.
+
+    ``compact`` gives the same values more slowly, from a short expression. Use it for a column that is
+    filtered on, since Spark copies the expression into every condition.
     """
     value = f"coalesce({column}, 0)" if fill_zero else column
-    return F.expr(f"CAST({value} AS decimal({precision},{scale}))")
+    kind, limit = f"decimal({precision},{scale})", 10.0 ** min(precision - scale - 1, 7)
+    if compact:
+        return F.expr(f"CAST({value} AS {kind})")
+    # Spark's cast prints the double and parses the text. For whole hundredths, the way through an
+    # interval gives the same decimal by integer arithmetic.
+    is_hundredths = f"abs({value}) < {limit}D AND rint({value} * 100D) / 100D = {value}"
+    fixed = f"if({is_hundredths}, CAST(INTERVAL 1 SECOND * {value} AS {kind}), CAST({value} AS {kind}))"
+    # An expression that occurs twice gets a generated method of its own. Without that, a wide
+    # projection would be one method that is too long for the JVM to compile.
+    return F.expr(f"least({fixed}, {fixed})")
 
 
 def parse_flag(column: str) -> Column:

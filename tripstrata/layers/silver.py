@@ -72,7 +72,7 @@ def standard_columns() -> list[Column]:
         "pickup_datetime": F.col("tpep_pickup_datetime"),
         "dropoff_datetime": F.col("tpep_dropoff_datetime"),
         "passenger_count": null_outside("passenger_count", d.PASSENGER_COUNTS),
-        "trip_distance_miles": to_fixed("trip_distance", 10),
+        "trip_distance_miles": to_fixed("trip_distance", 10, compact=True),
         "rate_code_id": conform_code("ratecodeid", d.RATE_CODES, d.UNKNOWN_RATE_CODE),
         "is_store_and_forward": parse_flag("store_and_fwd_flag"),
         "pickup_location_id": conform_code("pulocationid", d.ZONES, d.UNKNOWN_ZONE),
@@ -89,7 +89,7 @@ def standard_columns() -> list[Column]:
         "congestion_surcharge_amount": to_fixed("congestion_surcharge", 12, fill_zero=True),
         "airport_fee_amount": to_fixed("airport_fee", 12, fill_zero=True),
         "cbd_congestion_fee_amount": to_fixed("cbd_congestion_fee", 12, fill_zero=True),
-        "total_amount": to_fixed("total_amount", 12),
+        "total_amount": to_fixed("total_amount", 12, compact=True),
     }
     return [column.alias(name) for name, column in columns.items()]
 
