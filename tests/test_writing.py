@@ -50,3 +50,11 @@ def test_a_build_writes_in_several_tasks_per_core_and_restores_the_session(untun
     bronze = warehouse.read("bronze_trips")
     assert bronze.count() == 100 * cores and len(bronze.inputFiles()) > 2 * cores
     assert untuned.conf.getAll == before
+
+
+def test_rising_times_and_row_numbers_are_stored_as_differences(untuned, tmp_path):
+    trips, table = many_trips(untuned, 100_000).coalesce(1), Table(untuned, str(tmp_path / "trips"))
+    table.overwrite(trips)
+    (file,) = (tmp_path / "trips").glob("*.parquet")
+    assert file.stat().st_size < 100_000
+    assert table.read().count() == 100_000 and trips.exceptAll(table.read()).isEmpty()

@@ -31,6 +31,8 @@ WRITE_OPTIONS = {
     "parquet.size.statistics.enabled": "false",
     # Hexadecimal keys come out smaller than at the default level, and sooner.
     "parquet.compression.codec.zstd.level": "2",
+    # Stores times and row numbers as differences, and keys without a length in front of each.
+    "parquet.writer.version": "v2",
 }
 
 # The jobs give the same results on a session with Spark's defaults, in any time zone.
