@@ -16,6 +16,7 @@ from tripstrata.quality.periods import gold_as_published
 from tripstrata.reports.queries import star_wide_trips
 from tripstrata.session import shuffle_partitions
 from tripstrata.streaming.distinct import keep_distinct_trips
+from tripstrata.streaming.reversals import track_reversal_matches
 from tripstrata.streaming.runs import read_stream
 from tripstrata.streaming.silver import maintain_silver
 from tripstrata.warehouse import CLEANED_TABLES, Warehouse
@@ -93,3 +94,15 @@ def test_a_stream_shuffles_a_new_distinct_trip_once(untuned, tmp_path):
     with cost_of(untuned) as cost:
         stored = keep_distinct_trips(read_stream(untuned, inbox), str(tmp_path / "output"))
     assert stored.count() == TRIPS and cost.shuffled < 45 * TRIPS
+
+
+def test_a_late_reversal_does_not_shuffle_the_other_trips_of_its_day(untuned, tmp_path):
+    inbox, folder, trips = str(tmp_path / "inbox"), str(tmp_path / "out"), many_trips(untuned, 40_000)
+    trips.write.parquet(inbox)
+    track_reversal_matches(read_stream(untuned, inbox), folder)
+    reversal = trips.where("source_row_number = 7").withColumn("total_amount", -trips.total_amount)
+    reversal.write.parquet(inbox, mode="append")
+    with cost_of(untuned) as cost:
+        matches = track_reversal_matches(read_stream(untuned, inbox), folder)
+    assert [(row.source_row_number, row.twins) for row in matches.collect()] == [(7, 1)]
+    assert cost.shuffled < 40_000

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripstrata.layers.silver import standardize
 from tripstrata.operators.merge import append_rows, distinct_values, merge_rows
 from tripstrata.operators.salting import salted_lookup
+from tripstrata.operators.sieve import Sieve
 from tripstrata.quality.reversals import MATCH_KEY, with_match_key
 from tripstrata.schemas import ROW_ID
 from tripstrata.session import cached, run_together
@@ -39,10 +40,19 @@ def track_reversal_matches(raw_rows: DataFrame, folder: str) -> DataFrame:
             days = distinct_values(batch, DAY)
             additions = (reversals, _reversals(batch)), (twins, _twin_counts(batch))
             run_together(rows.sparkSession, [partial(_add_once, *x, days, batch_id) for x in additions])
-            with cached(reversals.read(days).join(batch, _KEY, "left_semi")) as touched:
-                days = distinct_values(touched, DAY)
-                with cached(_matches(touched, twins.read(days))) as changed:
-                    merge_rows(matches, MATCH_KEY, days, delete=changed, insert=changed)
+            with cached(reversals.read(days)) as known:
+                match(batch, known)
+
+    def match(batch: DataFrame, known: DataFrame) -> None:
+        # Few trips are ever reversed, so most rows are dropped before the joins sort them.
+        key_hash = F.xxhash64(*MATCH_KEY)
+        sieve = Sieve(known.select(key_hash))
+        arrived, _ = sieve.split(batch, key_hash)
+        with cached(known.join(arrived, _KEY, "left_semi")) as touched:
+            days = distinct_values(touched, DAY)
+            candidates, _ = sieve.split(twins.read(days), key_hash)
+            with cached(_matches(touched, candidates)) as changed:
+                merge_rows(matches, MATCH_KEY, days, delete=changed, insert=changed)
 
     drain(matchable, f"{folder}/checkpoint", store)
     return matches.read().select(*ROW_ID, "pickup_datetime", "total_amount", "twins")
