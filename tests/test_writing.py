@@ -58,3 +58,12 @@ def test_rising_times_and_row_numbers_are_stored_as_differences(untuned, tmp_pat
     (file,) = (tmp_path / "trips").glob("*.parquet")
     assert file.stat().st_size < 100_000
     assert table.read().count() == 100_000 and trips.exceptAll(table.read()).isEmpty()
+
+
+def test_codes_get_a_dictionary_and_wall_clock_times_do_not(untuned, tmp_path):
+    time = "TIMESTAMP_NTZ '2025-07-10 12:00:00' + make_dt_interval(0, 0, 0, id DIV 10) AS pickup"
+    rows = untuned.range(1_000, numPartitions=1).selectExpr("id % 3 AS code", time)
+    Table(untuned, str(tmp_path / "trips")).overwrite(rows)
+    (file,) = (tmp_path / "trips").glob("*.parquet")
+    columns = map(pq.read_metadata(file).row_group(0).column, range(2))
+    assert [column.has_dictionary_page for column in columns] == [True, False]

@@ -154,8 +154,11 @@ def short_tasks(spark: SparkSession) -> AbstractContextManager[None]:
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Stream rows into a new folder, compressed with Zstandard unless the session names a codec."""
     codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+    # Wall-clock times have too many values for a dictionary, which the writer would fill and discard.
+    times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+    options = WRITE_OPTIONS | {f"parquet.enable.dictionary#{name}": "false" for name in times}
     with _holding(rows.sparkSession, WRITE_SETTINGS):
-        rows.write.options(**WRITE_OPTIONS).parquet(path, partitionBy=partition_by, compression=codec)
+        rows.write.options(**options).parquet(path, partitionBy=partition_by, compression=codec)
 
 
 def materialized(frame: DataFrame, label: str) -> DataFrame:
