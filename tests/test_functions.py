@@ -88,6 +88,17 @@ def test_the_key_is_the_md5_of_the_joined_text(over):
     assert found == [hashlib.md5(text.encode()).hexdigest() for text in ("1|_null_", "_null_|é")]
 
 
+def test_empty_texts_odd_doubles_and_times_keep_their_place_in_the_key(over):
+    rows = {
+        "|1.0E7|2025-07-01 12:00:00.5": ("", 1e7, datetime(2025, 7, 1, 12, 0, 0, 500_000)),
+        "a|b|-Infinity|2025-07-01 00:00:00": ("a|b", -inf, datetime(2025, 7, 1)),
+        "_null_|_null_|_null_": (None, None, None),
+    }
+    schema = "a string, b double, c timestamp_ntz"
+    found = over(keys.surrogate_key(["a", "b", "c"]), schema, list(rows.values()))
+    assert found == [hashlib.md5(text.encode()).hexdigest() for text in rows]
+
+
 def test_the_fingerprint_tells_where_the_nulls_are(over):
     rows = [(1, None), (None, 1), (None, None), (0, 0), (1, 1)]
     for half in keys.fingerprint(["a", "b"]):

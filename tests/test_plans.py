@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tests.support import assert_same, plan_of, sweep
+from tests.support import assert_same, many_trips, plan_of, sweep
 from tripstrata.catalog import REPORTS, queries_of
 from tripstrata.extract import Extract
 from tripstrata.operators.violations import offences
@@ -61,6 +61,17 @@ def test_the_widest_projections_can_be_compiled(spark, sample, name):
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
 
 
+def test_the_trip_id_does_not_lengthen_the_method_that_cleans_a_trip(untuned, tmp_path):
+    untuned.conf.set("spark.sql.adaptive.enabled", "false")
+    many_trips(untuned, 10).write.parquet(str(tmp_path / "trips_raw.parquet"))
+    trips = Extract(untuned, str(tmp_path)).assessed_trips()
+    keyed, unkeyed = (
+        max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))))
+        for rows in (trips, trips.drop("trip_id"))
+    )
+    assert keyed < 1.1 * unkeyed
+
+
 def test_positive_rows_without_a_reversal_are_dropped_before_the_shuffle(spark, sample):
     plan = plan_of(REPORTS["match_reversals"](spark, sample))
     assert plan.rindex("Exchange hashpartitioning") < plan.index("LeftSemi")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripstrata.functions.inlining import out_of_line
 from tripstrata.functions.predicates import Domain, listed
 
 
@@ -42,9 +43,7 @@ def to_fixed(
     # interval gives the same decimal by integer arithmetic.
     is_hundredths = f"abs({value}) < {limit}D AND rint({value} * 100D) / 100D = {value}"
     fixed = f"if({is_hundredths}, CAST(INTERVAL 1 SECOND * {value} AS {kind}), CAST({value} AS {kind}))"
-    # An expression that occurs twice gets a generated method of its own. Without that, a wide
-    # projection would be one method that is too long for the JVM to compile.
-    return F.expr(f"least({fixed}, {fixed})")
+    return F.expr(out_of_line(fixed))
 
 
 def parse_flag(column: str) -> Column:

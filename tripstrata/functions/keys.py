@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripstrata.functions.inlining import out_of_line
+
 # How a key's text is put together.
 SEPARATOR = "|"
 NULL_MARKER = "_null_"
@@ -14,13 +16,18 @@ NULL_MARKER = "_null_"
 
 def joined_text(columns: Sequence[str]) -> Column:
     """The values as one text. Nulls keep their place: (1, null) != (null, 1)."""
-    parts = ", ".join(f"string({column})" for column in columns)
-    return F.expr(f"array_join(array({parts}), '{SEPARATOR}', '{NULL_MARKER}')")
+    return F.expr(_joined(columns))
 
 
 def surrogate_key(columns: Sequence[str]) -> Column:
     """The MD5 hex digest of ``joined_text``."""
-    return F.md5(joined_text(columns))
+    return F.expr(out_of_line(f"md5({_joined(columns)})"))
+
+
+def _joined(columns: Sequence[str]) -> str:
+    # Unlike array_join, concat_ws sizes its result first instead of growing it part by part.
+    parts = ", ".join(f"coalesce(string({column}), '{NULL_MARKER}')" for column in columns)
+    return f"concat_ws('{SEPARATOR}', {parts})"
 
 
 def fingerprint(columns: Sequence[str]) -> tuple[Column, Column]:
